@@ -70,7 +70,8 @@ with r as (select * from ({_CALLS}) where kind = 'register_push_token'
 o as (select token, arg_min(caller_id, (event_at, call_id)) as owner, min(event_at) as created_at
       from r group by token)
 select o.token, o.owner as profile_id,
-  arg_max(r.platform, (r.event_at, r.call_id)) filter (where r.caller_id = o.owner) as platform,
+  (arg_max({{'p': r.platform}}, (r.event_at, r.call_id))
+     filter (where r.caller_id = o.owner)).p as platform,
   o.created_at,
   max(r.event_at) filter (where r.caller_id = o.owner) as updated_at,
   count(*) filter (where r.caller_id <> o.owner) as refused

@@ -235,9 +235,9 @@ with m as (select a.*, x.invite_id, x.avatar_url as stored_avatar
            join {_INVITE_MATCH.format(calls=_calls("save_staff_invite_profile"))} x
              on x.call_id = a.call_id and x.rn = 1)
 select invite_id,
-  arg_max(first_name, (event_at, call_id)) as first_name,
-  arg_max(last_name, (event_at, call_id)) as last_name,
-  arg_max(phone, (event_at, call_id)) as phone,
+  arg_max({{'f': first_name, 'l': last_name, 'p': phone}}, (event_at, call_id)).f as first_name,
+  arg_max({{'f': first_name, 'l': last_name, 'p': phone}}, (event_at, call_id)).l as last_name,
+  arg_max({{'f': first_name, 'l': last_name, 'p': phone}}, (event_at, call_id)).p as phone,
   coalesce(arg_max(avatar_url, (event_at, call_id)) filter (where avatar_url is not null),
            any_value(stored_avatar)) as avatar_url,
   count(*) as saves
