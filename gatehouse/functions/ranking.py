@@ -58,12 +58,13 @@ def group_rank(
     group never lands in a single task.
     """
     ranked = global_rank(df, [F.col(g) for g in group] + order, "__gh_rank")
-    starts = ranked.groupBy(*group).agg(F.min("__gh_rank").alias("__gh_start"))
+    keys = [f"__gh_g{i}" for i in range(len(group))]
+    starts = ranked.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(
+        F.min("__gh_rank").alias("__gh_start"))
     return (
-        ranked.join(starts, [ranked[g].eqNullSafe(starts[g]) for g in group])
-        .select(ranked["*"], "__gh_start")
+        ranked.join(starts, [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)])
         .withColumn(name, F.col("__gh_rank") - F.col("__gh_start") + F.lit(1))
-        .drop("__gh_rank", "__gh_start")
+        .drop("__gh_rank", "__gh_start", *keys)
     )
 
 
