@@ -151,13 +151,15 @@ WRITE_TABLES = ["estates", "profiles", "visitor_passes", "visitor_logs", "issues
                 "scheduled_visits", "push_tokens", "notifications"]
 
 
-def authorize_changes(changes: DataFrame, profiles: DataFrame) -> DataFrame:
+def authorize_changes(changes: DataFrame, profiles: DataFrame,
+                      tables: list[str] | None = None) -> DataFrame:
     """Mark each client write allowed or denied by the table's write rules.
 
     An insert is checked on the new row, a delete on the old row and an update
     on both. A caller without a profile, or a row whose estate or owner is
     unknown, is denied. Rows may carry ``stored_estate`` / ``stored_owner`` to
     fill what an image leaves out. Adds ``caller_role`` and ``allowed``.
+    ``tables`` limits the rules evaluated to the tables the changes belong to.
     """
     c = changes
     for col in ("stored_estate", "stored_owner"):
@@ -172,7 +174,7 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame) -> DataFrame:
     c = c.join(profiles.select(F.col("id").alias("caller_id"), F.col("role").alias("caller_role"),
                                F.col("estate_id").alias("caller_estate_id")), "caller_id", "left")
     branches = None
-    for table in WRITE_TABLES:
+    for table in tables or WRITE_TABLES:
         for op in ("insert", "update", "delete"):
             if op == "insert":
                 ok = _policy(table, op, "after")

@@ -68,7 +68,7 @@ def apply_client_changes(name: str, table: DataFrame, changes: DataFrame,
                            F.col(owner_col).alias("stored_owner") if owner_col
                            else F.lit(None).cast("string").alias("stored_owner"))
     c = changes.where(F.col("source_table") == name).join(lookup, "row_id", "left")
-    judged = authorize_changes(c, profiles)
+    judged = authorize_changes(c, profiles, [name])
     permitted = judged.where("allowed")
     if name == "profiles":
         guarded = guard_profile_columns(permitted.drop("caller_role"), profiles)

@@ -78,7 +78,7 @@ select o.token, o.owner as profile_id,
 from o join r using (token) group by o.token, o.owner, o.created_at
 """
 
-ALERT_REQUEST_RESOLUTION_SQL = f"""
+_RESOLVED_SQL = f"""
 with a as (select * from ({_CALLS}) where kind = 'broadcast_alert'),
 b as (
   select a.*, p.role, p.estate_id as caller_estate,
@@ -103,8 +103,12 @@ select call_id, outcome,
 from c
 """
 
+ALERT_REQUEST_RESOLUTION_SQL = f"""
+select call_id, outcome, target_estate_id, push_title, data from ({_RESOLVED_SQL})
+"""
+
 ALERT_RECIPIENTS_SQL = f"""
-with a as ({ALERT_REQUEST_RESOLUTION_SQL}), t as ({PUSH_TOKEN_UPSERT_SQL})
+with a as ({_RESOLVED_SQL}), t as ({PUSH_TOKEN_UPSERT_SQL})
 select a.call_id, t.token, t.profile_id
 from a join t on t.created_at <= a.event_at
 join profiles p on p.id = t.profile_id and p.estate_id = a.target_estate_id
@@ -121,7 +125,7 @@ from n group by call_id, i // 100
 """
 
 EMERGENCY_BROADCAST_OUTBOX_SQL = f"""
-with a as ({ALERT_REQUEST_RESOLUTION_SQL}), r as ({ALERT_RECIPIENTS_SQL}),
+with a as ({_RESOLVED_SQL}), r as ({ALERT_RECIPIENTS_SQL}),
 c as (select call_id, count(*) as n from r group by call_id)
 select a.call_id, a.outcome, a.target_estate_id, a.push_title,
        cast(coalesce(c.n, 0) as bigint) as recipients,

@@ -96,11 +96,14 @@ def client_change_apply(spark: SparkSession, location: str,
         new, judged = C.apply_client_changes(name, table, changes, t.profiles)
         if output is not None:
             new.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{name}.parquet")
-        stats = judged.agg(F.count(F.lit(1)).alias("changes"),
-                           F.count_if("allowed").alias("permitted"))
-        size = new.agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(stats.crossJoin(size).select(F.lit(name).alias("table_name"), "changes",
-                                                  "permitted", "rows_after"))
+        stats = judged.groupBy("source_table").agg(
+            F.count(F.lit(1)).alias("changes"), F.count_if("allowed").alias("permitted"))
+        size = new.agg(F.count(F.lit(1)).alias("rows_after")).withColumn(
+            "source_table", F.lit(name))
+        parts.append(size.join(stats, "source_table", "left").select(
+            F.col("source_table").alias("table_name"),
+            F.coalesce("changes", F.lit(0)).alias("changes"),
+            F.coalesce("permitted", F.lit(0)).alias("permitted"), "rows_after"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -405,46 +405,62 @@ def join_decision_changes(spark: SparkSession, location: str, outcomes: DataFram
 
 # --------------------------------------------------------------- lapse timers
 
-_LAPSE_STATE = "deadline timestamp, estate_id string, owner_id string, status string"
+_LAPSE_STATE = ("ids array<string>, deadlines array<timestamp>, estates array<string>, "
+                "owners array<string>, statuses array<string>")
 _LAPSE_OUT = ("table_name string, id string, estate_id string, owner_id string, "
               "old_status string, new_status string, deadline timestamp")
+_LAPSE_COLUMNS = [c.split()[0] for c in _LAPSE_OUT.split(", ")]
 # New status of a lapsed row, per table.
 LAPSED_STATUS = {"visitor_passes": "expired", "scheduled_visits": "expired",
                  "household_members": "pending_review"}
+# Timer groups per table: rows are spread over this many groups by a hash of their id.
+LAPSE_TIMER_GROUPS = 256
 
 
-def _lapse_timer(key, pdfs, state):
-    """One row of one table: hold its deadline and emit a lapse once event time
-    passes it. A row whose status no longer lapses clears the timer; a deadline
-    already behind the watermark fires at once."""
-    table, row_id = key
-    if state.hasTimedOut:
-        deadline, estate, owner, status = state.get
-        state.remove()
-        yield pd.DataFrame([(table, row_id, estate, owner, status, LAPSED_STATUS[table],
-                             deadline)], columns=[c.split()[0] for c in _LAPSE_OUT.split(", ")])
-        return
-    frames = [p for p in pdfs]
-    if not frames:
-        return
-    last = pd.concat(frames).sort_values(["event_time", "arrival_time", "arrival_file",
-                                          "arrival_row"]).iloc[-1]
-    if pd.isna(last["deadline"]):
-        if state.exists:
-            state.remove()
-        return
-    deadline = last["deadline"]
+def _ms(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1_000_000)
+
+
+def _lapse_timers(key, pdfs, state):
+    """One timer group of one table: hold the deadline of every lapsable row and
+    emit a lapse once the watermark passes it.
+
+    New rows replace a row's timer; a row whose status no longer lapses clears
+    it; a deadline already behind the watermark fires at once. The group's
+    event-time timeout is its earliest open deadline.
+    """
+    table = key[0]
+    timers: dict[str, tuple] = {}
+    if state.exists:
+        ids, deadlines, estates, owners, statuses = state.get
+        timers = {i: (d, e, o, s) for i, d, e, o, s in zip(ids, deadlines, estates, owners,
+                                                            statuses)}
+    if not state.hasTimedOut:
+        frames = [p for p in pdfs]
+        if frames:
+            rows = pd.concat(frames).sort_values(["event_time", "arrival_time", "arrival_file",
+                                                  "arrival_row"])
+            for _, r in rows.iterrows():
+                if pd.isna(r["deadline"]):
+                    timers.pop(r["id"], None)
+                else:
+                    timers[r["id"]] = (r["deadline"], r["estate_id"], r["owner_id"], r["status"])
     watermark = state.getCurrentWatermarkMs()
-    deadline_ms = int(pd.Timestamp(deadline).value // 1_000_000)
-    if watermark > 0 and deadline_ms < watermark:
-        if state.exists:
-            state.remove()
-        yield pd.DataFrame([(table, row_id, last["estate_id"], last["owner_id"], last["status"],
-                             LAPSED_STATUS[table], deadline)],
-                           columns=[c.split()[0] for c in _LAPSE_OUT.split(", ")])
-        return
-    state.update((deadline, last["estate_id"], last["owner_id"], last["status"]))
-    state.setTimeoutTimestamp(deadline_ms + 1)
+    due = sorted(i for i, t in timers.items() if watermark > 0 and _ms(t[0]) < watermark)
+    fired = [(table, i, timers[i][1], timers[i][2], timers[i][3], LAPSED_STATUS[table],
+              timers[i][0]) for i in due]
+    for i in due:
+        del timers[i]
+    if timers:
+        order = sorted(timers)
+        state.update(([i for i in order], [timers[i][0] for i in order],
+                      [timers[i][1] for i in order], [timers[i][2] for i in order],
+                      [timers[i][3] for i in order]))
+        state.setTimeoutTimestamp(min(_ms(t[0]) for t in timers.values()) + 1)
+    elif state.exists:
+        state.remove()
+    if fired:
+        yield pd.DataFrame(fired, columns=_LAPSE_COLUMNS)
 
 
 def _lapsable(spark, src):
@@ -473,9 +489,10 @@ def _lapsable(spark, src):
 
 def _lapse_events(spark: SparkSession, location: str, run: RunFolders, source: str | None,
                   delay: str) -> DataFrame:
-    rows = _lapsable(spark, source or location).withWatermark("event_time", delay)
-    lapses = rows.groupBy("table_name", "id").applyInPandasWithState(
-        _lapse_timer, _LAPSE_OUT, _LAPSE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    rows = (_lapsable(spark, source or location).withWatermark("event_time", delay)
+            .withColumn("timer_group", F.pmod(F.xxhash64("id"), F.lit(LAPSE_TIMER_GROUPS))))
+    lapses = rows.groupBy("table_name", "timer_group").applyInPandasWithState(
+        _lapse_timers, _LAPSE_OUT, _LAPSE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     q = (lapses.writeStream.format("parquet").option("path", run.output())
          .option("checkpointLocation", run.checkpoint()).outputMode("append")
          .trigger(availableNow=True).start())

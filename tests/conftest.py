@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -23,6 +24,20 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+def _package_archive(folder: str) -> str:
+    """Zip the package so that Python workers can import it whatever their directory."""
+    import gatehouse
+    pkg = os.path.dirname(os.path.abspath(gatehouse.__file__))
+    archive = os.path.join(folder, "gatehouse.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    return archive
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gatehouse-test-")
@@ -38,6 +53,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.addPyFile(_package_archive(scratch))
     yield session
     session.stop()
 
