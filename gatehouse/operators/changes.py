@@ -51,34 +51,55 @@ def guard_profile_columns(changes: DataFrame, profiles: DataFrame) -> DataFrame:
                for g in GUARDED])
 
 
-def apply_client_changes(name: str, table: DataFrame, changes: DataFrame,
-                         profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply one table's permitted client writes; the last permitted change per row wins.
+def judge_client_changes(tables: dict[str, DataFrame], changes: DataFrame,
+                         profiles: DataFrame) -> DataFrame:
+    """Allowed or denied for every client write, with the stored row filling the
+    estate and owner an image leaves out.
 
-    Writes are judged on their images, with the stored row filling the estate
-    and owner an image leaves out. Profile updates pass through the column
-    guard. Returns ``(new table, judged changes)``.
+    The stored keys of all tables are gathered into one lookup so the change
+    feed is joined and judged in a single pass.
     """
+    lookups = []
+    for name, table in tables.items():
+        owner_col = OWNER_COLUMN.get(name)
+        lookups.append(table.select(
+            F.lit(name).alias("source_table"), F.col("id").alias("row_id"),
+            (F.col("estate_id") if "estate_id" in table.columns
+             else F.lit(None).cast("string")).alias("stored_estate"),
+            (F.col(owner_col) if owner_col else F.lit(None).cast("string")).alias("stored_owner")))
+    lookup = lookups[0]
+    for extra in lookups[1:]:
+        lookup = lookup.unionByName(extra)
+    # Replayed copies of a row are identical, so a plain distinct (hash-based)
+    # leaves one lookup row per stored row.
+    lookup = lookup.distinct()
+    c = changes.where(F.col("source_table").isin(list(tables))) \
+        .join(lookup, ["source_table", "row_id"], "left")
+    return authorize_changes(c, profiles, list(tables))
+
+
+def last_permitted_changes(judged: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The last permitted change per row (by seq), with profile updates passed
+    through the column guard: ``(source_table, id, last)``."""
+    permitted = judged.where("allowed").drop("caller_role")
+    guarded = guard_profile_columns(permitted, profiles)
+    after = F.when(F.col("source_table") == "profiles",
+                   F.col("after").withField("role", F.col("role"))
+                   .withField("approved", F.col("approved"))
+                   .withField("estate_id", F.col("estate_id"))).otherwise(F.col("after"))
+    return (guarded.withColumn("after", after)
+            .groupBy("source_table", F.col("row_id").alias("id"))
+            .agg(F.max_by(F.struct("op", "after"), "seq").alias("last")))
+
+
+def merge_changes(name: str, table: DataFrame, last: DataFrame) -> DataFrame:
+    """Table ``name`` with its last permitted changes applied: deletes remove the
+    row, inserts and updates set the fields the change carries."""
     fields = CHANGE_FIELDS.get(name, {})
-    owner_col = OWNER_COLUMN.get(name)
     stored = table.dropDuplicates(["id"]) if name == "visitor_logs" else table
-    lookup = stored.select(F.col("id").alias("row_id"),
-                           F.col("estate_id").alias("stored_estate") if "estate_id" in table.columns
-                           else F.lit(None).cast("string").alias("stored_estate"),
-                           F.col(owner_col).alias("stored_owner") if owner_col
-                           else F.lit(None).cast("string").alias("stored_owner"))
-    c = changes.where(F.col("source_table") == name).join(lookup, "row_id", "left")
-    judged = authorize_changes(c, profiles, [name])
-    permitted = judged.where("allowed")
-    if name == "profiles":
-        guarded = guard_profile_columns(permitted.drop("caller_role"), profiles)
-        permitted = guarded.withColumn("after", F.col("after").withField("role", F.col("role"))
-                                       .withField("approved", F.col("approved"))
-                                       .withField("estate_id", F.col("estate_id")))
-    last = permitted.groupBy(F.col("row_id").alias("id")).agg(
-        F.max_by(F.struct("op", "after"), "seq").alias("last"))
-    merged = stored.join(last, "id", "full")
-    deleted = F.col("last.op") == "delete"
+    mine = last.where(F.col("source_table") == name).drop("source_table")
+    merged = stored.join(mine, "id", "full")
+    deleted = F.coalesce(F.col("last.op") == "delete", F.lit(False))
     written = F.col("last").isNotNull() & ~deleted
     cols = []
     for f in table.schema.fields:
@@ -88,5 +109,4 @@ def apply_client_changes(name: str, table: DataFrame, changes: DataFrame,
                         .otherwise(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    new_table = merged.where(~F.coalesce(deleted, F.lit(False))).select(*cols)
-    return new_table, judged
+    return merged.where(~deleted).select(*cols)

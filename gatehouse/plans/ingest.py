@@ -89,25 +89,24 @@ def client_change_apply(spark: SparkSession, location: str,
     rows the new snapshot has; with ``output`` the new snapshots are written.
     """
     t = Tables(spark, location)
-    changes = distinct_changes(t.row_changes)
-    parts = []
-    for name in DOMAIN_TABLES:
-        table = getattr(t, name)
-        new, judged = C.apply_client_changes(name, table, changes, t.profiles)
+    tables = {name: getattr(t, name) for name in DOMAIN_TABLES}
+    judged = C.judge_client_changes(tables, distinct_changes(t.row_changes), t.profiles)
+    last = C.last_permitted_changes(judged, t.profiles)
+    sizes = []
+    for name, table in tables.items():
+        new = C.merge_changes(name, table, last)
         if output is not None:
             new.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{name}.parquet")
-        stats = judged.groupBy("source_table").agg(
-            F.count(F.lit(1)).alias("changes"), F.count_if("allowed").alias("permitted"))
-        size = new.agg(F.count(F.lit(1)).alias("rows_after")).withColumn(
-            "source_table", F.lit(name))
-        parts.append(size.join(stats, "source_table", "left").select(
-            F.col("source_table").alias("table_name"),
-            F.coalesce("changes", F.lit(0)).alias("changes"),
-            F.coalesce("permitted", F.lit(0)).alias("permitted"), "rows_after"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        sizes.append(new.agg(F.count(F.lit(1)).alias("rows_after"))
+                     .select(F.lit(name).alias("table_name"), "rows_after"))
+    size = sizes[0]
+    for extra in sizes[1:]:
+        size = size.unionByName(extra)
+    stats = judged.groupBy(F.col("source_table").alias("table_name")).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_if("allowed").alias("permitted"))
+    return size.join(stats, "table_name", "left").select(
+        "table_name", F.coalesce("changes", F.lit(0)).alias("changes"),
+        F.coalesce("permitted", F.lit(0)).alias("permitted"), "rows_after")
 
 
 TYPED_TABLE_LOAD_SQL = "\nunion all\n".join(
