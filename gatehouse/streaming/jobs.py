@@ -44,7 +44,8 @@ def _new_keys(batch: DataFrame, done_folder: str, key: str) -> DataFrame:
 # ------------------------------------------------------------- notifications
 
 def stream_insert_notifications(spark: SparkSession, location: str, work: str | None = None,
-                                source: str | None = None) -> DataFrame:
+                                source: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
     """Announcement and issue notifications as rows arrive.
 
     Profiles are read again for every micro-batch, so recipients are those
@@ -65,7 +66,7 @@ def stream_insert_notifications(spark: SparkSession, location: str, work: str |
         write_batch(N.notify_issue_reported(batch, profiles), run.output("issues"), batch_id)
 
     for name, fn in (("announcements", announcements_batch), ("issues", issues_batch)):
-        q = (read_stream(spark, src, name).drop(*ARRIVAL).writeStream
+        q = (read_stream(spark, src, name, max_files).drop(*ARRIVAL).writeStream
              .option("checkpointLocation", run.checkpoint(name))
              .foreachBatch(fn).trigger(availableNow=True).start())
         run_available(q)
@@ -74,7 +75,8 @@ def stream_insert_notifications(spark: SparkSession, location: str, work: str |
 
 
 def stream_change_notifications(spark: SparkSession, location: str, work: str | None = None,
-                                source: str | None = None, delay: str = CHANGE_DELAY) -> DataFrame:
+                                source: str | None = None, delay: str = CHANGE_DELAY,
+                                max_files: int | None = None) -> DataFrame:
     """The five change-driven notification types from the change feed.
 
     Redelivered changes are dropped within the watermark; a change arriving
@@ -82,7 +84,7 @@ def stream_change_notifications(spark: SparkSession, location: str, work: str |
     Output is append-only through the exactly-once file sink.
     """
     run = RunFolders(spark, "change-notifications", work)
-    changes = (read_stream(spark, source or location, "row_changes").drop(*ARRIVAL)
+    changes = (read_stream(spark, source or location, "row_changes", max_files).drop(*ARRIVAL)
                .withWatermark("event_at", delay)
                .dropDuplicatesWithinWatermark(["seq"])
                .where((F.col("op") == "update")
@@ -98,7 +100,8 @@ def stream_change_notifications(spark: SparkSession, location: str, work: str |
 
 def stream_gate_traffic_hourly(spark: SparkSession, location: str, work: str | None = None,
                                source: str | None = None,
-                               delay: str = GATE_LOG_DELAY) -> DataFrame:
+                               delay: str = GATE_LOG_DELAY,
+                               max_files: int | None = None) -> DataFrame:
     """Hourly check-ins per estate from the gate-log stream, late uploads allowed.
 
     Each (estate, hour) keeps the set of log ids seen, so replayed copies count
@@ -107,7 +110,7 @@ def stream_gate_traffic_hourly(spark: SparkSession, location: str, work: str | N
     of an hour is its value from the latest batch.
     """
     run = RunFolders(spark, "gate-traffic-hourly", work)
-    logs = (read_stream(spark, source or location, "visitor_logs")
+    logs = (read_stream(spark, source or location, "visitor_logs", max_files)
             .withWatermark("checked_in_at", delay))
     hourly = (logs.groupBy("estate_id", F.window("checked_in_at", "1 hour").alias("w"))
               .agg(F.size(F.collect_set("id")).cast("long").alias("check_ins"))
@@ -127,7 +130,8 @@ def stream_gate_traffic_hourly(spark: SparkSession, location: str, work: str | N
 
 
 def stream_on_site_count(spark: SparkSession, location: str, work: str | None = None,
-                         source: str | None = None) -> DataFrame:
+                         source: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Visitors on site per estate, from check-ins and check-out changes as they arrive.
 
     Check-ins and check-outs are merged per log id by a streaming aggregation
@@ -136,10 +140,10 @@ def stream_on_site_count(spark: SparkSession, location: str, work: str | None =
     """
     run = RunFolders(spark, "on-site-count", work)
     src = source or location
-    logs = read_stream(spark, src, "visitor_logs").select(
+    logs = read_stream(spark, src, "visitor_logs", max_files).select(
         F.col("id").alias("log_id"), "estate_id", F.lit(True).alias("is_log"),
         F.col("checked_out_at").isNotNull().alias("closed"))
-    outs = (read_stream(spark, src, "row_changes")
+    outs = (read_stream(spark, src, "row_changes", max_files)
             .where((F.col("source_table") == "visitor_logs") & (F.col("op") == "update")
                    & F.col("after.checked_out_at").isNotNull())
             .select(F.col("row_id").alias("log_id"), F.lit(None).cast("string").alias("estate_id"),
@@ -166,7 +170,8 @@ def stream_on_site_count(spark: SparkSession, location: str, work: str | None =
 # --------------------------------------------------------------- call streams
 
 def stream_alert_outbox(spark: SparkSession, location: str, work: str | None = None,
-                        source: str | None = None) -> DataFrame:
+                        source: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Push batches for emergency-alert calls as they arrive.
 
     Each micro-batch resolves its new alerts against the stored profiles and
@@ -188,7 +193,7 @@ def stream_alert_outbox(spark: SparkSession, location: str, work: str | None = N
         write_batch(alerts.select("call_id"), run.output("done"), batch_id)
         batches.unpersist()
 
-    q = (read_stream(spark, source or location, "api_calls").drop(*ARRIVAL).writeStream
+    q = (read_stream(spark, source or location, "api_calls", max_files).drop(*ARRIVAL).writeStream
          .option("checkpointLocation", run.checkpoint()).foreachBatch(handle)
          .trigger(availableNow=True).start())
     run_available(q)
@@ -197,7 +202,8 @@ def stream_alert_outbox(spark: SparkSession, location: str, work: str | None = N
 
 
 def stream_household_scans(spark: SparkSession, location: str, work: str | None = None,
-                           source: str | None = None) -> DataFrame:
+                           source: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
     """Household-card scans and their gate-access notifications as calls arrive.
 
     Each micro-batch decides its new scans against the stored cards and
@@ -226,7 +232,7 @@ def stream_household_scans(spark: SparkSession, location: str, work: str | None
         write_batch(note, run.output("notifications"), batch_id)
         d.unpersist()
 
-    q = (read_stream(spark, source or location, "api_calls").drop(*ARRIVAL).writeStream
+    q = (read_stream(spark, source or location, "api_calls", max_files).drop(*ARRIVAL).writeStream
          .option("checkpointLocation", run.checkpoint()).foreachBatch(handle)
          .trigger(availableNow=True).start())
     run_available(q)
@@ -276,7 +282,8 @@ def _admit_passes(key, pdfs, state):
 
 
 def stream_gate_admission(spark: SparkSession, location: str, work: str | None = None,
-                          source: str | None = None) -> DataFrame:
+                          source: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Gate scans decided as they arrive; a pass's single use is kept in the state.
 
     Scans are grouped by (estate, typed code) and carry their candidate passes
@@ -292,7 +299,7 @@ def stream_gate_admission(spark: SparkSession, location: str, work: str | None =
                   .groupBy("estate_id", F.col("code").alias("norm_code"))
                   .agg(F.collect_list(F.struct(F.col("id").alias("pass_id"), "valid_from",
                                                "valid_until")).alias("candidates")))
-    scans = (read_stream(spark, source or location, "api_calls")
+    scans = (read_stream(spark, source or location, "api_calls", max_files)
              .where(F.col("kind") == "gate_scan")
              .withColumn("norm_code", W.normalized_code(F.col("code")))
              .join(candidates, ["estate_id", "norm_code"], "left")
@@ -355,7 +362,8 @@ def _decide_in_arrival_order(key, pdfs, state):
 
 
 def stream_join_decisions(spark: SparkSession, location: str, work: str | None = None,
-                          source: str | None = None) -> DataFrame:
+                          source: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Approve / reject calls applied as they arrive; whether a request is already
     decided is kept in the streaming state, keyed by request."""
     run = RunFolders(spark, "join-decisions", work)
@@ -364,7 +372,7 @@ def stream_join_decisions(spark: SparkSession, location: str, work: str | None =
     targets = requests.select(F.col("id").alias("target_id"),
                               F.col("status").alias("target_status"),
                               F.col("estate_id").alias("request_estate"))
-    calls = (read_stream(spark, source or location, "api_calls")
+    calls = (read_stream(spark, source or location, "api_calls", max_files)
              .where(F.col("kind").isin("approve_join_request", "reject_join_request")))
     flagged = (with_caller(calls, profiles).join(targets, "target_id", "left")
                .select("call_id", F.coalesce("target_id", F.lit("")).alias("target_id"),
@@ -463,15 +471,15 @@ def _lapse_timers(key, pdfs, state):
         yield pd.DataFrame(fired, columns=_LAPSE_COLUMNS)
 
 
-def _lapsable(spark, src):
+def _lapsable(spark, src, max_files=None):
     """The three tables as one stream of (table, id, deadline) rows; the deadline
     is null when the row's status cannot lapse."""
-    passes = read_stream(spark, src, "visitor_passes").select(
+    passes = read_stream(spark, src, "visitor_passes", max_files).select(
         F.lit("visitor_passes").alias("table_name"), "id", "estate_id",
         F.col("resident_id").alias("owner_id"), "status",
         F.when(F.col("status") == "pending", F.col("valid_until")).alias("deadline"),
         F.col("created_at").alias("event_time"), *ARRIVAL)
-    visits = read_stream(spark, src, "scheduled_visits").select(
+    visits = read_stream(spark, src, "scheduled_visits", max_files).select(
         F.lit("scheduled_visits").alias("table_name"), "id", "estate_id",
         F.col("resident_id").alias("owner_id"), "status",
         F.when(F.col("status") == "pending",
@@ -479,7 +487,7 @@ def _lapsable(spark, src):
                    f"INTERVAL {int(SCHEDULED_VISIT_GRACE.total_seconds())} SECONDS"))
         .alias("deadline"),
         F.col("created_at").alias("event_time"), *ARRIVAL)
-    cards = read_stream(spark, src, "household_members").select(
+    cards = read_stream(spark, src, "household_members", max_files).select(
         F.lit("household_members").alias("table_name"), "id", "estate_id",
         F.col("resident_id").alias("owner_id"), "status",
         F.when(F.col("status") == "active", F.col("next_review_at")).alias("deadline"),
@@ -488,8 +496,8 @@ def _lapsable(spark, src):
 
 
 def _lapse_events(spark: SparkSession, location: str, run: RunFolders, source: str | None,
-                  delay: str) -> DataFrame:
-    rows = (_lapsable(spark, source or location).withWatermark("event_time", delay)
+                  delay: str, max_files: int | None = None) -> DataFrame:
+    rows = (_lapsable(spark, source or location, max_files).withWatermark("event_time", delay)
             .withColumn("timer_group", F.pmod(F.xxhash64("id"), F.lit(LAPSE_TIMER_GROUPS))))
     lapses = rows.groupBy("table_name", "timer_group").applyInPandasWithState(
         _lapse_timers, _LAPSE_OUT, _LAPSE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
@@ -501,19 +509,21 @@ def _lapse_events(spark: SparkSession, location: str, run: RunFolders, source: s
 
 
 def stream_sweep_alerts(spark: SparkSession, location: str, work: str | None = None,
-                        source: str | None = None, delay: str = LAPSE_DELAY) -> DataFrame:
+                        source: str | None = None, delay: str = LAPSE_DELAY,
+                        max_files: int | None = None) -> DataFrame:
     """One event per visitor pass, scheduled visit or household card whose deadline
     event time has passed, without polling: each row's deadline is a timer in the
     streaming state. Event time is the rows' creation time, allowed ``delay`` late."""
     run = RunFolders(spark, "sweep-alerts", work)
-    return _lapse_events(spark, location, run, source, delay)
+    return _lapse_events(spark, location, run, source, delay, max_files)
 
 
 def stream_expiries(spark: SparkSession, location: str, work: str | None = None,
-                    source: str | None = None, delay: str = LAPSE_DELAY) -> DataFrame:
+                    source: str | None = None, delay: str = LAPSE_DELAY,
+                    max_files: int | None = None) -> DataFrame:
     """The status moves of the periodic sweeps, made continuously as event time
     passes each deadline: ``(table_name, id, status, lapsed_at)``."""
     run = RunFolders(spark, "expiries", work)
-    events = _lapse_events(spark, location, run, source, delay)
+    events = _lapse_events(spark, location, run, source, delay, max_files)
     return events.select("table_name", "id", F.col("new_status").alias("status"),
                          F.col("deadline").alias("lapsed_at"))
