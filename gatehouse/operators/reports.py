@@ -178,8 +178,9 @@ def report_document_lines(documents: DataFrame, logs: DataFrame) -> DataFrame:
         "file_name",
         F.explode(F.array(
             F.struct(F.lit(0).cast("long").alias("line_no"), F.col("title").alias("text")),
-            F.struct(F.lit(1).cast("long"), F.col("subtitle")),
-            F.struct(F.lit(2).cast("long"), F.lit("\t".join(HEADER))),
+            F.struct(F.lit(1).cast("long").alias("line_no"), F.col("subtitle").alias("text")),
+            F.struct(F.lit(2).cast("long").alias("line_no"),
+                     F.lit("\t".join(HEADER)).alias("text")),
         )).alias("l"),
     ).select("file_name", "l.line_no", "l.text")
     empty = docs.where(F.col("line_count") == 0).select(
