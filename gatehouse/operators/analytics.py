@@ -21,8 +21,12 @@ MICROS_PER_MINUTE = 60_000_000
 
 
 def distinct_logs(logs: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of each distinct log id."""
-    return logs.select("id", *columns).dropDuplicates(["id"])
+    """The named columns of each distinct log id.
+
+    Replayed copies of a log are identical rows, so a plain ``distinct`` on the
+    pruned columns (a hash aggregate, no sort) leaves one row per id.
+    """
+    return logs.select("id", *columns).distinct()
 
 
 def name_key(col: Column) -> Column:
@@ -43,7 +47,7 @@ def estate_stats(estates: DataFrame, profiles: DataFrame, requests: DataFrame,
     pending = requests.where(F.col("status") == "pending").groupBy("estate_id") \
         .agg(F.count(F.lit(1)).alias("pending_approvals"))
     today = (logs.where(in_utc_days(F.col("checked_in_at"), as_of.date(), as_of.date()))
-             .select("id", "estate_id").dropDuplicates(["id"])
+             .select("id", "estate_id").distinct()
              .groupBy("estate_id").agg(F.count(F.lit(1)).alias("visitors_today")))
     open_ = issues.where(F.col("status") == "open").groupBy("estate_id") \
         .agg(F.count(F.lit(1)).alias("open_issues"))
@@ -60,7 +64,7 @@ def on_site_at(logs: DataFrame, as_of: dt.datetime) -> DataFrame:
     t = ts_lit(as_of)
     return (logs.where((F.col("checked_in_at") <= t)
                        & (F.col("checked_out_at").isNull() | (F.col("checked_out_at") > t)))
-            .select("id", "estate_id").dropDuplicates(["id"])
+            .select("id", "estate_id").distinct()
             .groupBy("estate_id").agg(F.count(F.lit(1)).alias("on_site")))
 
 

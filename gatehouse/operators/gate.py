@@ -95,7 +95,7 @@ def visit_history(passes: DataFrame, logs: DataFrame) -> DataFrame:
     """Each pass with the check-ins of the distinct logs that used it; a pass
     never used keeps one row with no log."""
     used = logs.where(F.col("pass_id").isNotNull()).select(
-        F.col("id").alias("log_id"), "pass_id", "checked_in_at").dropDuplicates(["log_id"])
+        F.col("id").alias("log_id"), "pass_id", "checked_in_at").distinct()
     return (passes.select(F.col("id").alias("pass_id"), "resident_id", "visitor_name")
             .join(used, "pass_id", "left")
             .select("pass_id", "resident_id", "visitor_name", "log_id", "checked_in_at"))

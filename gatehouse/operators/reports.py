@@ -41,7 +41,7 @@ def visitor_report(logs: DataFrame, estates: DataFrame, start: dt.date, end: dt.
         logs.where(cond)
         .select("id", "estate_id", "visitor_name", "vehicle_plate", "method",
                 "checked_in_at", "checked_out_at")
-        .dropDuplicates(["id"])
+        .distinct()
         .join(estates.select(F.col("id").alias("estate_id"), F.col("name").alias("estate_name")),
               "estate_id")
         .select(*REPORT_COLUMNS)
@@ -115,7 +115,7 @@ def daily_check_ins(logs: DataFrame) -> DataFrame:
     A log has one check-in day, so summing days counts each log once.
     """
     return (logs.select("id", "estate_id", F.to_date("checked_in_at").alias("day"))
-            .dropDuplicates(["id"])
+            .distinct()
             .groupBy("estate_id", "day").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -164,7 +164,7 @@ def report_document_lines(documents: DataFrame, logs: DataFrame) -> DataFrame:
         docs.select("file_name", "estate_id", "start_date", "end_date")
         .join(logs.select("id", "estate_id", "visitor_name", "vehicle_plate", "method",
                           "checked_in_at", "checked_out_at")
-              .dropDuplicates(["id"]), "estate_id")
+              .distinct(), "estate_id")
         .where((F.to_date("checked_in_at") >= F.col("start_date"))
                & (F.to_date("checked_in_at") <= F.col("end_date")))
     )
