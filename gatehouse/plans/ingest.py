@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators import changes as C
 from gatehouse.operators import ingest as I
 from gatehouse.plans.common import Tables
+from gatehouse.plans.runtime import ensure_checkpoint_dir
 from gatehouse.schema import DOMAIN_TABLES, TABLES
 from gatehouse.sources.calls import calls_of_kind
 from gatehouse.sources.changes import changes_of, distinct_changes
@@ -90,8 +91,11 @@ def client_change_apply(spark: SparkSession, location: str,
     """
     t = Tables(spark, location)
     tables = {name: getattr(t, name) for name in DOMAIN_TABLES}
-    judged = C.judge_client_changes(tables, distinct_changes(t.row_changes), t.profiles)
-    last = C.last_permitted_changes(judged, t.profiles)
+    ensure_checkpoint_dir(spark)
+    # Every table's merge and the summary read the judged feed: materialise it once.
+    judged = C.judge_client_changes(tables, distinct_changes(t.row_changes),
+                                    t.profiles).checkpoint()
+    last = C.last_permitted_changes(judged, t.profiles).checkpoint()
     sizes = []
     for name, table in tables.items():
         new = C.merge_changes(name, table, last)

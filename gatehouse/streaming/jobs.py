@@ -33,12 +33,13 @@ GATE_LOG_DELAY = "14 days"
 LAPSE_DELAY = "1 day"
 
 
-def _new_keys(batch: DataFrame, done_folder: str, key: str) -> DataFrame:
-    """Rows of a micro-batch whose key no earlier batch has written (replays are skipped)."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    done = read_output(spark, done_folder, f"{key} string")
-    return fresh.join(done, key, "left_anti")
+def _distinct_calls(stream: DataFrame, *kinds: str) -> DataFrame:
+    """Calls of the given kinds, each call id once across all micro-batches.
+
+    The ids seen are kept in the streaming state (one small row per call), so a
+    replayed call is dropped whichever batch it arrives in.
+    """
+    return stream.where(F.col("kind").isin(list(kinds))).dropDuplicates(["call_id"])
 
 
 # ------------------------------------------------------------- notifications
@@ -176,13 +177,11 @@ def stream_alert_outbox(spark: SparkSession, location: str, work: str | None = N
 
     Each micro-batch resolves its new alerts against the stored profiles and
     the token registrations up to each alert, and writes their batches under
-    its batch id; alerts already written by an earlier batch are skipped.
+    its batch id; a replayed alert is dropped by the de-duplication state.
     """
     run = RunFolders(spark, "alert-outbox", work)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts = _new_keys(batch.where(F.col("kind") == "broadcast_alert"),
-                           run.output("done"), "call_id")
+    def handle(alerts: DataFrame, batch_id: int) -> None:
         profiles = load_table(spark, location, "profiles")
         calls = load_table(spark, location, "api_calls")
         tokens = A.upsert_push_tokens(calls_of_kind(calls, "register_push_token"))
@@ -190,10 +189,11 @@ def stream_alert_outbox(spark: SparkSession, location: str, work: str | None = N
         batches = A.push_batches(A.alert_recipients(resolved, tokens, profiles)).persist()
         write_batch(batches, run.output("batches"), batch_id)
         write_batch(A.push_messages(batches, resolved), run.output("messages"), batch_id)
-        write_batch(alerts.select("call_id"), run.output("done"), batch_id)
         batches.unpersist()
 
-    q = (read_stream(spark, source or location, "api_calls", max_files).drop(*ARRIVAL).writeStream
+    calls = _distinct_calls(read_stream(spark, source or location, "api_calls", max_files)
+                            .drop(*ARRIVAL), "broadcast_alert")
+    q = (calls.writeStream
          .option("checkpointLocation", run.checkpoint()).foreachBatch(handle)
          .trigger(availableNow=True).start())
     run_available(q)
@@ -212,9 +212,7 @@ def stream_household_scans(spark: SparkSession, location: str, work: str | None
     """
     run = RunFolders(spark, "household-scans", work)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scans = _new_keys(batch.where(F.col("kind") == "record_household_member_scan"),
-                          run.output("decisions"), "call_id")
+    def handle(scans: DataFrame, batch_id: int) -> None:
         members = load_table(spark, location, "household_members")
         d = W.record_household_scans(scans, members, load_table(spark, location, "profiles"))
         d = d.select("call_id", F.col("target_id").alias("card_id"), "outcome", "event_at",
@@ -232,7 +230,9 @@ def stream_household_scans(spark: SparkSession, location: str, work: str | None
         write_batch(note, run.output("notifications"), batch_id)
         d.unpersist()
 
-    q = (read_stream(spark, source or location, "api_calls", max_files).drop(*ARRIVAL).writeStream
+    calls = _distinct_calls(read_stream(spark, source or location, "api_calls", max_files)
+                            .drop(*ARRIVAL), "record_household_member_scan")
+    q = (calls.writeStream
          .option("checkpointLocation", run.checkpoint()).foreachBatch(handle)
          .trigger(availableNow=True).start())
     run_available(q)
