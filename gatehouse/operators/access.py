@@ -108,6 +108,14 @@ def visible_announcements(announcements: DataFrame, viewers: DataFrame) -> DataF
     return entitled(viewers, announcements, estate_roles=["*"])
 
 
+def visible_own_rows(rows: DataFrame, viewers: DataFrame, owner_col: str = "profile_id",
+                     keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Rows a viewer owns, with no exception for any role (notifications, device tokens)."""
+    v = viewers.select("viewer_id")
+    return (rows.join(v, rows[owner_col] == v["viewer_id"])
+            .select("viewer_id", *keys).distinct())
+
+
 # ---------------------------------------------------------------- write rules
 
 def _row(img: str):
