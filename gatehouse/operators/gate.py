@@ -2,69 +2,41 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from gatehouse.functions.matching import match_in_rounds
 from gatehouse.functions.ranking import group_rank
 from gatehouse.operators.workflows import normalized_code
 
-_PASS_PICK = T.StructType([
-    T.StructField("call_id", T.StringType()),
-    T.StructField("pass_id", T.StringType()),
-])
-
-
-def _passes_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One (estate, code): scans in order each use the smallest-id valid pass not used yet."""
-    scans = pdf[pdf["call_id"].notna()].sort_values(["arrival", "call_id"])
-    passes = pdf[pdf["pass_id"].notna()].sort_values("pass_id")
-    used: set[str] = set()
-    out = []
-    for _, s in scans.iterrows():
-        pick = None
-        for _, p in passes.iterrows():
-            if p["pass_id"] not in used and p["valid_from"] <= s["event_at"] <= p["valid_until"]:
-                pick = p["pass_id"]
-                break
-        if pick is not None:
-            used.add(pick)
-            out.append((s["call_id"], pick))
-    return pd.DataFrame(out, columns=["call_id", "pass_id"])
-
-
-def pass_admissions(scans: DataFrame, passes: DataFrame, arrival=None) -> DataFrame:
+def pass_admissions(scans: DataFrame, passes: DataFrame) -> DataFrame:
     """``(call_id, pass_id)`` for scans admitted by a visitor pass.
 
     A pending pass is good for one admission while the scan time lies within its
-    validity. Scans that share an estate and code are walked in order
-    (``arrival``, default ``(event_at, call_id)``), each taking the smallest-id
-    unused pass; only scans with at least one candidate pass take part.
+    validity. Scans in ``(event_at, call_id)`` order each take the smallest-id
+    valid pass of their estate and code that no earlier scan used, computed as
+    first-come matching rounds over passes sharing a code.
     """
-    s = scans.withColumn("arrival", arrival if arrival is not None else F.col("event_at"))
     p = passes.where(F.col("status") == "pending").select(
         F.col("id").alias("pass_id"), "estate_id", F.col("code").alias("norm_code"),
         "valid_from", "valid_until")
-    cand = s.select("call_id", "estate_id", "norm_code", "event_at", "arrival").join(
-        p, ["estate_id", "norm_code"]).where(
-        (F.col("valid_from") <= F.col("event_at")) & (F.col("event_at") <= F.col("valid_until")))
-    hopeful = cand.select("call_id", "estate_id", "norm_code", "event_at", "arrival").distinct()
-    candidates = cand.select("estate_id", "norm_code", "pass_id", "valid_from",
-                             "valid_until").distinct()
-    both = hopeful.unionByName(candidates, allowMissingColumns=True)
-    return both.groupBy("estate_id", "norm_code").applyInPandas(_passes_in_order, _PASS_PICK)
+    eligible = (scans.select("call_id", "estate_id", "norm_code", "event_at")
+                .join(p, ["estate_id", "norm_code"])
+                .where((F.col("valid_from") <= F.col("event_at"))
+                       & (F.col("event_at") <= F.col("valid_until"))))
+    return match_in_rounds(eligible, ["estate_id", "norm_code"], "pass_id", [F.col("pass_id")],
+                           "call_id", F.struct("event_at", "call_id"))
 
 
-def admit(scans: DataFrame, passes: DataFrame, profiles: DataFrame, members: DataFrame,
-          arrival=None) -> DataFrame:
+def admit(scans: DataFrame, passes: DataFrame, profiles: DataFrame,
+          members: DataFrame) -> DataFrame:
     """Decide each gate scan: pass, resident code, household card, or denied.
 
     The first match in that order wins, within the scan's estate; a kind with
     several matches takes the smallest id.
     """
     s = scans.withColumn("norm_code", normalized_code(F.col("code")))
-    by_pass = pass_admissions(s, passes, arrival)
+    by_pass = pass_admissions(s, passes)
     residents = (profiles.where(F.col("approved") & F.col("resident_code").isNotNull())
                  .groupBy("estate_id", F.col("resident_code").alias("norm_code"))
                  .agg(F.min("id").alias("resident_match")))
