@@ -83,3 +83,20 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+
+
+def previous_in_group(df: DataFrame, group: list[str], order: list[Column], value: str,
+                      name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the row before each row in its group, by ``order``.
+
+    Rows are numbered with ``group_rank`` and joined to their predecessor on
+    (group, position), a key that spreads even a hot group across tasks.
+    """
+    ranked = group_rank(df, group, order, "__gh_pos")
+    keys = [f"__gh_p{i}" for i in range(len(group))]
+    before = ranked.select(*[F.col(g).alias(k) for g, k in zip(group, keys)],
+                           (F.col("__gh_pos") + 1).alias("__gh_next"),
+                           F.col(value).alias(name))
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
+    cond.append(F.col("__gh_pos") == F.col("__gh_next"))
+    return ranked.join(before, cond, "left").drop("__gh_pos", "__gh_next", *keys)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.functions.ranking import previous_in_group
 from gatehouse.operators import gate as G
 from gatehouse.operators import workflows as W
 from gatehouse.plans.common import Tables
@@ -126,13 +127,13 @@ def scan_changes(decisions: DataFrame, members: DataFrame) -> DataFrame:
     Each scan's before image holds the card's previous scan time: the previous ok
     scan of the batch, else the stored value.
     """
-    from pyspark.sql import Window
     ok = decisions.where(F.col("outcome") == "ok")
     m = members.select(F.col("id").alias("target_id"), "resident_id", "full_name", "status",
                        F.col("last_scanned_at").alias("stored"))
-    w = Window.partitionBy("target_id").orderBy("event_at", "call_id")
-    s = ok.select("call_id", "target_id", "caller_id", "event_at").join(m, "target_id") \
-        .withColumn("prev", F.coalesce(F.lag("event_at").over(w), F.col("stored")))
+    s = previous_in_group(ok.select("call_id", "target_id", "caller_id", "event_at"),
+                          ["target_id"], [F.col("event_at"), F.col("call_id")], "event_at",
+                          "prev_scan")
+    s = s.join(m, "target_id").withColumn("prev", F.coalesce("prev_scan", "stored"))
     return s.select(
         F.col("call_id"), F.lit("household_members").alias("source_table"),
         F.lit("update").alias("op"), F.col("target_id").alias("row_id"), "caller_id", "event_at",

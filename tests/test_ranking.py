@@ -51,3 +51,18 @@ def test_top_k_keeps_first_k(spark, rows, k):
                          key=lambda i: (-rows[i][1], i))[:k]
         want.update({(g, pos + 1): i for pos, i in enumerate(members)})
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=ROWS)
+def test_previous_in_group_matches_lag(spark, rows):
+    from gatehouse.functions.ranking import previous_in_group
+    df = _frame(spark, rows, 3)
+    got = {r.k: r.prev for r in previous_in_group(df, ["g"], [F.col("v"), F.col("k")], "k",
+                                                   "prev").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((i for i, r in enumerate(rows) if r[0] == g), key=lambda i: (rows[i][1], i))
+        for pos, k in enumerate(members):
+            want[k] = members[pos - 1] if pos else None
+    assert got == want
