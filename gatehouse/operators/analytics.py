@@ -173,3 +173,42 @@ def plates_across_estates(logs: DataFrame, min_estates: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.max("checked_in_at").alias("last_seen"))
         .where(F.col("estates") >= min_estates))
+
+
+def pass_turnaround(passes: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per estate: passes issued, used at the gate, never used, expired unused, and
+    the exact median minutes from issuing a pass to its first check-in."""
+    first_use = (logs.where(F.col("pass_id").isNotNull())
+                 .groupBy(F.col("pass_id").alias("id"))
+                 .agg(F.min("checked_in_at").alias("first_use")))
+    p = passes.select("id", "estate_id", "status", "created_at").join(first_use, "id", "left")
+    p = p.withColumn("lead_minutes", ((F.unix_micros("first_use") - F.unix_micros("created_at"))
+                                      / F.lit(MICROS_PER_MINUTE)).cast("double"))
+    used = F.col("first_use").isNotNull()
+    counts = p.groupBy("estate_id").agg(
+        F.count(F.lit(1)).alias("passes"), F.count_if(used).alias("used"),
+        F.count_if(~used).alias("never_used"),
+        F.count_if(~used & (F.col("status") == "expired")).alias("expired_unused"))
+    med = group_median(p, ["estate_id"], "lead_minutes")
+    return counts.join(med, "estate_id", "left").select(
+        "estate_id", "passes", "used", "never_used", "expired_unused",
+        F.col("median").alias("median_lead_minutes"))
+
+
+def estate_activity_weekly(logs: DataFrame, issues: DataFrame, announcements: DataFrame,
+                           requests: DataFrame) -> DataFrame:
+    """Per estate and UTC week (starting Monday): check-ins, issues opened,
+    announcements posted and join requests received."""
+    def weekly(df: DataFrame, ts: str, name: str) -> DataFrame:
+        return (df.groupBy("estate_id", F.to_date(F.date_trunc("week", ts)).alias("week"))
+                .agg(F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit(name)))
+
+    parts = (weekly(distinct_logs(logs, "estate_id", "checked_in_at"), "checked_in_at",
+                    "check_ins")
+             .unionByName(weekly(issues, "created_at", "issues_opened"))
+             .unionByName(weekly(announcements, "created_at", "announcements"))
+             .unionByName(weekly(requests, "created_at", "join_requests")))
+    kinds = ["check_ins", "issues_opened", "announcements", "join_requests"]
+    return parts.groupBy("estate_id", "week").agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("long").alias(k)
+          for k in kinds])

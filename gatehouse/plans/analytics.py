@@ -57,6 +57,19 @@ def plates_across_estates(spark: SparkSession, location: str) -> DataFrame:
     return A.plates_across_estates(Tables(spark, location).visitor_logs)
 
 
+def pass_turnaround(spark: SparkSession, location: str) -> DataFrame:
+    """How quickly issued passes are used at the gate, per estate."""
+    t = Tables(spark, location)
+    return A.pass_turnaround(t.visitor_passes, t.visitor_logs)
+
+
+def estate_activity_weekly(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly activity per estate across gate logs, issues, announcements and requests."""
+    t = Tables(spark, location)
+    return A.estate_activity_weekly(t.visitor_logs, t.issues, t.announcements,
+                                    t.estate_join_requests)
+
+
 _LOGS = "(select distinct on (id) * from visitor_logs)"
 
 ESTATE_STATS_SQL = f"""
@@ -123,3 +136,31 @@ from {_LOGS}
 where vehicle_plate is not null and upper(regexp_replace(vehicle_plate, '[ -]', '', 'g')) <> ''
 group by 1 having count(distinct estate_id) >= 3
 """
+
+PASS_TURNAROUND_SQL = """
+with f as (select pass_id, min(checked_in_at) as first_use from visitor_logs
+           where pass_id is not null group by pass_id),
+p as (select p.id, p.estate_id, p.status, f.first_use,
+        (epoch_us(f.first_use) - epoch_us(p.created_at)) / 60000000.0 as lead_minutes
+      from visitor_passes p left join f on f.pass_id = p.id)
+select estate_id, count(*) as passes, count(first_use) as used,
+  count(*) filter (where first_use is null) as never_used,
+  count(*) filter (where first_use is null and status = 'expired') as expired_unused,
+  median(lead_minutes) as median_lead_minutes
+from p group by estate_id
+"""
+
+ESTATE_ACTIVITY_WEEKLY_SQL = f"""
+with e as (
+  select estate_id, cast(date_trunc('week', checked_in_at) as date) as week, 'c' as k
+  from {_LOGS}
+  union all select estate_id, cast(date_trunc('week', created_at) as date), 'i' from issues
+  union all select estate_id, cast(date_trunc('week', created_at) as date), 'a' from announcements
+  union all select estate_id, cast(date_trunc('week', created_at) as date), 'r'
+  from estate_join_requests)
+select estate_id, week, count(*) filter (where k = 'c') as check_ins,
+  count(*) filter (where k = 'i') as issues_opened,
+  count(*) filter (where k = 'a') as announcements,
+  count(*) filter (where k = 'r') as join_requests
+from e group by all
+"""
