@@ -41,10 +41,17 @@ def alert_recipients(spark: SparkSession, location: str) -> DataFrame:
     return _recipients(t, _resolved(t))
 
 
-def push_batches(spark: SparkSession, location: str) -> DataFrame:
-    """Each alert's recipient tokens in batches of at most 100."""
+def push_batches(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Each alert's recipient tokens in batches of at most 100.
+
+    With ``output``, every batch is written there as its JSON message list.
+    """
     t = Tables(spark, location)
-    return A.push_batches(_recipients(t, _resolved(t)))
+    resolved = _resolved(t)
+    batches = A.push_batches(_recipients(t, resolved))
+    if output is not None:
+        A.push_messages(batches, resolved).write.mode("errorifexists").json(output)
+    return batches
 
 
 def emergency_broadcast_outbox(spark: SparkSession, location: str,

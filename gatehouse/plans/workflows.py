@@ -46,10 +46,19 @@ def invite_code_validation(spark: SparkSession, location: str) -> DataFrame:
                                    t.staff_invites, t.estates)
 
 
-def invite_profile_save(spark: SparkSession, location: str) -> DataFrame:
+def invite_profile_save(spark: SparkSession, location: str,
+                        output: str | None = None) -> DataFrame:
+    """Details saved per matched invite. With ``output``, writes whether each call
+    found a live invite (``save_outcomes``) and the updated ``staff_invites``."""
     t = Tables(spark, location)
-    return W.save_invite_profiles(calls_of_kind(t.api_calls, "save_staff_invite_profile"),
-                                  t.staff_invites)
+    calls = calls_of_kind(t.api_calls, "save_staff_invite_profile")
+    saved = W.save_invite_profiles(calls, t.staff_invites)
+    if output is not None:
+        found = W.match_live_invites(calls, t.staff_invites).select(
+            "call_id", F.col("invite_id").isNotNull().alias("found"), "invite_id")
+        _write(found, output, "save_outcomes")
+        _write(W.apply_saved_profiles(saved, t.staff_invites), output, "staff_invites")
+    return saved
 
 
 def invite_acceptance(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -156,10 +165,19 @@ def scheduled_visit_checkin(spark: SparkSession, location: str,
     return d.select("call_id", "outcome", "log_estate_id", "visitor_name")
 
 
-def resident_code_rotation(spark: SparkSession, location: str, salt: str = CODE_SALT) -> DataFrame:
+def resident_code_rotation(spark: SparkSession, location: str, salt: str = CODE_SALT,
+                           output: str | None = None) -> DataFrame:
+    """A fresh unique resident code per caller; with ``output`` the profiles are
+    written with the new codes."""
     t = Tables(spark, location)
-    return W.rotate_resident_codes(calls_of_kind(t.api_calls, "regenerate_resident_code"),
-                                   t.profiles, salt)
+    codes = W.rotate_resident_codes(calls_of_kind(t.api_calls, "regenerate_resident_code"),
+                                    t.profiles, salt)
+    if output is not None:
+        p = t.profiles
+        _write(p.join(codes.withColumnRenamed("profile_id", "id"), "id", "left").select(
+            *[F.coalesce("new_code", "resident_code").alias(c) if c == "resident_code"
+              else F.col(c) for c in p.columns]), output, "profiles")
+    return codes
 
 
 def gate_admission(spark: SparkSession, location: str) -> DataFrame:

@@ -365,7 +365,8 @@ def stream_join_decisions(spark: SparkSession, location: str, work: str | None =
                           source: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Approve / reject calls applied as they arrive; whether a request is already
-    decided is kept in the streaming state, keyed by request."""
+    decided is kept in the streaming state, keyed by request. Each micro-batch
+    writes its outcomes and one change row per approved request."""
     run = RunFolders(spark, "join-decisions", work)
     profiles = load_table(spark, location, "profiles")
     requests = load_table(spark, location, "estate_join_requests")
@@ -388,11 +389,18 @@ def stream_join_decisions(spark: SparkSession, location: str, work: str | None =
     decided = flagged.groupBy("target_id").applyInPandasWithState(
         _decide_in_arrival_order, _DECISION_OUT, _DECIDED_STATE, "append",
         GroupStateTimeout.NoTimeout)
-    q = (decided.writeStream.format("parquet").option("path", run.output())
-         .option("checkpointLocation", run.checkpoint()).outputMode("append")
-         .trigger(availableNow=True).start())
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch(batch, run.output("outcomes"), batch_id)
+        write_batch(join_decision_changes(spark, location, batch), run.output("changes"),
+                    batch_id)
+        batch.unpersist()
+
+    q = (decided.writeStream.outputMode("append").foreachBatch(save)
+         .option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
     run_available(q)
-    return read_output(spark, run.output(), _DECISION_OUT).select("call_id", "outcome")
+    return read_output(spark, run.output("outcomes"), _DECISION_OUT).select("call_id", "outcome")
 
 
 def join_decision_changes(spark: SparkSession, location: str, outcomes: DataFrame) -> DataFrame:
@@ -400,7 +408,7 @@ def join_decision_changes(spark: SparkSession, location: str, outcomes: DataFram
     requests = load_table(spark, location, "estate_join_requests")
     calls = load_table(spark, location, "api_calls").select("call_id", "caller_id", "event_at",
                                                              "target_id").dropDuplicates(["call_id"])
-    won = outcomes.where(F.col("outcome") == "approved").join(calls, "call_id")
+    won = outcomes.where(F.col("outcome") == "approved").select("call_id").join(calls, "call_id")
     return won.join(requests.select(F.col("id").alias("target_id"), "profile_id", "estate_id"),
                     "target_id").select(
         "call_id", F.lit("estate_join_requests").alias("source_table"),

@@ -107,7 +107,7 @@ def test_change_notifications_stream_is_exact_subset(spark):
     _deliver(staged, root, "row_changes")
     got = S.stream_change_notifications(spark, loc, work=os.path.join(root, "w"),
                                         source=os.path.join(root, "live"), max_files=1)
-    batch = notifications._inbox(notifications.Tables(spark, loc)).where(
+    batch = notifications.inbox_from(notifications.Tables(spark, loc)).where(
         "type not in ('announcement', 'emergency', 'issue_reported')")
     cols = ["source_id", "profile_id", "type", "title", "body", "created_at"]
     got_rows, want_rows = _rows(got, cols), set(_rows(batch, cols))
