@@ -246,38 +246,31 @@ def stream_household_scans(spark: SparkSession, location: str, work: str | None
                     .alias("last_scanned_at")))
 
 
-_USED_STATE = "used array<string>, seen array<string>"
+_USED_STATE = "used array<string>"
 _PASS_OUT = "call_id string, estate_id string, norm_code string, pass_id string"
 
 
 def _admit_passes(key, pdfs, state):
     """One (estate, code): scans in arrival order each use the smallest-id valid
     pass not used by an earlier scan; used passes stay in the state."""
-    used, seen = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-    used_set, seen_set = set(used), set(seen)
+    used = list(state.get[0]) if state.exists else []
+    used_set = set(used)
     frames = [p for p in pdfs]
     if not frames:
         return
     pdf = pd.concat(frames).sort_values(["arrival_time", "arrival_file", "arrival_row"])
     out = []
-    for _, s in pdf.iterrows():
-        if s["call_id"] in seen_set:
-            continue
-        seen_set.add(s["call_id"])
-        seen.append(s["call_id"])
+    for s in pdf.itertuples(index=False):
         pick = None
-        cands = s["candidates"]
-        if cands is not None:
-            for c in sorted(cands, key=lambda c: c["pass_id"]):
-                if (c["pass_id"] not in used_set and c["valid_from"] <= s["event_at"]
-                        <= c["valid_until"]):
-                    pick = c["pass_id"]
-                    break
+        for c in sorted(s.candidates, key=lambda c: c["pass_id"]):
+            if c["pass_id"] not in used_set and c["valid_from"] <= s.event_at <= c["valid_until"]:
+                pick = c["pass_id"]
+                break
         if pick is not None:
             used_set.add(pick)
             used.append(pick)
-        out.append((s["call_id"], key[0], key[1], pick))
-    state.update((used, seen))
+        out.append((s.call_id, key[0], key[1], pick))
+    state.update((used,))
     yield pd.DataFrame(out, columns=["call_id", "estate_id", "norm_code", "pass_id"])
 
 
@@ -299,13 +292,18 @@ def stream_gate_admission(spark: SparkSession, location: str, work: str | None =
                   .groupBy("estate_id", F.col("code").alias("norm_code"))
                   .agg(F.collect_list(F.struct(F.col("id").alias("pass_id"), "valid_from",
                                                "valid_until")).alias("candidates")))
-    scans = (read_stream(spark, source or location, "api_calls", max_files)
-             .where(F.col("kind") == "gate_scan")
+    scans = (_distinct_calls(read_stream(spark, source or location, "api_calls", max_files),
+                             "gate_scan")
              .withColumn("norm_code", W.normalized_code(F.col("code")))
              .join(candidates, ["estate_id", "norm_code"], "left")
              .select("call_id", "estate_id", "norm_code", "event_at", "candidates", *ARRIVAL))
-    by_pass = scans.groupBy("estate_id", "norm_code").applyInPandasWithState(
+    # Only scans with a candidate pass need the single-use state.
+    hopeful = scans.where(F.col("candidates").isNotNull()).groupBy(
+        "estate_id", "norm_code").applyInPandasWithState(
         _admit_passes, _PASS_OUT, _USED_STATE, "append", GroupStateTimeout.NoTimeout)
+    no_pass = scans.where(F.col("candidates").isNull()).select(
+        "call_id", "estate_id", "norm_code", F.lit(None).cast("string").alias("pass_id"))
+    by_pass = hopeful.unionByName(no_pass)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         residents = (profiles.where(F.col("approved") & F.col("resident_code").isNotNull())
@@ -329,35 +327,30 @@ def stream_gate_admission(spark: SparkSession, location: str, work: str | None =
     return read_output(spark, run.output(), "call_id string, outcome string, credential_id string")
 
 
-_DECIDED_STATE = "decided boolean, seen array<string>"
+_DECIDED_STATE = "decided boolean"
 _DECISION_OUT = "call_id string, target_id string, outcome string"
 
 
 def _decide_in_arrival_order(key, pdfs, state):
     """One join request: calls in arrival order; the first valid one decides it."""
-    decided, seen = (bool(state.get[0]), list(state.get[1])) if state.exists else (False, [])
-    seen_set = set(seen)
+    decided = bool(state.get[0]) if state.exists else False
     frames = [p for p in pdfs]
     if not frames:
         return
     pdf = pd.concat(frames).sort_values(["arrival_time", "arrival_file", "arrival_row"])
     out = []
-    for _, c in pdf.iterrows():
-        if c["call_id"] in seen_set:
-            continue
-        seen_set.add(c["call_id"])
-        seen.append(c["call_id"])
-        if c["forbidden"]:
+    for c in pdf.itertuples(index=False):
+        if c.forbidden:
             o = "forbidden"
-        elif c["not_pending"] or decided:
+        elif c.not_pending or decided:
             o = "not_pending"
-        elif c["wrong"]:
+        elif c.wrong:
             o = "wrong_estate"
         else:
-            o = c["decision"]
+            o = c.decision
             decided = True
-        out.append((c["call_id"], key[0], o))
-    state.update((decided, seen))
+        out.append((c.call_id, key[0], o))
+    state.update((decided,))
     yield pd.DataFrame(out, columns=["call_id", "target_id", "outcome"])
 
 
@@ -373,8 +366,8 @@ def stream_join_decisions(spark: SparkSession, location: str, work: str | None =
     targets = requests.select(F.col("id").alias("target_id"),
                               F.col("status").alias("target_status"),
                               F.col("estate_id").alias("request_estate"))
-    calls = (read_stream(spark, source or location, "api_calls", max_files)
-             .where(F.col("kind").isin("approve_join_request", "reject_join_request")))
+    calls = _distinct_calls(read_stream(spark, source or location, "api_calls", max_files),
+                            "approve_join_request", "reject_join_request")
     flagged = (with_caller(calls, profiles).join(targets, "target_id", "left")
                .select("call_id", F.coalesce("target_id", F.lit("")).alias("target_id"),
                        (~F.coalesce(F.col("caller_role").isin("admin", "super_admin"),
