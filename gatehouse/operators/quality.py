@@ -63,39 +63,51 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, rule, row_id, key_value)`` for rows sharing a unique key value.
 
     Rows identical in every column count once (a row fingerprint tells copies
-    apart from distinct rows). Nulls never collide. Key counts are aggregated
-    before joining back, so a hot key value is never gathered in one task.
+    apart from distinct rows). Nulls never collide. Each table is read once: its
+    rows are exploded into one ``(rule, key_value)`` pair per key, the holders of
+    each value are counted (a partial aggregate, so a hot value is combined
+    map-side) and the shared values are joined back.
     """
     keys = _unique_keys()
     parts = []
     for name, df in tables.items():
-        for rule, key, where in keys.get(name, []):
-            rows = df if where is None else df.where(where)
-            rows = rows.select(F.col("id").alias("row_id"), key.cast("string").alias("key_value"),
-                               _fingerprint(df).alias("fp")).where(F.col("key_value").isNotNull())
-            rows = rows.dropDuplicates(["row_id", "fp", "key_value"])
-            shared = rows.groupBy("key_value").agg(F.count(F.lit(1)).alias("n")) \
-                .where(F.col("n") > 1).select("key_value")
-            parts.append(rows.join(shared, "key_value", "left_semi").select(
-                F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "row_id",
-                "key_value"))
-    return _union(parts).dropDuplicates(["table_name", "rule", "row_id"])
+        pairs = F.array(*[F.struct(
+            F.lit(rule).alias("rule"),
+            (key if where is None else F.when(where, key)).cast("string").alias("key_value"))
+            for rule, key, where in keys.get(name, [])])
+        parts.append(df.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
+                               _fingerprint(df).alias("fp"), F.explode(pairs).alias("k"))
+                     .select("table_name", "row_id", "fp", "k.rule", "k.key_value")
+                     .where(F.col("key_value").isNotNull()))
+    rows = _union(parts).distinct()
+    group = ["table_name", "rule", "key_value"]
+    shared = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return (rows.join(shared.select(*group), group, "left_semi")
+            .select("table_name", "rule", "row_id", "key_value")
+            .dropDuplicates(["table_name", "rule", "row_id"]))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_id, rule, missing_value)`` for non-null references
-    with no parent row; ``rule`` is ``fk:<column>``."""
-    parts = []
+    with no parent row; ``rule`` is ``fk:<column>``.
+
+    All references to one parent table are gathered and checked with a single
+    anti join, so each parent's keys are shuffled once.
+    """
+    by_parent: dict[str, list[DataFrame]] = {}
     for child, col, parent, _ in REFERENCES:
         if child not in tables or parent not in tables:
             continue
+        by_parent.setdefault(parent, []).append(
+            tables[child].where(F.col(col).isNotNull()).select(
+                F.lit(child).alias("table_name"), F.col("id").alias("row_id"),
+                F.lit(f"fk:{col}").alias("rule"), F.col(col).alias("missing_value")))
+    parts = []
+    for parent, refs in by_parent.items():
         ids = tables[parent].select(F.col("id").alias("missing_value")).distinct()
-        refs = tables[child].where(F.col(col).isNotNull()).select(
-            F.col("id").alias("row_id"), F.col(col).alias("missing_value"))
-        parts.append(refs.join(ids, "missing_value", "left_anti").select(
-            F.lit(child).alias("table_name"), "row_id", F.lit(f"fk:{col}").alias("rule"),
-            "missing_value"))
-    return _union(parts).dropDuplicates(["table_name", "row_id", "rule"])
+        parts.append(_union(refs).join(ids, "missing_value", "left_anti"))
+    return _union(parts).select("table_name", "row_id", "rule", "missing_value") \
+        .dropDuplicates(["table_name", "row_id", "rule"])
 
 
 def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
