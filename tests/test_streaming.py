@@ -171,3 +171,45 @@ def test_lapse_timers_fire_once_event_time_passes(spark):
         union all select id from read_parquet('{loc}/household_members.parquet'), m
           where status = 'active' and next_review_at < wm""").fetchall()
     assert sorted(ids) == sorted(r[0] for r in want)
+
+
+def test_gate_stream_uses_arrival_order(spark, scratch_dir):
+    """A pass goes to the scan that arrives first, even when a later-arriving scan
+    happened earlier (all rows are made up for the test)."""
+    import datetime as dt
+
+    from gatehouse.schema import TABLES
+
+    def frame(table, rows):
+        schema = TABLES[table]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows],
+                                     schema)
+
+    t0 = dt.datetime(2025, 4, 1, 9)
+    loc = os.path.join(scratch_dir, "tables")
+    frame("visitor_passes", [{"id": "p1", "estate_id": "e1", "resident_id": "r", "code": "AB12CD",
+                              "status": "pending", "valid_from": t0,
+                              "valid_until": t0 + dt.timedelta(hours=5), "visitor_name": "V",
+                              "created_at": t0}]).write.parquet(f"{loc}/visitor_passes.parquet")
+    frame("profiles", [{"id": "r", "role": "resident", "approved": True, "created_at": t0,
+                        "estate_id": "e1"}]).write.parquet(f"{loc}/profiles.parquet")
+    frame("household_members", []).write.parquet(f"{loc}/household_members.parquet")
+    calls = os.path.join(scratch_dir, "live", "api_calls.parquet")
+    os.makedirs(calls)
+    late_event = frame("api_calls", [{"call_id": "late", "kind": "gate_scan", "estate_id": "e1",
+                                      "code": "ab12cd", "event_at": t0 + dt.timedelta(hours=2)}])
+    early_event = frame("api_calls", [{"call_id": "early", "kind": "gate_scan",
+                                       "estate_id": "e1", "code": "AB12CD ",
+                                       "event_at": t0 + dt.timedelta(hours=1)}])
+    for i, df in enumerate([late_event, early_event]):
+        part = os.path.join(scratch_dir, f"part{i}")
+        df.coalesce(1).write.parquet(part)
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                target = os.path.join(calls, f"part-{i}.parquet")
+                shutil.copy(os.path.join(part, f), target)
+                os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = {r.call_id: (r.outcome, r.credential_id) for r in S.stream_gate_admission(
+        spark, loc, work=os.path.join(scratch_dir, "work"),
+        source=os.path.join(scratch_dir, "live"), max_files=1).collect()}
+    assert got == {"late": ("pass", "p1"), "early": ("denied", None)}
