@@ -160,14 +160,14 @@ def report_document_lines(documents: DataFrame, logs: DataFrame) -> DataFrame:
     document into one task.
     """
     docs = documents.where(F.col("outcome") == "ok")
-    rows = (
-        docs.select("file_name", "estate_id", "start_date", "end_date")
-        .join(logs.select("id", "estate_id", "visitor_name", "vehicle_plate", "method",
-                          "checked_in_at", "checked_out_at")
-              .distinct(), "estate_id")
-        .where((F.to_date("checked_in_at") >= F.col("start_date"))
-               & (F.to_date("checked_in_at") <= F.col("end_date")))
-    )
+    # Each document names its days, and logs join on (estate, day): a request is
+    # paired only with the logs it prints, never with all logs of its estate.
+    days = docs.select("file_name", "estate_id",
+                       F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    printed_logs = (logs.select("id", "estate_id", "visitor_name", "vehicle_plate", "method",
+                                "checked_in_at", "checked_out_at")
+                    .distinct().withColumn("day", F.to_date("checked_in_at")))
+    rows = days.join(printed_logs, ["estate_id", "day"]).drop("day")
     rows = group_rank(rows, ["file_name"], [F.col("checked_in_at").desc(), F.col("id")], "rank")
     printed = format_visitor_rows(rows).join(rows.select("id", "file_name"), "id")
     body = printed.select(
