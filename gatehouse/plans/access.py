@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatehouse.operators import access as X
 from gatehouse.operators.principals import report_viewers, resolve_principals

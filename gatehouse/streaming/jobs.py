@@ -8,12 +8,10 @@ far, read back as a batch.
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gatehouse.operators import alerts as A
