@@ -212,3 +212,17 @@ def test_push_batches_cut_at_one_hundred(spark):
            for r in A.push_batches(df).collect()}
     assert got == {("a", 0): (100, "tok0000"), ("a", 1): (100, "tok0100"),
                    ("a", 2): (50, "tok0200"), ("b", 0): (1, "only")}
+
+
+def test_typed_load_refuses_a_changed_file(spark, scratch_dir):
+    import pytest
+
+    from gatehouse.sources.tables import load_table
+    # A made-up estates file whose created_at is text instead of a timestamp.
+    spark.createDataFrame([("e1", "E", None, "2025-01-01")],
+                          "id string, name string, address string, created_at string") \
+        .write.parquet(f"{scratch_dir}/estates.parquet")
+    with pytest.raises(ValueError):
+        load_table(spark, scratch_dir, "estates", strict=True)
+    assert load_table(spark, scratch_dir, "estates").columns == ["id", "name", "address",
+                                                                 "created_at"]
