@@ -14,14 +14,18 @@ DASHBOARD_AS_OF = dt.datetime(2025, 6, 15, 12, 0, 0)
 TOP_VISITORS = 5
 
 
-def estate_stats(spark: SparkSession, location: str) -> DataFrame:
+def estate_stats(spark: SparkSession, location: str,
+                 as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Dashboard counts per estate at ``as_of``."""
     t = Tables(spark, location)
     return A.estate_stats(t.estates, t.profiles, t.estate_join_requests, t.visitor_logs, t.issues,
-                          DASHBOARD_AS_OF)
+                          as_of)
 
 
-def on_site_visitors(spark: SparkSession, location: str) -> DataFrame:
-    return A.on_site_at(Tables(spark, location).visitor_logs, DASHBOARD_AS_OF)
+def on_site_visitors(spark: SparkSession, location: str,
+                     as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Visitors on site at ``as_of`` per estate."""
+    return A.on_site_at(Tables(spark, location).visitor_logs, as_of)
 
 
 def gate_traffic_daily(spark: SparkSession, location: str) -> DataFrame:

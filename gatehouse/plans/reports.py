@@ -15,15 +15,19 @@ REPORT_START = dt.date(2025, 3, 1)
 REPORT_END = dt.date(2025, 3, 7)
 
 
-def visitor_report(spark: SparkSession, location: str) -> DataFrame:
-    """All estates' gate logs checked in from 1 to 7 March 2025, newest first."""
+def visitor_report(spark: SparkSession, location: str, start: dt.date = REPORT_START,
+                   end: dt.date = REPORT_END, estate_id: str | None = None) -> DataFrame:
+    """Gate logs checked in on the UTC days ``start`` .. ``end`` (by default 1-7
+    March 2025), newest first, for one estate or all of them."""
     t = Tables(spark, location)
-    return R.visitor_report(t.visitor_logs, t.estates, REPORT_START, REPORT_END)
+    return R.visitor_report(t.visitor_logs, t.estates, start, end, estate_id)
 
 
-def visitor_report_rows_formatted(spark: SparkSession, location: str) -> DataFrame:
+def visitor_report_rows_formatted(spark: SparkSession, location: str,
+                                  start: dt.date = REPORT_START, end: dt.date = REPORT_END,
+                                  estate_id: str | None = None) -> DataFrame:
     """The same report as printed: five display columns per row."""
-    return R.format_visitor_rows(visitor_report(spark, location))
+    return R.format_visitor_rows(visitor_report(spark, location, start, end, estate_id))
 
 
 def report_request_validation(spark: SparkSession, location: str) -> DataFrame:

@@ -22,17 +22,23 @@ def _swept(spark, location, name, as_of):
     return S.sweep(getattr(t, name), name, as_of)
 
 
-def visitor_pass_expiry(spark: SparkSession, location: str) -> DataFrame:
-    return _swept(spark, location, "visitor_passes", SWEEP_AS_OF).select("id", "status", "changed")
+def visitor_pass_expiry(spark: SparkSession, location: str,
+                        as_of: dt.datetime = SWEEP_AS_OF) -> DataFrame:
+    """Every pass after the expiry sweep at ``as_of``, flagging the moved ones."""
+    return _swept(spark, location, "visitor_passes", as_of).select("id", "status", "changed")
 
 
-def household_review_flags(spark: SparkSession, location: str) -> DataFrame:
-    return _swept(spark, location, "household_members", SWEEP_AS_OF).select(
+def household_review_flags(spark: SparkSession, location: str,
+                           as_of: dt.datetime = SWEEP_AS_OF) -> DataFrame:
+    """Every card after the review sweep at ``as_of``, flagging the moved ones."""
+    return _swept(spark, location, "household_members", as_of).select(
         "id", "status", "changed")
 
 
-def scheduled_visit_expiry(spark: SparkSession, location: str) -> DataFrame:
-    return _swept(spark, location, "scheduled_visits", SWEEP_AS_OF).select(
+def scheduled_visit_expiry(spark: SparkSession, location: str,
+                           as_of: dt.datetime = SWEEP_AS_OF) -> DataFrame:
+    """Every scheduled visit after the expiry sweep at ``as_of``, flagging the moved ones."""
+    return _swept(spark, location, "scheduled_visits", as_of).select(
         "id", "status", "changed")
 
 
@@ -58,16 +64,20 @@ def lifecycle_sweep(spark: SparkSession, location: str, output: str | None = Non
     return out
 
 
-def sweep_counts_by_instant(spark: SparkSession, location: str) -> DataFrame:
+def sweep_counts_by_instant(spark: SparkSession, location: str,
+                            instants: list[dt.datetime] | None = None) -> DataFrame:
+    """Rows each sweep would move at each instant (by default the first of each
+    month of 2025 to October), each on the unchanged input."""
     t = Tables(spark, location)
-    return S.sweep_counts({n: getattr(t, n) for n in S.SWEEPS}, SWEEP_INSTANTS)
+    return S.sweep_counts({n: getattr(t, n) for n in S.SWEEPS}, instants or SWEEP_INSTANTS)
 
 
 def review_cadence_backfill(spark: SparkSession, location: str,
-                            output: str | None = None) -> DataFrame:
-    """Cards given a yearly cadence at the sweep instant."""
+                            output: str | None = None,
+                            as_of: dt.datetime = SWEEP_AS_OF) -> DataFrame:
+    """Cards given a yearly cadence at ``as_of``."""
     t = Tables(spark, location)
-    filled = S.backfill_review_cadence(t.household_members, SWEEP_AS_OF)
+    filled = S.backfill_review_cadence(t.household_members, as_of)
     if output is not None:
         filled.drop("changed").write.mode("errorifexists").parquet(output)
     return filled.where("changed").select("id", "review_frequency", "next_review_at")
@@ -79,8 +89,11 @@ def household_next_review(spark: SparkSession, location: str) -> DataFrame:
                                               ("insert", "update")))
 
 
-def stale_household_cards(spark: SparkSession, location: str) -> DataFrame:
-    return S.stale_cards(Tables(spark, location).household_members, SWEEP_AS_OF)
+def stale_household_cards(spark: SparkSession, location: str,
+                          as_of: dt.datetime = SWEEP_AS_OF,
+                          days: int = S.STALE_CARD_DAYS) -> DataFrame:
+    """Active cards not scanned (or created) within ``days`` before ``as_of``."""
+    return S.stale_cards(Tables(spark, location).household_members, as_of, days)
 
 
 _AS_OF = "timestamptz '2025-10-01 00:00:00+00'"

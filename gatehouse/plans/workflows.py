@@ -81,10 +81,12 @@ def invite_revocation(spark: SparkSession, location: str, output: str | None = N
     return d.select("call_id", "outcome")
 
 
-def latest_live_invite(spark: SparkSession, location: str) -> DataFrame:
+def latest_live_invite(spark: SparkSession, location: str,
+                       as_of: dt.datetime = INVITE_AS_OF) -> DataFrame:
+    """The newest live invite per lower-cased email at ``as_of``."""
     t = Tables(spark, location)
     return W.latest_live_invites(t.staff_invites,
-                                 F.lit(INVITE_AS_OF).cast("timestamp_ntz").cast("timestamp"))
+                                 F.lit(as_of).cast("timestamp_ntz").cast("timestamp"))
 
 
 def staff_invite_workflow(spark: SparkSession, location: str) -> DataFrame:
