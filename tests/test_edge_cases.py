@@ -226,3 +226,23 @@ def test_typed_load_refuses_a_changed_file(spark, scratch_dir):
         load_table(spark, scratch_dir, "estates", strict=True)
     assert load_table(spark, scratch_dir, "estates").columns == ["id", "name", "address",
                                                                  "created_at"]
+
+
+def test_delivery_summary_counts_tickets_and_failed_batches(spark):
+    import json
+    # Made-up replies of a push service for two alerts.
+    resolved = spark.createDataFrame([("a1", "ok"), ("a2", "ok"), ("a3", "forbidden")],
+                                     "call_id string, outcome string")
+    recipients = spark.createDataFrame(
+        [("a1", f"t{i}", "p") for i in range(4)] + [("a2", "t9", "p")],
+        "call_id string, token string, profile_id string")
+    tickets = json.dumps({"data": [{"status": "ok"}, {"status": "error"},
+                                   {"status": "error", "message": "DeviceNotRegistered"}]})
+    replies = spark.createDataFrame(
+        [("a1", 0, None, tickets), ("a1", 1, "timeout", None), ("a2", 0, None, "{}")],
+        "call_id string, batch_no int, error string, payload string")
+    got = {r.call_id: (r.recipients, r.tickets_sent, list(r.errors))
+           for r in A.delivery_summary(resolved, recipients, replies).collect()}
+    assert got == {"a1": (4, 1, ["Unknown push error", "DeviceNotRegistered",
+                                 "Batch request failed: timeout"]),
+                   "a2": (1, 0, [])}
