@@ -100,11 +100,13 @@ def validate_report_requests(requests: DataFrame, profiles: DataFrame,
 
 
 def report_file_name(estate_id: Column, start: Column, end: Column) -> Column:
+    """``visitors-<estate>-<start>-<end>.pdf`` with ISO dates."""
     return F.concat(F.lit("visitors-"), estate_id, F.lit("-"), start.cast("string"),
                     F.lit("-"), end.cast("string"), F.lit(".pdf"))
 
 
 def report_subtitle(start: Column, end: Column) -> Column:
+    """``Visitor log: <start> – <end>`` with ``dd MMM yyyy`` dates."""
     return F.concat(F.lit("Visitor log: "), F.date_format(start, "dd MMM yyyy"),
                     F.lit(" – "), F.date_format(end, "dd MMM yyyy"))
 

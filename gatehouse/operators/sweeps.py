@@ -26,15 +26,18 @@ def ts_lit(value: dt.datetime) -> Column:
 
 
 def pass_lapsed(as_of: dt.datetime) -> Column:
+    """A pending pass whose validity ended before ``as_of``."""
     return (F.col("status") == "pending") & (F.col("valid_until") < ts_lit(as_of))
 
 
 def card_review_due(as_of: dt.datetime) -> Column:
+    """An active card whose review date passed before ``as_of``."""
     return (F.col("status") == "active") & F.col("next_review_at").isNotNull() \
         & (F.col("next_review_at") < ts_lit(as_of))
 
 
 def visit_lapsed(as_of: dt.datetime) -> Column:
+    """A pending visit more than six hours past its time at ``as_of``."""
     return (F.col("status") == "pending") & (F.col("scheduled_for") < ts_lit(as_of - SCHEDULED_VISIT_GRACE))
 
 
@@ -97,6 +100,7 @@ def add_months(ts: Column, months: Column) -> Column:
 
 
 def review_months(frequency: Column) -> Column:
+    """Months of a review cadence; null for an unknown cadence."""
     m = F.create_map(*[x for k, v in REVIEW_MONTHS.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(m, frequency)
 

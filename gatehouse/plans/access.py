@@ -21,16 +21,19 @@ def principal_resolution(spark: SparkSession, location: str) -> DataFrame:
 
 
 def visible_estates(spark: SparkSession, location: str) -> DataFrame:
+    """Every estate for every report viewer, whether or not the viewer has a profile."""
     t = Tables(spark, location)
     return X.visible_estates(t.estates, _viewers(t))
 
 
 def visible_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """Profiles each report viewer may read: self, estate staff view, applicants, or all."""
     t = Tables(spark, location)
     return X.visible_profiles(t.profiles, t.estate_join_requests, _viewers(t))
 
 
 def visible_gate_records(spark: SparkSession, location: str) -> DataFrame:
+    """Passes, household cards and scheduled visits each report viewer may read."""
     t = Tables(spark, location)
     return X.visible_gate_records({"visitor_passes": t.visitor_passes,
                                    "household_members": t.household_members,
@@ -38,11 +41,13 @@ def visible_gate_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def visible_visitor_logs(spark: SparkSession, location: str) -> DataFrame:
+    """Gate logs each report viewer may read: staff, super admins and pass owners."""
     t = Tables(spark, location)
     return X.visible_visitor_logs(t.visitor_logs, t.visitor_passes, _viewers(t))
 
 
 def visible_cases(spark: SparkSession, location: str) -> DataFrame:
+    """Issues and join requests each report viewer may read."""
     t = Tables(spark, location)
     return X.visible_cases({"issues": (t.issues, "resident_id"),
                             "estate_join_requests": (t.estate_join_requests, "profile_id")},
@@ -50,11 +55,13 @@ def visible_cases(spark: SparkSession, location: str) -> DataFrame:
 
 
 def visible_staff_invites(spark: SparkSession, location: str) -> DataFrame:
+    """Staff invites each report viewer may read: super admins and estate admins."""
     t = Tables(spark, location)
     return X.visible_staff_invites(t.staff_invites, _viewers(t))
 
 
 def visible_announcements(spark: SparkSession, location: str) -> DataFrame:
+    """Announcements each report viewer may read: same estate, or all for super admins."""
     t = Tables(spark, location)
     return X.visible_announcements(t.announcements, _viewers(t))
 

@@ -29,35 +29,43 @@ def on_site_visitors(spark: SparkSession, location: str,
 
 
 def gate_traffic_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Check-ins per estate, UTC day and entry method, and how many used a pass."""
     return A.gate_traffic_daily(Tables(spark, location).visitor_logs)
 
 
 def pass_usage_by_estate(spark: SparkSession, location: str) -> DataFrame:
+    """Passes issued per estate, how many a gate log named, and how many are marked used."""
     t = Tables(spark, location)
     return A.pass_usage(t.visitor_passes, t.visitor_logs)
 
 
 def issue_resolution_hours(spark: SparkSession, location: str) -> DataFrame:
+    """Issue counts and median hours to resolution per estate and category."""
     return A.issue_resolution_hours(Tables(spark, location).issues)
 
 
 def guard_daily_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Check-ins per guard and UTC day, and how many never checked out."""
     return A.guard_daily_activity(Tables(spark, location).visitor_logs)
 
 
 def frequent_visitors_top_k(spark: SparkSession, location: str, k: int = TOP_VISITORS) -> DataFrame:
+    """Each estate's ``k`` most frequent visitor names."""
     return A.frequent_visitors(Tables(spark, location).visitor_logs, k)
 
 
 def dwell_time_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile of visit minutes per estate."""
     return A.dwell_time_quantiles(Tables(spark, location).visitor_logs)
 
 
 def distinct_visitors_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct visitor names per estate and UTC month."""
     return A.distinct_visitors_monthly(Tables(spark, location).visitor_logs)
 
 
 def plates_across_estates(spark: SparkSession, location: str) -> DataFrame:
+    """Vehicle plates seen entering at least three estates."""
     return A.plates_across_estates(Tables(spark, location).visitor_logs)
 
 

@@ -51,10 +51,12 @@ def change_feed_dedup(spark: SparkSession, location: str, output: str | None = N
 
 
 def latest_change_state(spark: SparkSession, location: str) -> DataFrame:
+    """The last change seen for every changed row, by commit order."""
     return I.latest_change_state(Tables(spark, location).row_changes)
 
 
 def signup_profiles(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Starting profiles of new accounts; with ``output`` the profiles table with them appended."""
     t = Tables(spark, location)
     new = I.profiles_from_signups(calls_of_kind(t.api_calls, "signup"), t.profiles)
     if output is not None:
@@ -77,6 +79,7 @@ def code_assignment(spark: SparkSession, location: str, output: str | None = Non
 
 
 def profile_column_guard(spark: SparkSession, location: str) -> DataFrame:
+    """Role, approval and estate each profile update may keep, by the caller's role."""
     t = Tables(spark, location)
     g = C.guard_profile_columns(changes_of(t.row_changes, "profiles"), t.profiles)
     return g.select("seq", "row_id", "role", "approved", "estate_id", "kept")

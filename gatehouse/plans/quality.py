@@ -15,14 +15,17 @@ def _tables(spark, location) -> dict[str, DataFrame]:
 
 
 def domain_check(spark: SparkSession, location: str) -> DataFrame:
+    """Enumerated values outside their allowed sets, in every domain table."""
     return Q.check_domains(_tables(spark, location))
 
 
 def uniqueness_check(spark: SparkSession, location: str) -> DataFrame:
+    """Rows sharing a value of a key meant to be unique, in every domain table."""
     return Q.check_unique(_tables(spark, location))
 
 
 def foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
+    """Non-null references with no parent row, in every domain table."""
     return Q.check_foreign_keys(_tables(spark, location))
 
 

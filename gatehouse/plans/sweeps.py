@@ -84,6 +84,7 @@ def review_cadence_backfill(spark: SparkSession, location: str,
 
 
 def household_next_review(spark: SparkSession, location: str) -> DataFrame:
+    """Next review date of every card change that restarts its review cadence."""
     t = Tables(spark, location)
     return S.household_next_review(changes_of(t.row_changes, "household_members",
                                               ("insert", "update")))

@@ -41,6 +41,7 @@ def join_request_decisions(spark: SparkSession, location: str,
 
 
 def invite_code_validation(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each typed invite code names a live invite, with its estate, role and email."""
     t = Tables(spark, location)
     return W.validate_invite_codes(calls_of_kind(t.api_calls, "validate_staff_invite_code"),
                                    t.staff_invites, t.estates)
@@ -62,6 +63,7 @@ def invite_profile_save(spark: SparkSession, location: str,
 
 
 def invite_acceptance(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Invites accepted at login by email; with ``output`` the profiles and invites are written."""
     t = Tables(spark, location)
     acc = W.accept_invites(calls_of_kind(t.api_calls, "accept_staff_invite"), t.staff_invites)
     if output is not None:
@@ -73,6 +75,7 @@ def invite_acceptance(spark: SparkSession, location: str, output: str | None = N
 
 
 def invite_revocation(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """One outcome per revoke call; with ``output`` the revoked invites are written."""
     t = Tables(spark, location)
     d = W.invite_revocations(calls_of_kind(t.api_calls, "revoke_staff_invite"), t.staff_invites,
                              t.profiles)
@@ -117,6 +120,8 @@ def staff_invite_workflow(spark: SparkSession, location: str) -> DataFrame:
 
 def household_scan_recording(spark: SparkSession, location: str,
                              output: str | None = None) -> DataFrame:
+    """One outcome per card scan and the card's latest scan time; with ``output`` the
+    cards and one change row per ok scan are written."""
     t = Tables(spark, location)
     d = W.record_household_scans(calls_of_kind(t.api_calls, "record_household_member_scan"),
                                  t.household_members, t.profiles)
@@ -156,6 +161,8 @@ def scan_changes(decisions: DataFrame, members: DataFrame) -> DataFrame:
 
 def scheduled_visit_checkin(spark: SparkSession, location: str,
                             output: str | None = None) -> DataFrame:
+    """One outcome per check-in call; with ``output`` the visits and the new manual
+    gate logs are written."""
     t = Tables(spark, location)
     d = W.check_in_visits(calls_of_kind(t.api_calls, "check_in_scheduled_visit"),
                           t.scheduled_visits, t.profiles)
@@ -183,22 +190,26 @@ def resident_code_rotation(spark: SparkSession, location: str, salt: str = CODE_
 
 
 def gate_admission(spark: SparkSession, location: str) -> DataFrame:
+    """Each gate scan admitted by pass, resident code or household card, or denied."""
     t = Tables(spark, location)
     return G.admit(calls_of_kind(t.api_calls, "gate_scan"), t.visitor_passes, t.profiles,
                    t.household_members)
 
 
 def scheduled_visit_matches(spark: SparkSession, location: str) -> DataFrame:
+    """Visitors announced at the gate matched by name to pending scheduled visits."""
     t = Tables(spark, location)
     return G.match_scheduled_visits(calls_of_kind(t.api_calls, "gate_arrival"), t.scheduled_visits)
 
 
 def visit_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each resident's passes with the check-ins of the logs that used them."""
     t = Tables(spark, location)
     return G.visit_history(t.visitor_passes, t.visitor_logs)
 
 
 def join_request_queue(spark: SparkSession, location: str) -> DataFrame:
+    """Pending join requests per estate, oldest first, with the applicant's name."""
     t = Tables(spark, location)
     return G.join_request_queue(t.estate_join_requests, t.profiles)
 

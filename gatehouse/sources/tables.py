@@ -18,6 +18,7 @@ def table_path(location: str, name: str) -> str:
 
 
 def schema_of(name: str) -> T.StructType:
+    """The declared schema of a stored or derived table."""
     if name in TABLES:
         return TABLES[name]
     return DERIVED_TABLES[name]
@@ -52,4 +53,5 @@ def load_table(spark: SparkSession, location: str, name: str, strict: bool = Fal
 
 
 def load_tables(spark: SparkSession, location: str, names: list[str]) -> dict[str, DataFrame]:
+    """Several tables under their declared schemas."""
     return {n: load_table(spark, location, n) for n in names}
