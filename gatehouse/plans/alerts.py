@@ -9,36 +9,39 @@ from gatehouse.plans.common import Tables
 from gatehouse.sources.calls import calls_of_kind
 
 
-def _tokens(t: Tables) -> DataFrame:
+def tokens_of(t: Tables) -> DataFrame:
+    """The device token table from all registration calls in ``t``."""
     return A.upsert_push_tokens(calls_of_kind(t.api_calls, "register_push_token"))
 
 
 def push_token_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The device token table built from all registration calls."""
-    tokens = _tokens(Tables(spark, location))
+    tokens = tokens_of(Tables(spark, location))
     if output is not None:
         tokens.write.mode("errorifexists").parquet(output)
     return tokens
 
 
-def _resolved(t: Tables) -> DataFrame:
+def resolved_alerts(t: Tables) -> DataFrame:
+    """Every alert call, checked and resolved, from the tables of ``t``."""
     return A.resolve_alerts(calls_of_kind(t.api_calls, "broadcast_alert"), t.profiles)
 
 
 def alert_request_resolution(spark: SparkSession, location: str) -> DataFrame:
     """Outcome, target estate, push title and payload of every alert call."""
-    return _resolved(Tables(spark, location)).select(
+    return resolved_alerts(Tables(spark, location)).select(
         "call_id", "outcome", "target_estate_id", "push_title", "data")
 
 
-def _recipients(t: Tables, resolved: DataFrame) -> DataFrame:
-    return A.alert_recipients(resolved, _tokens(t), t.profiles)
+def recipients_of(t: Tables, resolved: DataFrame) -> DataFrame:
+    """Device tokens each valid alert must reach."""
+    return A.alert_recipients(resolved, tokens_of(t), t.profiles)
 
 
 def alert_recipients(spark: SparkSession, location: str) -> DataFrame:
     """Every device token each valid alert must reach."""
     t = Tables(spark, location)
-    return _recipients(t, _resolved(t))
+    return recipients_of(t, resolved_alerts(t))
 
 
 def push_batches(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -47,8 +50,8 @@ def push_batches(spark: SparkSession, location: str, output: str | None = None)
     With ``output``, every batch is written there as its JSON message list.
     """
     t = Tables(spark, location)
-    resolved = _resolved(t)
-    batches = A.push_batches(_recipients(t, resolved))
+    resolved = resolved_alerts(t)
+    batches = A.push_batches(recipients_of(t, resolved))
     if output is not None:
         A.push_messages(batches, resolved).write.mode("errorifexists").json(output)
     return batches
@@ -61,8 +64,8 @@ def emergency_broadcast_outbox(spark: SparkSession, location: str,
     With ``output``, the push message lists of every batch are written there as JSON.
     """
     t = Tables(spark, location)
-    resolved = _resolved(t)
-    recipients = _recipients(t, resolved)
+    resolved = resolved_alerts(t)
+    recipients = recipients_of(t, resolved)
     if output is not None:
         A.push_messages(A.push_batches(recipients), resolved) \
             .write.mode("errorifexists").json(output)

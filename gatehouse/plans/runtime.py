@@ -42,3 +42,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/gatehouse-{label}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
