@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.ranking import global_rank, top_k_per_group
-from gatehouse.operators.reports import in_utc_days
+from gatehouse.operators.reports import logs_on_days
 from gatehouse.operators.sweeps import ts_lit
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -46,7 +46,7 @@ def estate_stats(estates: DataFrame, profiles: DataFrame, requests: DataFrame,
         .groupBy("estate_id").agg(F.count(F.lit(1)).alias("total_residents"))
     pending = requests.where(F.col("status") == "pending").groupBy("estate_id") \
         .agg(F.count(F.lit(1)).alias("pending_approvals"))
-    today = (logs.where(in_utc_days(F.col("checked_in_at"), as_of.date(), as_of.date()))
+    today = (logs_on_days(logs, as_of.date(), as_of.date())
              .select("id", "estate_id").distinct()
              .groupBy("estate_id").agg(F.count(F.lit(1)).alias("visitors_today")))
     open_ = issues.where(F.col("status") == "open").groupBy("estate_id") \

@@ -13,6 +13,8 @@ from gatehouse.operators.sweeps import ts_lit
 from gatehouse.schema import TABLES
 
 PASS_VALIDITY = dt.timedelta(hours=24)
+# Largest number of rows written to one file of a day folder.
+MAX_RECORDS_PER_FILE = 5_000_000
 INVITE_VALIDITY = dt.timedelta(days=7)
 
 
@@ -22,10 +24,17 @@ def dedup_gate_logs(logs: DataFrame) -> DataFrame:
 
 
 def write_gate_logs_by_day(logs: DataFrame, output: str) -> None:
-    """Write logs partitioned by UTC check-in date, so date filters prune folders."""
+    """Write logs partitioned by UTC check-in date, so date filters prune folders.
+
+    One hot day is written by one task per day folder; ``maxRecordsPerFile``
+    bounds file sizes.
+    """
     (logs.withColumn("check_in_date", F.to_date("checked_in_at"))
      .repartition("check_in_date")
-     .write.mode("errorifexists").partitionBy("check_in_date").parquet(output))
+     # Files sorted by estate keep tight min/max statistics for estate filters.
+     .sortWithinPartitions("estate_id", "checked_in_at")
+     .write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("check_in_date").parquet(output))
 
 
 def dedup_change_feed(changes: DataFrame) -> DataFrame:

@@ -26,6 +26,18 @@ def in_utc_days(ts: Column, start: dt.date, end: dt.date) -> Column:
     return (ts >= _day_start(start)) & (ts < _day_start(end + dt.timedelta(days=1)))
 
 
+def logs_on_days(logs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Gate logs checked in on the UTC days ``start`` .. ``end``.
+
+    The raw timestamp range reaches the Parquet scan; when the logs are stored
+    in check-in-day folders the same range also prunes the folders.
+    """
+    cond = in_utc_days(F.col("checked_in_at"), start, end)
+    if "check_in_date" in logs.columns:
+        cond = cond & F.col("check_in_date").between(F.lit(start), F.lit(end))
+    return logs.where(cond)
+
+
 def visitor_report(logs: DataFrame, estates: DataFrame, start: dt.date, end: dt.date,
                    estate_id: str | None = None) -> DataFrame:
     """Gate logs checked in on the UTC days ``start`` .. ``end``, newest first.
@@ -34,11 +46,11 @@ def visitor_report(logs: DataFrame, estates: DataFrame, start: dt.date, end: dt.
     of unknown estates are dropped. ``rank`` orders all rows by check-in time
     descending, then id.
     """
-    cond = in_utc_days(F.col("checked_in_at"), start, end)
+    rows = logs_on_days(logs, start, end)
     if estate_id is not None:
-        cond = cond & (F.col("estate_id") == estate_id)
+        rows = rows.where(F.col("estate_id") == estate_id)
     rows = (
-        logs.where(cond)
+        rows
         .select("id", "estate_id", "visitor_name", "vehicle_plate", "method",
                 "checked_in_at", "checked_out_at")
         .distinct()

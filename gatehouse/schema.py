@@ -100,6 +100,12 @@ DERIVED_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Folder partitions a stored table may carry (written by the jobs that lay them
+# out), with their types: gate logs by UTC check-in day.
+PARTITIONS: dict[str, list[tuple[str, T.DataType]]] = {
+    "visitor_logs": [("check_in_date", T.DateType())],
+}
+
 # The domain tables of the estate schema, in parent-before-child order.
 DOMAIN_TABLES = [
     "estates", "profiles", "visitor_passes", "visitor_logs", "issues",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gatehouse.schema import DERIVED_TABLES, TABLES
+from gatehouse.schema import DERIVED_TABLES, PARTITIONS, TABLES
 
 
 def table_path(location: str, name: str) -> str:
@@ -36,20 +36,39 @@ def verify_schema(spark: SparkSession, location: str, name: str) -> None:
     """
     stored = spark.read.parquet(table_path(location, name)).schema
     declared = schema_of(name)
-    got = [(f.name, _comparable(f.dataType)) for f in stored.fields]
+    partitions = {c for c, _ in PARTITIONS.get(name, [])}
+    got = [(f.name, _comparable(f.dataType)) for f in stored.fields if f.name not in partitions]
     want = [(f.name, _comparable(f.dataType)) for f in declared.fields]
     if sorted(got) != sorted(want):
         raise ValueError(f"table {name}: stored schema {got} differs from declared {want}")
 
 
+def _partitioned_by(spark: SparkSession, path: str, columns: list[str]) -> bool:
+    """Whether the dataset at ``path`` is a folder split by the first of ``columns``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not columns or not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(st.getPath().getName().startswith(f"{columns[0]}=")
+               for st in fs.listStatus(hpath))
+
+
 def load_table(spark: SparkSession, location: str, name: str, strict: bool = False) -> DataFrame:
     """Read table ``name`` under its declared schema.
 
-    With ``strict`` the stored schema is checked first and a mismatch fails the load.
+    A table laid out in folder partitions (gate logs by check-in day) keeps its
+    partition column, so filters on it prune whole folders. With ``strict`` the
+    stored schema is checked first and a mismatch fails the load.
     """
     if strict:
         verify_schema(spark, location, name)
-    return spark.read.schema(schema_of(name)).parquet(table_path(location, name))
+    path = table_path(location, name)
+    schema = schema_of(name)
+    parts = PARTITIONS.get(name, [])
+    if _partitioned_by(spark, path, [c for c, _ in parts]):
+        schema = T.StructType(schema.fields + [T.StructField(c, t, True) for c, t in parts])
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_tables(spark: SparkSession, location: str, names: list[str]) -> dict[str, DataFrame]:

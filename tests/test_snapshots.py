@@ -142,3 +142,21 @@ def test_gate_logs_written_by_day(spark, scratch_dir):
     stored = spark.read.parquet(out)
     assert stored.count() == n
     assert stored.where(F.to_date("checked_in_at") != F.col("check_in_date")).count() == 0
+
+
+def test_day_folders_prune_the_report(spark, scratch_dir):
+    import shutil
+
+    from oracle import assert_same
+    loc = data_dir("sf0.01")
+    laid_out = os.path.join(scratch_dir, "tables")
+    ingest.gate_log_dedup(spark, loc, output=os.path.join(laid_out, "visitor_logs.parquet"))
+    shutil.copy(os.path.join(loc, "estates.parquet"), os.path.join(laid_out, "estates.parquet"))
+    logs = load_table(spark, laid_out, "visitor_logs")
+    assert "check_in_date" in logs.columns
+    from gatehouse.operators.reports import logs_on_days
+    import datetime as dt
+    plan = logs_on_days(logs, dt.date(2025, 3, 1), dt.date(2025, 3, 7)) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(check_in_date" in plan
+    assert_same(reports.visitor_report(spark, laid_out), loc, reports.VISITOR_REPORT_SQL)
