@@ -26,11 +26,12 @@ def dedup_gate_logs(logs: DataFrame) -> DataFrame:
 def write_gate_logs_by_day(logs: DataFrame, output: str) -> None:
     """Write logs partitioned by UTC check-in date, so date filters prune folders.
 
-    One hot day is written by one task per day folder; ``maxRecordsPerFile``
-    bounds file sizes.
+    A busy day is spread over several tasks by range partitioning, and
+    ``maxRecordsPerFile`` bounds file sizes.
     """
     (logs.withColumn("check_in_date", F.to_date("checked_in_at"))
-     .repartition("check_in_date")
+     # Range partitioning splits a busy day over several tasks (and files).
+     .repartitionByRange("check_in_date", "estate_id", "id")
      # Files sorted by estate keep tight min/max statistics for estate filters.
      .sortWithinPartitions("estate_id", "checked_in_at")
      .write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
