@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.plans.runtime import use_utc
+from gatehouse.plans.runtime import size_shuffles, use_utc
 from gatehouse.sources.tables import load_table
 
 
@@ -13,6 +13,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, location: str):
         use_utc(spark)
+        size_shuffles(spark, location)
         self.spark = spark
         self.location = location
 

@@ -24,3 +24,23 @@ def test_same_rows_with_other_partition_counts(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_shuffles_are_sized_from_the_input(spark, monkeypatch):
+    from gatehouse.plans import runtime
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(runtime, "TARGET_PARTITION_BYTES", 64 * 1024)
+    monkeypatch.setattr(runtime, "_sized", set())
+    try:
+        loc = data_dir("sf0.01")
+        size = runtime.input_bytes(spark, [f"{loc}/{t}.parquet" for t in runtime_tables()])
+        got = runtime.size_shuffles(spark, loc)
+        assert got == max(int(before), -(-size // (64 * 1024)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(got)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def runtime_tables():
+    from gatehouse.schema import TABLES
+    return list(TABLES)
