@@ -3,7 +3,8 @@
 Codes are drawn from a salted SHA-256 of the row key and an attempt number, so
 a replay draws the same codes. Rows whose draw collides with a taken code, or
 with another row's draw, draw again with the next attempt number until no
-collision remains. Each round checkpoints its result, so the lineage stays short.
+collision remains. Each round writes its result to the shared folder, so the
+lineage stays short.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.plans.runtime import ensure_checkpoint_dir
+from gatehouse.plans.runtime import materialize
 
 
 def draw_code(key: Column, salt: str, attempt: int, length: int) -> Column:
@@ -32,10 +33,8 @@ def assign_unique_codes(
 
     ``taken`` has one column ``code``. Returns ``(key, code)``, one row per distinct key.
     """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     taken = taken.select("code").where(F.col("code").isNotNull()).distinct()
-    pending = rows.select(key).distinct().checkpoint()
+    pending = materialize(rows.select(key).distinct(), "codes")
     assigned = None
     for attempt in range(max_rounds):
         drawn = pending.withColumn("code", draw_code(F.col(key), salt, attempt, length))
@@ -43,9 +42,10 @@ def assign_unique_codes(
         fresh = drawn.join(used, "code", "left_anti")
         # A code drawn by several keys goes to the smallest key; the others retry.
         winners = fresh.groupBy("code").agg(F.min(key).alias(key)).select(key, "code")
-        winners = winners.checkpoint()
-        assigned = winners if assigned is None else assigned.unionByName(winners).checkpoint()
-        pending = pending.join(winners.select(key), key, "left_anti").checkpoint()
+        winners = materialize(winners, "codes")
+        assigned = winners if assigned is None else materialize(
+            assigned.unionByName(winners), "codes")
+        pending = materialize(pending.join(winners.select(key), key, "left_anti"), "codes")
         if pending.limit(1).count() == 0:
             return assigned
     raise RuntimeError(f"could not draw unique codes within {max_rounds} rounds")

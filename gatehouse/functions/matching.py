@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.plans.runtime import ensure_checkpoint_dir
+from gatehouse.plans.runtime import materialize
 
 
 def match_in_rounds(eligible: DataFrame, group: list[str], item: str, item_order: list[Column],
@@ -28,13 +28,12 @@ def match_in_rounds(eligible: DataFrame, group: list[str], item: str, item_order
     ``item_columns`` that ``item_order`` reads.
     """
     spark = eligible.sparkSession
-    ensure_checkpoint_dir(spark)
     items = eligible.select(*group, item, *item_columns).distinct()
     ranked_items = items.withColumn(
         "__item_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*item_order)))
     pairs = (eligible.select(claim, item, claim_order.alias("__claim_order"))
-             .join(ranked_items.select(item, "__item_rank"), item)
-             .checkpoint())
+             .join(ranked_items.select(item, "__item_rank"), item))
+    pairs = materialize(pairs, "matching")
     rounds = pairs.agg(F.max("__item_rank")).collect()[0][0] or 0
     taken = None
     for i in range(1, rounds + 1):
@@ -45,7 +44,7 @@ def match_in_rounds(eligible: DataFrame, group: list[str], item: str, item_order
                    .agg(F.min_by(claim, "__claim_order").alias(claim))
                    .select(claim, item))
         taken = winners if taken is None else taken.unionByName(winners)
-        taken = taken.checkpoint()
+        taken = materialize(taken, "matching")
     if taken is None:
         return spark.createDataFrame([], eligible.select(claim, item).schema)
     return taken

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.plans.runtime import ensure_checkpoint_dir
+from gatehouse.plans.runtime import materialize
 
 _PART = "__gh_part"
 _MID = "__gh_mid"
@@ -24,15 +24,14 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     ``order`` must be a total order (end it with a unique key) for the position
     to be deterministic. The result is range-partitioned and sorted by ``order``.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     # Materialised once: the sizes and the rows must come from the same ranges,
-    # and the checkpoint (in the shared folder) survives the loss of an executor.
-    ordered = (
+    # and the written copy (in the shared folder) survives the loss of an executor.
+    ordered = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn(_MID, F.monotonically_increasing_id()),
+        "ranked",
     )
     # One row per range partition: its size and the number of rows before it.
     # The table is bounded by the partition count, so broadcasting it is safe.

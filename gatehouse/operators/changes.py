@@ -110,3 +110,31 @@ def merge_changes(name: str, table: DataFrame, last: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return merged.where(~deleted).select(*cols)
+
+
+def snapshot_sizes(tables: dict[str, DataFrame], last: DataFrame) -> DataFrame:
+    """Rows each table will hold once its last permitted changes are applied.
+
+    Only row ids are joined (one pass over all tables' ids), so the sizes are
+    known without rewriting any table.
+    """
+    ids = None
+    for name, table in tables.items():
+        part = table.select(F.lit(name).alias("table_name"), "id").distinct() \
+            .withColumn("stored", F.lit(True))
+        ids = part if ids is None else ids.unionByName(part)
+    changes = last.select(F.col("source_table").alias("table_name"), "id",
+                          F.col("last.op").alias("op"))
+    both = ids.join(changes, ["table_name", "id"], "full")
+    kept = F.when(F.col("op") == "delete", F.lit(False)) \
+        .when(F.col("op").isNotNull(), F.lit(True)) \
+        .otherwise(F.coalesce(F.col("stored"), F.lit(False)))
+    sizes = both.groupBy("table_name").agg(F.count_if(kept).alias("rows_after"))
+    names = table_names_frame(last.sparkSession, list(tables))
+    return names.join(sizes, "table_name", "left").select(
+        "table_name", F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"))
+
+
+def table_names_frame(spark, names: list[str]) -> DataFrame:
+    """A one-column frame naming the tables, so every table gets a summary row."""
+    return spark.createDataFrame([(n,) for n in names], "table_name string")

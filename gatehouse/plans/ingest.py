@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators import changes as C
 from gatehouse.operators import ingest as I
 from gatehouse.plans.common import Tables
-from gatehouse.plans.runtime import ensure_checkpoint_dir
+from gatehouse.plans.runtime import materialize
 from gatehouse.schema import DOMAIN_TABLES, TABLES
 from gatehouse.sources.calls import calls_of_kind
 from gatehouse.sources.changes import changes_of, distinct_changes
@@ -94,24 +94,17 @@ def client_change_apply(spark: SparkSession, location: str,
     """
     t = Tables(spark, location)
     tables = {name: getattr(t, name) for name in DOMAIN_TABLES}
-    ensure_checkpoint_dir(spark)
-    # Every table's merge and the summary read the judged feed: materialise it once.
-    judged = C.judge_client_changes(tables, distinct_changes(t.row_changes),
-                                    t.profiles).checkpoint()
-    last = C.last_permitted_changes(judged, t.profiles).checkpoint()
-    sizes = []
-    for name, table in tables.items():
-        new = C.merge_changes(name, table, last)
-        if output is not None:
-            new.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{name}.parquet")
-        sizes.append(new.agg(F.count(F.lit(1)).alias("rows_after"))
-                     .select(F.lit(name).alias("table_name"), "rows_after"))
-    size = sizes[0]
-    for extra in sizes[1:]:
-        size = size.unionByName(extra)
+    # The summary and every table's merge read the judged feed: materialise it once.
+    judged = materialize(C.judge_client_changes(tables, distinct_changes(t.row_changes),
+                                                t.profiles), "judged-changes")
+    last = materialize(C.last_permitted_changes(judged, t.profiles), "last-changes")
+    if output is not None:
+        for name, table in tables.items():
+            C.merge_changes(name, table, last).write.mode("errorifexists").parquet(
+                f"{output.rstrip('/')}/{name}.parquet")
     stats = judged.groupBy(F.col("source_table").alias("table_name")).agg(
         F.count(F.lit(1)).alias("changes"), F.count_if("allowed").alias("permitted"))
-    return size.join(stats, "table_name", "left").select(
+    return C.snapshot_sizes(tables, last).join(stats, "table_name", "left").select(
         "table_name", F.coalesce("changes", F.lit(0)).alias("changes"),
         F.coalesce("permitted", F.lit(0)).alias("permitted"), "rows_after")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,6 +39,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared checkpoint
+    folder and read it back: the lineage is cut, every later use reads the same
+    rows, and the files survive the loss of an executor."""
+    spark = df.sparkSession
+    path = scratch_location(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/gatehouse-{label}-{uuid.uuid4().hex}"

@@ -160,3 +160,12 @@ def test_day_folders_prune_the_report(spark, scratch_dir):
         ._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(check_in_date" in plan
     assert_same(reports.visitor_report(spark, laid_out), loc, reports.VISITOR_REPORT_SQL)
+
+
+def test_client_change_summary_matches_written_snapshots(spark, scratch_dir):
+    loc = data_dir("odd")
+    summary = {r.table_name: (r.changes, r.permitted, r.rows_after)
+               for r in ingest.client_change_apply(spark, loc, output=scratch_dir).collect()}
+    for name, (changes, permitted, rows_after) in summary.items():
+        assert spark.read.parquet(f"{scratch_dir}/{name}.parquet").count() == rows_after
+        assert 0 <= permitted <= changes
