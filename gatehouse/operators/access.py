@@ -123,35 +123,62 @@ def _row(img: str):
     return (F.col(f"{img}_estate"), F.col(f"{img}_owner"), F.col(f"{img}.invited_by"))
 
 
-def _policy(table: str, op: str, img: str) -> Column:
-    """Whether the caller may write ``img`` ('before' or 'after') of ``table`` by ``op``."""
+# Write rules: table -> operation -> who may write the row image. A missing
+# operation means no client may make that write.
+WRITE_RULES: dict[str, dict[str, str]] = {
+    "estates": {"insert": "super", "update": "super", "delete": "super"},
+    "profiles": {"insert": "self", "update": "self|super|estate_admin"},
+    "visitor_passes": {"insert": "owner", "update": "owner|super|estate_staff",
+                       "delete": "owner"},
+    "visitor_logs": {"insert": "estate_guard_as_owner", "update": "estate_guard"},
+    "issues": {"insert": "owner", "update": "owner|super|estate_admin", "delete": "owner"},
+    "announcements": {"insert": "owner_as_staff_or_super", "delete": "super|estate_staff"},
+    "estate_join_requests": {"insert": "owner"},
+    "staff_invites": {"insert": "inviter_as_admin_or_super"},
+    "household_members": {"insert": "owner", "update": "owner", "delete": "owner"},
+    "scheduled_visits": {"insert": "owner", "update": "owner", "delete": "owner"},
+    "push_tokens": {"insert": "owner", "update": "owner", "delete": "owner"},
+    "notifications": {"update": "owner"},
+}
+
+
+def _grant(name: str, img: str) -> Column:
+    """Whether the caller holds grant ``name`` over row image ``img``."""
     estate, owner, inviter = _row(img)
     me, role, my_estate = F.col("caller_id"), F.col("caller_role"), F.col("caller_estate_id")
-    sup = role == "super_admin"
 
     def in_estate(*roles: str) -> Column:
         return role.isin(list(roles)) & (estate == my_estate)
 
-    own = owner == me
-    rules: dict[str, dict[str, Column]] = {
-        "estates": {"insert": sup, "update": sup, "delete": sup},
-        "profiles": {"insert": F.col("row_id") == me,
-                     "update": (F.col("row_id") == me) | sup | in_estate("admin")},
-        "visitor_passes": {"insert": own, "update": own | sup | in_estate("security", "admin"),
-                           "delete": own},
-        "visitor_logs": {"insert": in_estate("security") & own,
-                         "update": in_estate("security")},
-        "issues": {"insert": own, "update": own | sup | in_estate("admin"), "delete": own},
-        "announcements": {"insert": own & (sup | in_estate("admin", "security")),
-                          "delete": sup | in_estate("admin", "security")},
-        "estate_join_requests": {"insert": own},
-        "staff_invites": {"insert": (inviter == me) & (sup | in_estate("admin"))},
-        "household_members": {"insert": own, "update": own, "delete": own},
-        "scheduled_visits": {"insert": own, "update": own, "delete": own},
-        "push_tokens": {"insert": own, "update": own, "delete": own},
-        "notifications": {"update": own},
+    grants = {
+        "super": lambda: role == "super_admin",
+        "self": lambda: F.col("row_id") == me,
+        "owner": lambda: owner == me,
+        "estate_admin": lambda: in_estate("admin"),
+        "estate_staff": lambda: in_estate("security", "admin"),
+        "estate_guard": lambda: in_estate("security"),
+        "estate_guard_as_owner": lambda: in_estate("security") & (owner == me),
+        "owner_as_staff_or_super": lambda: (owner == me) & (
+            (role == "super_admin") | in_estate("admin", "security")),
+        "inviter_as_admin_or_super": lambda: (inviter == me) & (
+            (role == "super_admin") | in_estate("admin")),
     }
-    return F.coalesce(rules.get(table, {}).get(op, F.lit(False)), F.lit(False))
+    return grants[name]()
+
+
+def _policy(table: str, op: str, img: str) -> Column:
+    """Whether the caller may write ``img`` ('before' or 'after') of ``table`` by ``op``.
+
+    Only the rule of this table and operation is built.
+    """
+    rule = WRITE_RULES.get(table, {}).get(op)
+    if rule is None:
+        return F.lit(False)
+    parts = [_grant(g, img) for g in rule.split("|")]
+    allowed = parts[0]
+    for p in parts[1:]:
+        allowed = allowed | p
+    return F.coalesce(allowed, F.lit(False))
 
 
 WRITE_TABLES = ["estates", "profiles", "visitor_passes", "visitor_logs", "issues",
@@ -184,6 +211,8 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame,
     branches = None
     for table in tables or WRITE_TABLES:
         for op in ("insert", "update", "delete"):
+            if op not in WRITE_RULES.get(table, {}):
+                continue
             if op == "insert":
                 ok = _policy(table, op, "after")
             elif op == "delete":
@@ -192,6 +221,7 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame,
                 ok = _policy(table, op, "before") & _policy(table, op, "after")
             cond = (F.col("source_table") == table) & (F.col("op") == op)
             branches = F.when(cond, ok) if branches is None else branches.when(cond, ok)
-    allowed = F.coalesce(branches.otherwise(F.lit(False)), F.lit(False)) & F.col("caller_id").isNotNull()
+    decided = F.lit(False) if branches is None else branches.otherwise(F.lit(False))
+    allowed = F.coalesce(decided, F.lit(False)) & F.col("caller_id").isNotNull()
     return c.withColumn("allowed", allowed).drop(
         "before_estate", "before_owner", "after_estate", "after_owner", "caller_estate_id")

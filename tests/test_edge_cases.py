@@ -246,3 +246,36 @@ def test_delivery_summary_counts_tickets_and_failed_batches(spark):
     assert got == {"a1": (4, 1, ["Unknown push error", "DeviceNotRegistered",
                                  "Batch request failed: timeout"]),
                    "a2": (1, 0, [])}
+
+
+def test_write_rules_check_both_images_of_an_update(spark):
+    from gatehouse.operators.access import authorize_changes
+    img = [f.name for f in CHANGE_IMAGE.fields]
+
+    def change(seq, table, op, caller, before, after):
+        return (seq, table, op, f"row{seq}", caller, T0,
+                None if before is None else tuple(before.get(k) for k in img),
+                None if after is None else tuple(after.get(k) for k in img))
+
+    profiles = _df(spark, "profiles", [
+        {"id": "res", "role": "resident", "estate_id": "e1", "approved": True, "created_at": T0},
+        {"id": "guard", "role": "security", "estate_id": "e1", "approved": True,
+         "created_at": T0},
+        {"id": "adm", "role": "admin", "estate_id": "e1", "approved": True, "created_at": T0}])
+    rows = [
+        change(1, "visitor_passes", "update", "guard", {"estate_id": "e1", "owner_id": "res"},
+               {"estate_id": "e1", "owner_id": "res"}),
+        change(2, "visitor_passes", "update", "guard", {"estate_id": "e1", "owner_id": "res"},
+               {"estate_id": "e2", "owner_id": "res"}),
+        change(3, "visitor_passes", "delete", "guard", {"estate_id": "e1", "owner_id": "res"},
+               None),
+        change(4, "issues", "insert", "res", None, {"estate_id": "e1", "owner_id": "res"}),
+        change(5, "issues", "insert", None, None, {"estate_id": "e1", "owner_id": None}),
+        change(6, "estate_join_requests", "update", "adm", {"estate_id": "e1", "owner_id": "x"},
+               {"estate_id": "e1", "owner_id": "x"}),
+        change(7, "profiles", "update", "adm", {"estate_id": "e1"}, {"estate_id": "e1"}),
+        change(8, "visitor_logs", "update", "adm", {"estate_id": "e1"}, {"estate_id": "e1"}),
+    ]
+    df = spark.createDataFrame(rows, TABLES["row_changes"])
+    got = {r.seq: r.allowed for r in authorize_changes(df, profiles).collect()}
+    assert got == {1: True, 2: False, 3: False, 4: True, 5: False, 6: False, 7: True, 8: False}
