@@ -106,7 +106,8 @@ def stream_gate_traffic_hourly(spark: SparkSession, location: str, work: str | N
     Each (estate, hour) keeps the set of log ids seen, so replayed copies count
     once; the state of an hour is dropped once the watermark passes it by
     ``delay``. Every micro-batch writes the hours it changed; the current count
-    of an hour is its value from the latest batch.
+    of an hour is its value from the latest batch. Final hours are also written,
+    once each, to ``output/final``.
     """
     run = RunFolders(spark, "gate-traffic-hourly", work)
     logs = (read_stream(spark, source or location, "visitor_logs", max_files)
@@ -122,6 +123,13 @@ def stream_gate_traffic_hourly(spark: SparkSession, location: str, work: str | N
     q = (hourly.writeStream.outputMode("update").foreachBatch(save)
          .option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
     run_available(q)
+    # A second query emits each hour once, when the watermark has passed it (append
+    # mode); hours still open at the end of the input are reported above only.
+    final = (hourly.writeStream.format("parquet").outputMode("append")
+             .option("path", run.output("final"))
+             .option("checkpointLocation", run.checkpoint("final"))
+             .trigger(availableNow=True).start())
+    run_available(final)
     written = read_output(spark, run.output(), "estate_id string, window_start timestamp, "
                                                "check_ins long, written_in long")
     return (written.groupBy("estate_id", "window_start")

@@ -213,3 +213,14 @@ def test_gate_stream_uses_arrival_order(spark, scratch_dir):
         spark, loc, work=os.path.join(scratch_dir, "work"),
         source=os.path.join(scratch_dir, "live"), max_files=1).collect()}
     assert got == {"late": ("pass", "p1"), "early": ("denied", None)}
+
+
+def test_final_hours_are_written_once_with_their_counts(spark, scratch_dir):
+    loc = data_dir("sf0.01")
+    work = os.path.join(scratch_dir, "traffic")
+    current = {(r.estate_id, r.window_start): r.check_ins
+               for r in S.stream_gate_traffic_hourly(spark, loc, work=work).collect()}
+    final = spark.read.parquet(os.path.join(work, "output", "final")).collect()
+    keys = [(r.estate_id, r.window_start) for r in final]
+    assert final and len(keys) == len(set(keys))
+    assert all(current[(r.estate_id, r.window_start)] == r.check_ins for r in final)
