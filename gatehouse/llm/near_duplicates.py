@@ -9,8 +9,8 @@ nodes are compared exhaustively, and independent trees repeat the search until a
 link at the threshold is missed about once in ten thousand times.
 
 Links found on sketches are confirmed on the full shingle sets. Only classes of
-linked documents are wanted, so a first pass confirms each document's best
-partner in a node, which joins most of every class, and a second pass tests all
+linked documents are wanted, so the first passes confirm each document's best
+partners in a node, which joins most of every class, and the last pass tests all
 pairs of a node that are still in different classes.
 """
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.text import whole
@@ -33,6 +33,9 @@ NODE = 64
 #: Sketches are compared at this much below the wanted similarity, 3.5 deviations of its estimate.
 MARGIN = 0.175
 
+#: Ids of candidate documents up to this number are sent to all tasks (8 bytes each); more are joined by a shuffle.
+SENT_IDS = 5_000_000
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(1).integers(1, 1 << 63, (2, TOKENS), np.uint64) | np.uint64(1)
 #: A random value for each byte, and powers of an odd number with their inverses, for hashes of words.
@@ -139,47 +142,63 @@ def leaves(sets: DataFrame, similarity: float, trees: int) -> DataFrame:
     return found
 
 
-def compare(rows: DataFrame, least: float, best: bool) -> DataFrame:
+def in_blocks(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with a ``block``; large nodes have several, and each of them their first ``NODE`` documents."""
+    blocks = F.ceil(F.col("members") / 1000).cast("int")
+    order = Window.partitionBy("node").orderBy(F.xxhash64("doc_id"), "doc_id")
+    heads = (nodes.where(F.col("members") > NODE).withColumn("place", F.row_number().over(order)).where(F.col("place") <= NODE)
+             .drop("place").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    dealt = nodes.withColumn("block", F.when(F.col("members") > NODE, F.pmod(F.xxhash64("doc_id", "node"), blocks)).otherwise(0).cast("int"))
+    return dealt.union(heads.select(dealt.columns)).distinct()
+
+
+def compare(rows: DataFrame, least: float, best: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different classes whose sketches agree on a share of ``least``.
 
-    ``rows`` (``node``, ``block``, ``doc_id``, ``component_id``, ``tokens``) are sorted
-    by block here; each document meets the up to ``NODE`` ones before it in its
-    block. ``best`` keeps only the most similar of them.
+    In ``rows`` (``node``, ``block``, ``doc_id``, ``component_id``, ``tokens``) each
+    document meets the first ``NODE`` ones of its block. The order is the same in all
+    blocks. ``best`` keeps so many partners, the first of the most similar, so that the
+    members of a large class choose the same few documents everywhere; 0 keeps all.
     """
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
+        head = None
         for b in batches:
-            b = b if before is None else pd.concat([before, b], ignore_index=True)
-            new = 0 if before is None else len(before)
+            b = b if head is None else pd.concat([head, b], ignore_index=True)
             key, doc, comp = (b[c].to_numpy() for c in ("key", "doc_id", "component_id"))
             tokens = np.frombuffer(b"".join(b["tokens"]), np.uint32).reshape(-1, TOKENS)
-            out = []
-            for gap in range(1, min(NODE, len(b))):
-                later = np.arange(max(new, gap), len(b))
-                later = later[key[later] == key[later - gap]]
-                if not len(later) and gap > 1 and not (key[gap:] == key[:-gap]).any():
+            begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(b) else np.empty(0, np.int64)
+            start = np.repeat(begins, np.diff(np.append(begins, len(b))))
+            later, out = np.arange(0 if head is None else len(head), len(b)), []
+            for place in range(NODE):
+                later = later[start[later] + place < later]
+                if not len(later):
                     break
-                later = later[comp[later] != comp[later - gap]]
-                same = (tokens[later] == tokens[later - gap]).mean(axis=1)
+                mine = later[comp[later] != comp[start[later] + place]]
+                other = start[mine] + place
+                same = (tokens[mine] == tokens[other]).mean(axis=1)
                 good = same >= least
-                out.append(np.stack([later[good], later[good] - gap, same[good] * 1000]).astype(np.int64))
+                out.append(np.stack([mine[good], other[good], same[good] * 10]).astype(np.int64))
             found = np.concatenate(out, axis=1) if out else np.empty((3, 0), np.int64)
             if best:
-                found = found[:, np.lexsort((-found[2], found[0]))]
-                found = found[:, np.unique(found[0], return_index=True)[1]]
+                found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+                _, first, n = np.unique(found[0], return_index=True, return_counts=True)
+                found = found[:, np.arange(len(found[0])) - np.repeat(first, n) < best]
             a, c = doc[found[0]], doc[found[1]]
             yield pd.DataFrame({"a": np.minimum(a, c), "b": np.maximum(a, c)})
-            before = b.iloc[-(NODE - 1):]
+            if len(b):
+                head = b.iloc[begins[-1]:begins[-1] + NODE]
 
     keyed = rows.select(F.xxhash64("node", "block").alias("key"), "doc_id", "component_id", "tokens")
-    ordered = keyed.repartition("key").sortWithinPartitions("key", F.xxhash64("key", "doc_id"))
+    ordered = keyed.repartition("key").sortWithinPartitions("key", F.xxhash64("doc_id"), "doc_id")
     return ordered.mapInPandas(pairs, "a long, b long").where("a <> b").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     percent = round(100 * similarity)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "candidates")
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -238,27 +257,29 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8
     sets = materialize(copies.select(F.col("first").alias("doc_id"), "tokens").dropDuplicates(["doc_id"]), "sets")
     nodes = materialize(leaves(sets, similarity, trees).join(sets, "doc_id"), "leaves")
 
-    # Large nodes are dealt into blocks, anew in each of them, that link most of their documents.
-    block = F.when(F.col("members") > NODE, F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("members") / 1000))).otherwise(0)
-    first = compare(nodes.withColumns({"block": block, "component_id": F.col("doc_id")}), similarity - MARGIN, True)
-    links = materialize(confirmed(materialize(first, "pairs"), docs, size, similarity), "links")
-    joined = materialize(components(links), "components")
-
-    classed = nodes.join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    rest = compare(classed.where(F.col("members") <= NODE).withColumn("block", F.lit(0)), similarity - MARGIN, False)
-    apart = compare_apart(classed.where(F.col("members") > NODE), similarity - MARGIN)
-    tested = materialize(rest.union(apart).distinct().join(first, ["a", "b"], "left_anti"), "pairs")
-    more = materialize(confirmed(tested, docs, size, similarity), "links")
+    links = tried = None
+    for best in (1, 2, 0):
+        if links is None:
+            pairs = compare(in_blocks(nodes).withColumn("component_id", F.col("doc_id")), similarity - MARGIN, best)
+        else:
+            classed = materialize(nodes.join(components(links), "doc_id", "left").withColumn(
+                "component_id", F.coalesce("component_id", "doc_id")), "classes")
+            small, large = classed.where(F.col("members") <= NODE), classed.where(F.col("members") > NODE)
+            pairs = compare(small.withColumn("block", F.lit(0)), similarity - MARGIN, best).union(
+                compare_apart(large, similarity - MARGIN, best)).distinct().join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        found = materialize(confirmed(pairs, docs, size, similarity), "links")
+        links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
 
     same = every.where("digest is not null").join(copies.select("digest", "first"), "digest").where("doc_id <> first")
-    all_links = links.union(more).union(same.select("first", "doc_id"))
+    all_links = links.union(same.select("first", "doc_id"))
     return every.join(components(all_links), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def compare_apart(rows: DataFrame, least: float) -> DataFrame:
-    """Pairs of large nodes that the first pass left in different classes.
+def compare_apart(rows: DataFrame, least: float, best: int) -> DataFrame:
+    """Pairs of large nodes that are still in different classes; ``best`` as in ``compare``, for each block.
 
     The documents outside a node's largest class are gathered into blocks of about
     ``NODE``, and every document of the node meets each block.
@@ -278,7 +299,8 @@ def compare_apart(rows: DataFrame, least: float) -> DataFrame:
             out = [np.empty((2, 0), np.int64)]
             for doc, comp, tokens, docs, comps, others in zip(*(b[c] for c in ("doc_id", "component_id", "tokens", "docs", "comps", "sketches"))):
                 same = (np.frombuffer(others, np.uint32).reshape(-1, TOKENS) == np.frombuffer(tokens, np.uint32)).mean(axis=1)
-                near = docs[(same >= least) & (comps != comp)]
+                good = np.flatnonzero((same >= least) & (comps != comp))
+                near = docs[good[np.argsort(-same[good], kind="stable")][:best or None]]
                 out.append(np.stack([np.minimum(near, doc), np.maximum(near, doc)]))
             a, c = np.concatenate(out, axis=1)
             yield pd.DataFrame({"a": a, "b": c})
