@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from gatehouse.operators import alerts as A
+from gatehouse.operators import erasure as E
 from gatehouse.operators import notifications as N
 from gatehouse.operators import reports as R
 from gatehouse.operators import sweeps as S
 from gatehouse.operators import workflows as W
-from gatehouse.schema import CHANGE_IMAGE, TABLES
+from gatehouse.schema import CHANGE_IMAGE, DOMAIN_TABLES, TABLES
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -279,3 +280,17 @@ def test_write_rules_check_both_images_of_an_update(spark):
     df = spark.createDataFrame(rows, TABLES["row_changes"])
     got = {r.seq: r.allowed for r in authorize_changes(df, profiles).collect()}
     assert got == {1: True, 2: False, 3: False, 4: True, 5: False, 6: False, 7: True, 8: False}
+
+
+def test_accounts_blocked_through_a_long_chain_stay(spark):
+    """p0 admitted a visitor; each next account reviewed the request of the one before it."""
+    people = [f"p{i}" for i in range(26)]
+    tables = {t: _df(spark, t, []) for t in DOMAIN_TABLES}
+    tables["profiles"] = _df(spark, "profiles", [{"id": p, "role": "resident"} for p in [*people, "free"]])
+    tables["visitor_logs"] = _df(spark, "visitor_logs", [{"id": "l", "security_id": "p0"}])
+    tables["estate_join_requests"] = _df(spark, "estate_join_requests", [
+        {"id": f"r{i}", "profile_id": people[i], "reviewed_by": people[i + 1]} for i in range(25)])
+    calls = spark.createDataFrame([(p,) for p in [*people, "free"]], "caller_id string")
+    outcomes, _ = E.erase_accounts(calls, tables)
+    got = {r.profile_id: r.outcome for r in outcomes.collect()}
+    assert got == dict.fromkeys(people, "blocked") | {"free": "erased"}
