@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import alerts as A
 from gatehouse.plans.common import Tables
+from gatehouse.plans.runtime import output_folder
 from gatehouse.sources.calls import calls_of_kind
 
 
@@ -17,8 +18,8 @@ def tokens_of(t: Tables) -> DataFrame:
 def push_token_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The device token table built from all registration calls."""
     tokens = tokens_of(Tables(spark, location))
-    if output is not None:
-        tokens.write.mode("errorifexists").parquet(output)
+    output = output_folder(spark, output, "push-token-upsert")
+    tokens.write.mode("errorifexists").parquet(output)
     return tokens
 
 
@@ -47,13 +48,13 @@ def alert_recipients(spark: SparkSession, location: str) -> DataFrame:
 def push_batches(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Each alert's recipient tokens in batches of at most 100.
 
-    With ``output``, every batch is written there as its JSON message list.
+    In ``output``, every batch is written as its JSON message list.
     """
     t = Tables(spark, location)
     resolved = resolved_alerts(t)
     batches = A.push_batches(recipients_of(t, resolved))
-    if output is not None:
-        A.push_messages(batches, resolved).write.mode("errorifexists").json(output)
+    output = output_folder(spark, output, "push-batches")
+    A.push_messages(batches, resolved).write.mode("errorifexists").json(output)
     return batches
 
 
@@ -61,14 +62,14 @@ def emergency_broadcast_outbox(spark: SparkSession, location: str,
                                output: str | None = None) -> DataFrame:
     """One outcome per alert call with its device and batch counts.
 
-    With ``output``, the push message lists of every batch are written there as JSON.
+    In ``output``, the push message lists of every batch are written as JSON.
     """
     t = Tables(spark, location)
     resolved = resolved_alerts(t)
     recipients = recipients_of(t, resolved)
-    if output is not None:
-        A.push_messages(A.push_batches(recipients), resolved) \
-            .write.mode("errorifexists").json(output)
+    output = output_folder(spark, output, "emergency-broadcast-outbox")
+    A.push_messages(A.push_batches(recipients), resolved) \
+        .write.mode("errorifexists").json(output)
     return A.broadcast_outbox(resolved, recipients)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators import changes as C
 from gatehouse.operators import ingest as I
 from gatehouse.plans.common import Tables
-from gatehouse.plans.runtime import materialize
+from gatehouse.plans.runtime import materialize, output_folder
 from gatehouse.schema import DOMAIN_TABLES, TABLES
 from gatehouse.sources.calls import calls_of_kind
 from gatehouse.sources.changes import changes_of, distinct_changes
@@ -35,18 +35,18 @@ def typed_table_load(spark: SparkSession, location: str) -> DataFrame:
 
 
 def gate_log_dedup(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Gate logs with replayed copies removed; with ``output``, written by check-in date."""
+    """Gate logs with replayed copies removed; in ``output``, written by check-in date."""
     logs = I.dedup_gate_logs(Tables(spark, location).visitor_logs)
-    if output is not None:
-        I.write_gate_logs_by_day(logs, output)
+    output = output_folder(spark, output, "gate-log-dedup")
+    I.write_gate_logs_by_day(logs, output)
     return logs
 
 
 def change_feed_dedup(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The change feed, one row per seq, in commit order."""
     feed = I.dedup_change_feed(Tables(spark, location).row_changes)
-    if output is not None:
-        feed.write.mode("errorifexists").parquet(output)
+    output = output_folder(spark, output, "change-feed-dedup")
+    feed.write.mode("errorifexists").parquet(output)
     return feed.select("seq", "source_table", "op", "row_id", "caller_id", "event_at", "position")
 
 
@@ -56,12 +56,12 @@ def latest_change_state(spark: SparkSession, location: str) -> DataFrame:
 
 
 def signup_profiles(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Starting profiles of new accounts; with ``output`` the profiles table with them appended."""
+    """Starting profiles of new accounts; in ``output`` the profiles table with them appended."""
     t = Tables(spark, location)
     new = I.profiles_from_signups(calls_of_kind(t.api_calls, "signup"), t.profiles)
-    if output is not None:
-        t.profiles.unionByName(new, allowMissingColumns=True) \
-            .write.mode("errorifexists").parquet(output)
+    output = output_folder(spark, output, "signup-profiles")
+    t.profiles.unionByName(new, allowMissingColumns=True) \
+        .write.mode("errorifexists").parquet(output)
     return new
 
 
@@ -70,11 +70,11 @@ def code_assignment(spark: SparkSession, location: str, output: str | None = Non
     """A unique resident code for every profile that has none."""
     t = Tables(spark, location)
     codes = I.assign_resident_codes(t.profiles, salt)
-    if output is not None:
-        p = t.profiles
-        p.join(codes.withColumnRenamed("code", "new_code"), "id", "left").select(
-            *[F.coalesce("new_code", "resident_code").alias(c) if c == "resident_code"
-              else F.col(c) for c in p.columns]).write.mode("errorifexists").parquet(output)
+    output = output_folder(spark, output, "code-assignment")
+    p = t.profiles
+    p.join(codes.withColumnRenamed("code", "new_code"), "id", "left").select(
+        *[F.coalesce("new_code", "resident_code").alias(c) if c == "resident_code"
+          else F.col(c) for c in p.columns]).write.mode("errorifexists").parquet(output)
     return codes
 
 
@@ -90,7 +90,7 @@ def client_change_apply(spark: SparkSession, location: str,
     """Apply the permitted client writes of the change feed to every table.
 
     Returns, per table, how many changes were seen and permitted and how many
-    rows the new snapshot has; with ``output`` the new snapshots are written.
+    rows the new snapshot has; in ``output`` the new snapshots are written.
     """
     t = Tables(spark, location)
     tables = {name: getattr(t, name) for name in DOMAIN_TABLES}
@@ -98,10 +98,10 @@ def client_change_apply(spark: SparkSession, location: str,
     judged = materialize(C.judge_client_changes(tables, distinct_changes(t.row_changes),
                                                 t.profiles), "judged-changes")
     last = materialize(C.last_permitted_changes(judged, t.profiles), "last-changes")
-    if output is not None:
-        for name, table in tables.items():
-            C.merge_changes(name, table, last).write.mode("errorifexists").parquet(
-                f"{output.rstrip('/')}/{name}.parquet")
+    output = output_folder(spark, output, "client-change-apply")
+    for name, table in tables.items():
+        C.merge_changes(name, table, last).write.mode("errorifexists").parquet(
+            f"{output.rstrip('/')}/{name}.parquet")
     stats = judged.groupBy(F.col("source_table").alias("table_name")).agg(
         F.count(F.lit(1)).alias("changes"), F.count_if("allowed").alias("permitted"))
     return C.snapshot_sizes(tables, last).join(stats, "table_name", "left").select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import quality as Q
 from gatehouse.plans.common import Tables
+from gatehouse.plans.runtime import output_folder
 from gatehouse.schema import DOMAIN_TABLES
 
 
@@ -30,17 +31,17 @@ def foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
 
 
 def integrity_audit(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """All violations; with ``output``, each table is split into
+    """All violations; in ``output``, each table is split into
     ``output/clean/<table>.parquet`` and ``output/quarantine/<table>.parquet``."""
     tables = _tables(spark, location)
     violations = Q.integrity_violations(tables)
-    if output is not None:
-        violations = violations.persist()
-        root = output.rstrip("/")
-        for name, df in tables.items():
-            clean, bad = Q.split_table(df, name, violations)
-            clean.write.mode("errorifexists").parquet(f"{root}/clean/{name}.parquet")
-            bad.write.mode("errorifexists").parquet(f"{root}/quarantine/{name}.parquet")
+    output = output_folder(spark, output, "integrity-audit")
+    violations = violations.persist()
+    root = output.rstrip("/")
+    for name, df in tables.items():
+        clean, bad = Q.split_table(df, name, violations)
+        clean.write.mode("errorifexists").parquet(f"{root}/clean/{name}.parquet")
+        bad.write.mode("errorifexists").parquet(f"{root}/quarantine/{name}.parquet")
     return violations
 
 

@@ -15,7 +15,11 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The folder for intermediate data that every executor reaches.
+
+    It is named by ``spark.checkpoint.dir``; without that setting it lies in the
+    session's warehouse folder, which executors share as well.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
@@ -24,9 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         value = getter()
         if value:
             return value
-    raise RuntimeError(
-        f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-    )
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -54,6 +56,11 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/gatehouse-{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """Where a job writes: ``output``, or a new folder of its own for each run."""
+    return output or scratch_location(spark, job)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import sweeps as S
 from gatehouse.plans.common import Tables
+from gatehouse.plans.runtime import output_folder
 from gatehouse.sources.changes import changes_of
 
 # The sweep instant of the standing sweep jobs: the end of the business period.
@@ -46,16 +47,15 @@ def lifecycle_sweep(spark: SparkSession, location: str, output: str | None = Non
                     as_of: dt.datetime = SWEEP_AS_OF) -> DataFrame:
     """Run the three sweeps at ``as_of`` and count the moved rows per table.
 
-    With ``output``, each table's new snapshot is written to ``output/<table>.parquet``;
+    In ``output``, each table's new snapshot is written to ``output/<table>.parquet``;
     the input snapshot is never overwritten.
     """
+    output = output_folder(spark, output, "lifecycle-sweep")
     counts = []
     for name in S.SWEEPS:
-        swept = _swept(spark, location, name, as_of)
-        if output is not None:
-            swept = swept.persist()
-            swept.drop("changed").write.mode("errorifexists").parquet(
-                f"{output.rstrip('/')}/{name}.parquet")
+        swept = _swept(spark, location, name, as_of).persist()
+        swept.drop("changed").write.mode("errorifexists").parquet(
+            f"{output.rstrip('/')}/{name}.parquet")
         counts.append(swept.agg(F.count_if("changed").cast("long").alias("changed"))
                       .select(F.lit(name).alias("table_name"), "changed"))
     out = counts[0]
@@ -78,8 +78,8 @@ def review_cadence_backfill(spark: SparkSession, location: str,
     """Cards given a yearly cadence at ``as_of``."""
     t = Tables(spark, location)
     filled = S.backfill_review_cadence(t.household_members, as_of)
-    if output is not None:
-        filled.drop("changed").write.mode("errorifexists").parquet(output)
+    output = output_folder(spark, output, "review-cadence-backfill")
+    filled.drop("changed").write.mode("errorifexists").parquet(output)
     return filled.where("changed").select("id", "review_frequency", "next_review_at")
 
 

@@ -11,6 +11,7 @@ from gatehouse.functions.ranking import previous_in_group
 from gatehouse.operators import gate as G
 from gatehouse.operators import workflows as W
 from gatehouse.plans.common import Tables
+from gatehouse.plans.runtime import output_folder
 from gatehouse.sources.calls import calls_of_kind
 
 # Validity instant of the standing invite lookup: the end of the business period.
@@ -19,24 +20,23 @@ INVITE_AS_OF = dt.datetime(2025, 10, 1)
 CODE_SALT = "resident-code"
 
 
-def _write(df: DataFrame, output: str | None, name: str) -> None:
-    if output is not None:
-        df.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{name}.parquet")
+def _write(df: DataFrame, output: str, name: str) -> None:
+    df.write.mode("errorifexists").parquet(f"{output.rstrip('/')}/{name}.parquet")
 
 
 def join_request_decisions(spark: SparkSession, location: str,
                            output: str | None = None) -> DataFrame:
-    """One outcome per approve / reject call; with ``output`` the new requests,
-    profiles and the decision change rows are written there."""
+    """One outcome per approve / reject call; in ``output`` the new requests,
+    profiles and the decision change rows are written."""
     t = Tables(spark, location)
     calls = calls_of_kind(t.api_calls, "approve_join_request", "reject_join_request")
     d = W.join_request_decisions(calls, t.estate_join_requests, t.profiles)
-    if output is not None:
-        d = d.persist()
-        reqs, profs, changes = W.apply_join_decisions(d, t.estate_join_requests, t.profiles)
-        _write(reqs, output, "estate_join_requests")
-        _write(profs, output, "profiles")
-        _write(changes, output, "row_changes")
+    output = output_folder(spark, output, "join-request-decisions")
+    d = d.persist()
+    reqs, profs, changes = W.apply_join_decisions(d, t.estate_join_requests, t.profiles)
+    _write(reqs, output, "estate_join_requests")
+    _write(profs, output, "profiles")
+    _write(changes, output, "row_changes")
     return d.select("call_id", "outcome")
 
 
@@ -49,38 +49,38 @@ def invite_code_validation(spark: SparkSession, location: str) -> DataFrame:
 
 def invite_profile_save(spark: SparkSession, location: str,
                         output: str | None = None) -> DataFrame:
-    """Details saved per matched invite. With ``output``, writes whether each call
+    """Details saved per matched invite. In ``output``, writes whether each call
     found a live invite (``save_outcomes``) and the updated ``staff_invites``."""
     t = Tables(spark, location)
     calls = calls_of_kind(t.api_calls, "save_staff_invite_profile")
     saved = W.save_invite_profiles(calls, t.staff_invites)
-    if output is not None:
-        found = W.match_live_invites(calls, t.staff_invites).select(
-            "call_id", F.col("invite_id").isNotNull().alias("found"), "invite_id")
-        _write(found, output, "save_outcomes")
-        _write(W.apply_saved_profiles(saved, t.staff_invites), output, "staff_invites")
+    output = output_folder(spark, output, "invite-profile-save")
+    found = W.match_live_invites(calls, t.staff_invites).select(
+        "call_id", F.col("invite_id").isNotNull().alias("found"), "invite_id")
+    _write(found, output, "save_outcomes")
+    _write(W.apply_saved_profiles(saved, t.staff_invites), output, "staff_invites")
     return saved
 
 
 def invite_acceptance(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Invites accepted at login by email; with ``output`` the profiles and invites are written."""
+    """Invites accepted at login by email; in ``output`` the profiles and invites are written."""
     t = Tables(spark, location)
     acc = W.accept_invites(calls_of_kind(t.api_calls, "accept_staff_invite"), t.staff_invites)
-    if output is not None:
-        acc = acc.persist()
-        profs, invs = W.apply_acceptances(acc, t.staff_invites, t.profiles)
-        _write(profs, output, "profiles")
-        _write(invs, output, "staff_invites")
+    output = output_folder(spark, output, "invite-acceptance")
+    acc = acc.persist()
+    profs, invs = W.apply_acceptances(acc, t.staff_invites, t.profiles)
+    _write(profs, output, "profiles")
+    _write(invs, output, "staff_invites")
     return acc.select("call_id", "accepted", F.col("invite_role").alias("role"), "invite_id")
 
 
 def invite_revocation(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """One outcome per revoke call; with ``output`` the revoked invites are written."""
+    """One outcome per revoke call; in ``output`` the revoked invites are written."""
     t = Tables(spark, location)
     d = W.invite_revocations(calls_of_kind(t.api_calls, "revoke_staff_invite"), t.staff_invites,
                              t.profiles)
-    if output is not None:
-        _write(W.apply_revocations(d, t.staff_invites), output, "staff_invites")
+    output = output_folder(spark, output, "invite-revocation")
+    _write(W.apply_revocations(d, t.staff_invites), output, "staff_invites")
     return d.select("call_id", "outcome")
 
 
@@ -120,20 +120,20 @@ def staff_invite_workflow(spark: SparkSession, location: str) -> DataFrame:
 
 def household_scan_recording(spark: SparkSession, location: str,
                              output: str | None = None) -> DataFrame:
-    """One outcome per card scan and the card's latest scan time; with ``output`` the
+    """One outcome per card scan and the card's latest scan time; in ``output`` the
     cards and one change row per ok scan are written."""
     t = Tables(spark, location)
     d = W.record_household_scans(calls_of_kind(t.api_calls, "record_household_member_scan"),
                                  t.household_members, t.profiles)
-    if output is not None:
-        d = d.persist()
-        stamped = d.where(F.col("outcome") == "ok").groupBy(F.col("target_id").alias("id")) \
-            .agg(F.max("last_scanned_at").alias("new_scan"))
-        m = t.household_members
-        _write(m.join(stamped, "id", "left").select(
-            *[F.coalesce("new_scan", "last_scanned_at").alias(c) if c == "last_scanned_at"
-              else F.col(c) for c in m.columns]), output, "household_members")
-        _write(scan_changes(d, m), output, "row_changes")
+    output = output_folder(spark, output, "household-scan-recording")
+    d = d.persist()
+    stamped = d.where(F.col("outcome") == "ok").groupBy(F.col("target_id").alias("id")) \
+        .agg(F.max("last_scanned_at").alias("new_scan"))
+    m = t.household_members
+    _write(m.join(stamped, "id", "left").select(
+        *[F.coalesce("new_scan", "last_scanned_at").alias(c) if c == "last_scanned_at"
+          else F.col(c) for c in m.columns]), output, "household_members")
+    _write(scan_changes(d, m), output, "row_changes")
     return d.select("call_id", F.col("target_id").alias("card_id"), "outcome", "last_scanned_at")
 
 
@@ -161,31 +161,31 @@ def scan_changes(decisions: DataFrame, members: DataFrame) -> DataFrame:
 
 def scheduled_visit_checkin(spark: SparkSession, location: str,
                             output: str | None = None) -> DataFrame:
-    """One outcome per check-in call; with ``output`` the visits and the new manual
+    """One outcome per check-in call; in ``output`` the visits and the new manual
     gate logs are written."""
     t = Tables(spark, location)
     d = W.check_in_visits(calls_of_kind(t.api_calls, "check_in_scheduled_visit"),
                           t.scheduled_visits, t.profiles)
-    if output is not None:
-        d = d.persist()
-        visits, logs = W.apply_check_ins(d, t.scheduled_visits, t.visitor_logs)
-        _write(visits, output, "scheduled_visits")
-        _write(logs, output, "visitor_logs")
+    output = output_folder(spark, output, "scheduled-visit-checkin")
+    d = d.persist()
+    visits, logs = W.apply_check_ins(d, t.scheduled_visits, t.visitor_logs)
+    _write(visits, output, "scheduled_visits")
+    _write(logs, output, "visitor_logs")
     return d.select("call_id", "outcome", "log_estate_id", "visitor_name")
 
 
 def resident_code_rotation(spark: SparkSession, location: str, salt: str = CODE_SALT,
                            output: str | None = None) -> DataFrame:
-    """A fresh unique resident code per caller; with ``output`` the profiles are
+    """A fresh unique resident code per caller; in ``output`` the profiles are
     written with the new codes."""
     t = Tables(spark, location)
     codes = W.rotate_resident_codes(calls_of_kind(t.api_calls, "regenerate_resident_code"),
                                     t.profiles, salt)
-    if output is not None:
-        p = t.profiles
-        _write(p.join(codes.withColumnRenamed("profile_id", "id"), "id", "left").select(
-            *[F.coalesce("new_code", "resident_code").alias(c) if c == "resident_code"
-              else F.col(c) for c in p.columns]), output, "profiles")
+    output = output_folder(spark, output, "resident-code-rotation")
+    p = t.profiles
+    _write(p.join(codes.withColumnRenamed("profile_id", "id"), "id", "left").select(
+        *[F.coalesce("new_code", "resident_code").alias(c) if c == "resident_code"
+          else F.col(c) for c in p.columns]), output, "profiles")
     return codes
 
 
