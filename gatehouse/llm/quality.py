@@ -81,11 +81,12 @@ def measures(text: Column) -> Column:
         repeated_words(w).cast("long").alias("n_repeat_words")))
 
 
-def order_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES,
+def order_rules(texts: DataFrame, rules: tuple[Rule, ...] = RULES,
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejected documents per second on about ``sample_rows`` documents."""
-    total = measured.count()
-    sample = materialize(measured.sample(min(1.0, sample_rows / max(total, 1)), seed=7), "rule-sample")
+    total = texts.count()
+    sample = texts.sample(min(1.0, sample_rows / max(total, 1)), seed=7)
+    sample = materialize(sample.withColumn("m", measures(F.col("text"))), "rule-sample")
     scores = {}
     # A first pass over an expression that rejects nothing compiles and warms the scan.
     for rule in (Rule("warm-up", lambda text, m: F.length(text) < 0), *rules):
@@ -106,9 +107,8 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     body = whole(F.col(text))
-    sample = docs.select(body.alias("text")).withColumn("m", measures(F.col("text")))
     kept = F.lit(True)
-    for rule in reversed(order_rules(sample, rules, sample_rows)):
+    for rule in reversed(order_rules(docs.select(F.col(text).alias("text")).where("text is not null"), rules, sample_rows)):
         kept = F.when(F.coalesce(rule.rejects(body, F.col("__m")), F.lit(False)), False).otherwise(kept)
     failed = (F.col("__m.n_words") < 20) | (100 * F.col("__m.n_repeat_words") > 30 * F.col("__m.n_words"))
     return (docs.withColumn("__m", measures(body))
