@@ -181,6 +181,11 @@ def _policy(table: str, op: str, img: str) -> Column:
     return F.coalesce(allowed, F.lit(False))
 
 
+# Tables whose change images carry the row's estate, and those whose images carry
+# its owner. For other tables the stored row tells.
+IMAGES_WITH_ESTATE = ["profiles", "visitor_passes"]
+IMAGES_WITH_OWNER = ["visitor_passes", "issues", "estate_join_requests", "household_members"]
+
 WRITE_TABLES = ["estates", "profiles", "visitor_passes", "visitor_logs", "issues",
                 "announcements", "estate_join_requests", "staff_invites", "household_members",
                 "scheduled_visits", "push_tokens", "notifications"]
@@ -192,20 +197,23 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame,
 
     An insert is checked on the new row, a delete on the old row and an update
     on both. A caller without a profile, or a row whose estate or owner is
-    unknown, is denied. Rows may carry ``stored_estate`` / ``stored_owner`` to
-    fill what an image leaves out. Adds ``caller_role`` and ``allowed``.
+    unknown, is denied, and so is an insert or update without a new row. Rows may
+    carry ``stored_estate`` / ``stored_owner`` for tables whose images never hold
+    them; where images do, an empty field is a cleared one. Adds ``caller_role`` and ``allowed``.
     ``tables`` limits the rules evaluated to the tables the changes belong to.
     """
     c = changes
     for col in ("stored_estate", "stored_owner"):
         if col not in c.columns:
             c = c.withColumn(col, F.lit(None).cast("string"))
-    c = (c.withColumn("before_estate", F.coalesce("before.estate_id", "stored_estate"))
-         .withColumn("before_owner", F.coalesce("before.owner_id", "stored_owner"))
-         .withColumn("after_estate", F.coalesce("after.estate_id", "before.estate_id",
-                                                "stored_estate"))
-         .withColumn("after_owner", F.coalesce("after.owner_id", "before.owner_id",
-                                               "stored_owner")))
+    for part, field, holders in (("estate", "estate_id", IMAGES_WITH_ESTATE),
+                                 ("owner", "owner_id", IMAGES_WITH_OWNER)):
+        held = F.col("source_table").isin(holders)
+        before, after = F.col(f"before.{field}"), F.col(f"after.{field}")
+        c = c.withColumn(f"before_{part}", F.when(held, before).otherwise(
+            F.coalesce(before, f"stored_{part}")))
+        c = c.withColumn(f"after_{part}", F.when(held, after).otherwise(
+            F.coalesce(after, before, f"stored_{part}")))
     c = c.join(profiles.select(F.col("id").alias("caller_id"), F.col("role").alias("caller_role"),
                                F.col("estate_id").alias("caller_estate_id")), "caller_id", "left")
     branches = None
@@ -222,6 +230,7 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame,
             cond = (F.col("source_table") == table) & (F.col("op") == op)
             branches = F.when(cond, ok) if branches is None else branches.when(cond, ok)
     decided = F.lit(False) if branches is None else branches.otherwise(F.lit(False))
-    allowed = F.coalesce(decided, F.lit(False)) & F.col("caller_id").isNotNull()
+    allowed = (F.coalesce(decided, F.lit(False)) & F.col("caller_id").isNotNull()
+               & ((F.col("op") == "delete") | F.col("after").isNotNull()))
     return c.withColumn("allowed", allowed).drop(
         "before_estate", "before_owner", "after_estate", "after_owner", "caller_estate_id")

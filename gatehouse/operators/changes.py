@@ -6,10 +6,13 @@ fields onto table columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.access import authorize_changes
+from gatehouse.schema import REQUIRED
 
 # Image field -> table column, per table, for the fields a client write carries.
 CHANGE_FIELDS: dict[str, dict[str, str]] = {
@@ -27,12 +30,10 @@ CHANGE_FIELDS: dict[str, dict[str, str]] = {
                           "next_review_at": "next_review_at"},
     "scheduled_visits": {"status": "status", "name": "visitor_name"},
 }
-# Column holding the owner of a row, per table.
-OWNER_COLUMN = {
-    "profiles": "id", "visitor_passes": "resident_id", "visitor_logs": "security_id",
-    "issues": "resident_id", "estate_join_requests": "profile_id", "staff_invites": "invited_by",
-    "household_members": "resident_id", "scheduled_visits": "resident_id",
-    "announcements": "author_id",
+# Owner column of the tables whose rules need an estate or owner that images leave out.
+STORED_OWNER = {
+    "visitor_logs": "security_id", "issues": "resident_id", "announcements": "author_id",
+    "staff_invites": "invited_by", "scheduled_visits": "resident_id",
 }
 GUARDED = ["role", "approved", "estate_id"]
 
@@ -53,29 +54,22 @@ def guard_profile_columns(changes: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def judge_client_changes(tables: dict[str, DataFrame], changes: DataFrame,
                          profiles: DataFrame) -> DataFrame:
-    """Allowed or denied for every client write, with the stored row filling the
-    estate and owner an image leaves out.
+    """Allowed or denied for every client write, with the stored row telling the
+    estate and owner where a table's images leave them out.
 
-    The stored keys of all tables are gathered into one lookup so the change
-    feed is joined and judged in a single pass.
+    ``tables`` holds at least those of ``STORED_OWNER``. Only rows that the feed
+    changes are looked up, so the tables are cut before they are shuffled further.
     """
-    lookups = []
-    for name, table in tables.items():
-        owner_col = OWNER_COLUMN.get(name)
-        lookups.append(table.select(
-            F.lit(name).alias("source_table"), F.col("id").alias("row_id"),
-            (F.col("estate_id") if "estate_id" in table.columns
-             else F.lit(None).cast("string")).alias("stored_estate"),
-            (F.col(owner_col) if owner_col else F.lit(None).cast("string")).alias("stored_owner")))
-    lookup = lookups[0]
-    for extra in lookups[1:]:
-        lookup = lookup.unionByName(extra)
-    # Replayed copies of a row are identical, so a plain distinct (hash-based)
-    # leaves one lookup row per stored row.
-    lookup = lookup.distinct()
-    c = changes.where(F.col("source_table").isin(list(tables))) \
-        .join(lookup, ["source_table", "row_id"], "left")
-    return authorize_changes(c, profiles, list(tables))
+    keys = ["source_table", "row_id"]
+    stored = reduce(DataFrame.unionByName, [
+        tables[name].select(F.lit(name).alias("source_table"), F.col("id").alias("row_id"),
+                            F.struct(F.col("estate_id").alias("stored_estate"),
+                                     F.col(owner).alias("stored_owner")).alias("row"))
+        for name, owner in STORED_OWNER.items()])
+    # Stored rows may be repeated; each gives one estate and owner.
+    stored = stored.join(changes.select(*keys), keys, "left_semi").groupBy(*keys).agg(
+        F.min("row").alias("row")).select(*keys, "row.*")
+    return authorize_changes(changes.join(stored, keys, "left"), profiles)
 
 
 def last_permitted_changes(judged: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -83,7 +77,7 @@ def last_permitted_changes(judged: DataFrame, profiles: DataFrame) -> DataFrame:
     through the column guard: ``(source_table, id, last)``."""
     permitted = judged.where("allowed").drop("caller_role")
     guarded = guard_profile_columns(permitted, profiles)
-    after = F.when(F.col("source_table") == "profiles",
+    after = F.when((F.col("source_table") == "profiles") & (F.col("op") == "update"),
                    F.col("after").withField("role", F.col("role"))
                    .withField("approved", F.col("approved"))
                    .withField("estate_id", F.col("estate_id"))).otherwise(F.col("after"))
@@ -94,47 +88,26 @@ def last_permitted_changes(judged: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def merge_changes(name: str, table: DataFrame, last: DataFrame) -> DataFrame:
     """Table ``name`` with its last permitted changes applied: deletes remove the
-    row, inserts and updates set the fields the change carries."""
-    fields = CHANGE_FIELDS.get(name, {})
+    row, inserts and updates set the fields the change carries.
+
+    A required column never becomes null: the stored value stays where a change
+    has none, and a new row without all required values is left out.
+    """
+    fields, required = CHANGE_FIELDS.get(name, {}), REQUIRED[name]
     stored = table.dropDuplicates(["id"]) if name == "visitor_logs" else table
     mine = last.where(F.col("source_table") == name).drop("source_table")
-    merged = stored.join(mine, "id", "full")
+    merged = stored.withColumn("is_stored", F.lit(True)).join(mine, "id", "full")
     deleted = F.coalesce(F.col("last.op") == "delete", F.lit(False))
     written = F.col("last").isNotNull() & ~deleted
     cols = []
     for f in table.schema.fields:
         src = next((k for k, v in fields.items() if v == f.name), None)
+        value = F.col(f.name)
         if src is not None:
-            cols.append(F.when(written, F.col(f"last.after.{src}").cast(f.dataType))
-                        .otherwise(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return merged.where(~deleted).select(*cols)
-
-
-def snapshot_sizes(tables: dict[str, DataFrame], last: DataFrame) -> DataFrame:
-    """Rows each table will hold once its last permitted changes are applied.
-
-    Only row ids are joined (one pass over all tables' ids), so the sizes are
-    known without rewriting any table.
-    """
-    ids = None
-    for name, table in tables.items():
-        part = table.select(F.lit(name).alias("table_name"), "id").distinct() \
-            .withColumn("stored", F.lit(True))
-        ids = part if ids is None else ids.unionByName(part)
-    changes = last.select(F.col("source_table").alias("table_name"), "id",
-                          F.col("last.op").alias("op"))
-    both = ids.join(changes, ["table_name", "id"], "full")
-    kept = F.when(F.col("op") == "delete", F.lit(False)) \
-        .when(F.col("op").isNotNull(), F.lit(True)) \
-        .otherwise(F.coalesce(F.col("stored"), F.lit(False)))
-    sizes = both.groupBy("table_name").agg(F.count_if(kept).alias("rows_after"))
-    names = table_names_frame(last.sparkSession, list(tables))
-    return names.join(sizes, "table_name", "left").select(
-        "table_name", F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"))
-
-
-def table_names_frame(spark, names: list[str]) -> DataFrame:
-    """A one-column frame naming the tables, so every table gets a summary row."""
-    return spark.createDataFrame([(n,) for n in names], "table_name string")
+            new = F.col(f"last.after.{src}").cast(f.dataType)
+            new = F.coalesce(new, value) if f.name in required else new
+            value = F.when(written, new).otherwise(value).alias(f.name)
+        cols.append(value)
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in required])
+    return (merged.where(~deleted).select(*cols, "is_stored")
+            .where(F.col("is_stored").isNotNull() | complete).drop("is_stored"))

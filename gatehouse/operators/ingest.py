@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import assign_unique_codes
@@ -56,6 +56,16 @@ def latest_change_state(changes: DataFrame) -> DataFrame:
                 (F.col("l.op") == "delete").alias("deleted"), "changes"))
 
 
+def json_string(document: Column, key: str) -> Column:
+    """The string at ``key`` of a JSON object; null for any other value and for text
+    that isn't JSON from end to end."""
+    # The parser stops after the first value. Text behind it breaks one of the two wrappings.
+    listed = F.try_parse_json(F.concat(F.lit("["), document, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), document, F.lit("}")))
+    is_string = F.schema_of_variant(F.try_variant_get(named, f"$.v.{key}", "variant")) == "STRING"
+    return F.when(listed.isNotNull() & is_string, F.try_variant_get(named, f"$.v.{key}", "string"))
+
+
 def profiles_from_signups(signups: DataFrame, profiles: DataFrame) -> DataFrame:
     """Starting profile of each new account: an unapproved resident with no estate.
 
@@ -71,7 +81,7 @@ def profiles_from_signups(signups: DataFrame, profiles: DataFrame) -> DataFrame:
     return fresh.select(
         F.col("target_id").alias("id"), F.lit(None).cast("string").alias("estate_id"),
         F.lit("resident").alias("role"),
-        F.get_json_object("s.metadata", "$.full_name").alias("full_name"),
+        json_string(F.col("s.metadata"), "full_name").alias("full_name"),
         F.col("s.phone").alias("phone"), F.lit(False).alias("approved"),
         F.col("s.event_at").alias("created_at"))
 

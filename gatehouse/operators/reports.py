@@ -66,21 +66,24 @@ def display_time(ts: Column) -> Column:
     return F.date_format(ts, "dd/MM HH:mm")
 
 
-def format_visitor_rows(report: DataFrame) -> DataFrame:
-    """The five printed columns of each report row.
+def printed_columns() -> list[Column]:
+    """The five printed columns of a report row.
 
     A null or empty plate prints ``N/A`` (a blank of spaces is kept); an open
     visit prints ``on-site``.
     """
-    return report.select(
-        "id",
-        "rank",
+    return [
         F.col("visitor_name").alias("visitor"),
         F.coalesce(F.nullif(F.col("vehicle_plate"), F.lit("")), F.lit("N/A")).alias("vehicle"),
-        "method",
+        F.col("method"),
         display_time(F.col("checked_in_at")).alias("checked_in"),
         F.coalesce(display_time(F.col("checked_out_at")), F.lit("on-site")).alias("checked_out"),
-    )
+    ]
+
+
+def format_visitor_rows(report: DataFrame) -> DataFrame:
+    """Id, rank and the ``printed_columns`` of each report row."""
+    return report.select("id", "rank", *printed_columns())
 
 
 def validate_report_requests(requests: DataFrame, profiles: DataFrame,
@@ -170,10 +173,11 @@ def report_document_lines(documents: DataFrame, logs: DataFrame) -> DataFrame:
 
     Lines 0-2 are the title, subtitle and tab-separated header; then the rows,
     newest first, as printed by ``format_visitor_rows``; an empty period gets one
-    line saying so. Row numbers are computed per document without gathering a
-    document into one task.
+    line saying so. Requests for the same estate and period share one document. Row
+    numbers are computed per document without gathering a document into one task.
     """
-    docs = documents.where(F.col("outcome") == "ok")
+    docs = documents.where(F.col("outcome") == "ok").select(
+        "file_name", "title", "subtitle", "line_count", "estate_id", "start_date", "end_date").distinct()
     # Each document names its days, and logs join on (estate, day): a request is
     # paired only with the logs it prints, never with all logs of its estate.
     days = docs.select("file_name", "estate_id",
@@ -183,11 +187,8 @@ def report_document_lines(documents: DataFrame, logs: DataFrame) -> DataFrame:
                     .distinct().withColumn("day", F.to_date("checked_in_at")))
     rows = days.join(printed_logs, ["estate_id", "day"]).drop("day")
     rows = group_rank(rows, ["file_name"], [F.col("checked_in_at").desc(), F.col("id")], "rank")
-    printed = format_visitor_rows(rows).join(rows.select("id", "file_name"), "id")
-    body = printed.select(
-        "file_name", (F.col("rank") + 2).alias("line_no"),
-        F.concat_ws("\t", "visitor", "vehicle", "method", "checked_in", "checked_out").alias("text"),
-    )
+    body = rows.select("file_name", (F.col("rank") + 2).alias("line_no"),
+                       F.concat_ws("\t", *printed_columns()).alias("text"))
     head = docs.select(
         "file_name",
         F.explode(F.array(

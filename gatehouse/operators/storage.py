@@ -1,4 +1,4 @@
-"""Avatar storage audit: stored avatar references checked against the upload rules.
+"""Avatar storage audit: uploaded files checked against the upload rules.
 
 Rules of the ``avatars`` bucket: at most 5,242,880 bytes; JPEG, PNG or WebP;
 a signed-in writer may write only inside a first folder named by their own id;
@@ -8,77 +8,40 @@ an anonymous writer (an invitee before sign-up) only inside
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.operators.sweeps import ts_lit
-
 AVATAR_BUCKET = "avatars"
 AVATAR_MAX_BYTES = 5_242_880
-# File extension -> stored content type of the allowed image types.
-IMAGE_TYPES = {"jpg": "image/jpeg", "jpeg": "image/jpeg", "png": "image/png",
-               "webp": "image/webp"}
+IMAGE_TYPES = ["image/jpeg", "image/png", "image/webp"]
 PENDING_FOLDER = "pending"
 
 
-def avatar_objects(profiles: DataFrame, members: DataFrame, invites: DataFrame) -> DataFrame:
-    """Stored avatar references as objects: ``(source_table, row_id, writer_id, avatar_url)``.
-
-    A profile writes its own avatar, a resident writes their household cards'
-    avatars, and an invitee writes anonymously before having an account.
-    """
-    return (profiles.where(F.col("avatar_url").isNotNull()).select(
-                F.lit("profiles").alias("source_table"), F.col("id").alias("row_id"),
-                F.col("id").alias("writer_id"), "avatar_url")
-            .unionByName(members.where(F.col("avatar_url").isNotNull()).select(
-                F.lit("household_members").alias("source_table"), F.col("id").alias("row_id"),
-                F.col("resident_id").alias("writer_id"), "avatar_url"))
-            .unionByName(invites.where(F.col("avatar_url").isNotNull()).select(
-                F.lit("staff_invites").alias("source_table"), F.col("id").alias("row_id"),
-                F.lit(None).cast("string").alias("writer_id"), "avatar_url")))
-
-
-def audit_avatar_objects(objects: DataFrame, invites: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Check each object: bucket, size (when known), image type and folder rule.
+def audit_avatar_objects(objects: DataFrame, invites: DataFrame) -> DataFrame:
+    """Each distinct row of ``objects`` with a flag per rule, ``allowed`` and the first broken ``rule``.
 
-    ``objects`` has ``avatar_url`` as ``<bucket>/<name>`` or a bare object name
-    (then the bucket is taken as ``avatars``), an optional ``size_bytes`` and
-    ``writer_id`` (null for anonymous writes). Adds the bucket, name, content
-    type, one flag per rule, ``allowed`` and the first failing ``rule``.
+    An invite is live from its creation until it lapses or is settled, compared
+    with the time of the upload. A flag is null where the size or type is unknown,
+    and so is ``allowed`` unless another rule is broken.
     """
-    parts = F.split(F.col("avatar_url"), "/")
-    has_bucket = F.element_at(parts, 1) == F.lit(AVATAR_BUCKET)
-    o = objects.withColumn("bucket_id", F.when(has_bucket, F.lit(AVATAR_BUCKET))
-                           .when(F.size(parts) > 1, F.lit(AVATAR_BUCKET)))
-    o = o.withColumn("name", F.when(has_bucket, F.expr("array_join(slice(split(avatar_url, '/'), "
-                                                       "2, size(split(avatar_url, '/'))), '/')"))
-                     .otherwise(F.col("avatar_url")))
-    segs = F.split(F.col("name"), "/")
-    folders = F.slice(segs, 1, F.greatest(F.size(segs) - 1, F.lit(0)))
-    o = o.withColumn("folder1", F.try_element_at(folders, F.lit(1))) \
-        .withColumn("folder2", F.try_element_at(folders, F.lit(2)))
-    ext = F.lower(F.regexp_extract(F.col("name"), r"\.([A-Za-z0-9]+)$", 1))
-    types = F.create_map(*[x for k, v in IMAGE_TYPES.items() for x in (F.lit(k), F.lit(v))])
-    o = o.withColumn("mime_type", F.try_element_at(types, ext))
-    if "size_bytes" not in o.columns:
-        o = o.withColumn("size_bytes", F.lit(None).cast("long"))
-    live = invites.where((F.col("status") == "pending") & (F.col("expires_at") > ts_lit(as_of))) \
-        .select(F.col("code").alias("folder2")).distinct().withColumn("live_code", F.lit(True))
-    o = o.join(live, "folder2", "left")
-    signed_in = F.col("writer_id").isNotNull()
-    folder_ok = F.when(signed_in, F.coalesce(F.col("folder1") == F.col("writer_id"), F.lit(False))) \
-        .otherwise(F.coalesce((F.col("folder1") == PENDING_FOLDER) & F.col("live_code"),
-                              F.lit(False)))
-    checks = [
-        ("bucket", F.coalesce(F.col("bucket_id") == AVATAR_BUCKET, F.lit(False))),
-        ("size", F.coalesce(F.col("size_bytes") <= AVATAR_MAX_BYTES, F.lit(True))),
-        ("type", F.col("mime_type").isNotNull()),
-        ("folder", folder_ok),
-    ]
-    for n, c in checks:
-        o = o.withColumn(f"{n}_ok", c)
-    first_bad = F.coalesce(*[F.when(~F.col(f"{n}_ok"), F.lit(n)) for n, _ in checks])
-    return o.withColumn("rule", first_bad).withColumn("allowed", F.col("rule").isNull()) \
-        .drop("live_code")
+    parts = F.split("name", "/")
+    folder = lambda k: F.when(F.size(parts) > k + 1, F.get(parts, F.lit(k)))
+    o = objects.distinct()
+    guests = o.where(F.col("writer_id").isNull() & (folder(0) == PENDING_FOLDER)).select(
+        "id", folder(1).alias("code"), F.col("created_at").alias("uploaded_at"))
+    terms = invites.select("code", "created_at", F.least("expires_at", "reviewed_at").alias("ends_at"))
+    invited = (guests.join(terms, "code")
+               .where((F.col("uploaded_at") >= F.col("created_at")) & (F.col("uploaded_at") < F.col("ends_at")))
+               .select("id").distinct().withColumn("invited", F.lit(True)))
+    own = F.when(F.col("writer_id").isNotNull(), folder(0) == F.col("writer_id")).otherwise(F.col("invited"))
+    rules = {
+        "bucket": F.coalesce(F.col("bucket_id") == AVATAR_BUCKET, F.lit(False)),
+        "size": F.col("size_bytes") <= AVATAR_MAX_BYTES,
+        "type": F.col("mime_type").isin(IMAGE_TYPES),
+        "folder": F.coalesce(own, F.lit(False)),
+    }
+    flags = [F.col(f"{name}_ok") for name in rules]
+    return (o.join(invited, "id", "left").withColumns({f"{name}_ok": ok for name, ok in rules.items()})
+            .withColumn("allowed", flags[0] & flags[1] & flags[2] & flags[3])
+            .withColumn("rule", F.coalesce(*[F.when(~F.col(f"{name}_ok"), F.lit(name)) for name in rules]))
+            .drop("invited"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import access as X
 from gatehouse.operators.principals import report_viewers, resolve_principals
+from gatehouse.operators.changes import STORED_OWNER, judge_client_changes
 from gatehouse.plans.common import Tables
 from gatehouse.sources.changes import distinct_changes
 
@@ -68,9 +69,10 @@ def visible_announcements(spark: SparkSession, location: str) -> DataFrame:
 
 def change_authorization(spark: SparkSession, location: str) -> DataFrame:
     """Allowed or denied, per distinct client write in the change feed, judged on
-    the change images and the caller's stored role and estate."""
+    the changed row and the caller's stored role and estate."""
     t = Tables(spark, location)
-    judged = X.authorize_changes(distinct_changes(t.row_changes), t.profiles)
+    tables = {name: getattr(t, name) for name in STORED_OWNER}
+    judged = judge_client_changes(tables, distinct_changes(t.row_changes), t.profiles)
     return judged.select("seq", "source_table", "op", "row_id", "caller_id", "caller_role",
                          "allowed")
 

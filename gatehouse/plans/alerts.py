@@ -58,6 +58,15 @@ def push_batches(spark: SparkSession, location: str, output: str | None = None)
     return batches
 
 
+def push_delivery_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per valid alert: devices to reach, messages that the push service accepted, and errors."""
+    t = Tables(spark, location)
+    resolved = resolved_alerts(t)
+    # Replies may be stored twice.
+    replies = t.push_replies.dropDuplicates(["reply_id"])
+    return A.delivery_summary(resolved, recipients_of(t, resolved), replies)
+
+
 def emergency_broadcast_outbox(spark: SparkSession, location: str,
                                output: str | None = None) -> DataFrame:
     """One outcome per alert call with its device and batch counts.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +101,16 @@ def client_change_apply(spark: SparkSession, location: str,
                                                 t.profiles), "judged-changes")
     last = materialize(C.last_permitted_changes(judged, t.profiles), "last-changes")
     output = output_folder(spark, output, "client-change-apply")
+    sizes = []
     for name, table in tables.items():
-        C.merge_changes(name, table, last).write.mode("errorifexists").parquet(
-            f"{output.rstrip('/')}/{name}.parquet")
+        path = f"{output.rstrip('/')}/{name}.parquet"
+        C.merge_changes(name, table, last).write.mode("errorifexists").parquet(path)
+        sizes.append(spark.read.schema(table.schema).parquet(path)
+                     .agg(F.count(F.lit(1)).alias("rows_after"))
+                     .select(F.lit(name).alias("table_name"), "rows_after"))
     stats = judged.groupBy(F.col("source_table").alias("table_name")).agg(
         F.count(F.lit(1)).alias("changes"), F.count_if("allowed").alias("permitted"))
-    return C.snapshot_sizes(tables, last).join(stats, "table_name", "left").select(
+    return reduce(DataFrame.unionByName, sizes).join(stats, "table_name", "left").select(
         "table_name", F.coalesce("changes", F.lit(0)).alias("changes"),
         F.coalesce("permitted", F.lit(0)).alias("permitted"), "rows_after")
 

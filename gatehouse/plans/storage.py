@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import storage as S
 from gatehouse.plans.common import Tables
 
-# Instant at which invite codes must be live for anonymous uploads.
-AUDIT_AS_OF = dt.datetime(2025, 10, 1)
-
 
-def avatar_object_audit(spark: SparkSession, location: str,
-                        as_of: dt.datetime = AUDIT_AS_OF) -> DataFrame:
-    """Every stored avatar reference checked against the bucket's upload rules."""
+def avatar_object_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Every uploaded file checked against the avatar bucket's upload rules."""
     t = Tables(spark, location)
-    objects = S.avatar_objects(t.profiles, t.household_members, t.staff_invites)
-    return S.audit_avatar_objects(objects, t.staff_invites, as_of).select(
-        "source_table", "row_id", "writer_id", "avatar_url", "bucket_id", "name", "mime_type",
-        "bucket_ok", "size_ok", "type_ok", "folder_ok", "allowed", "rule")
+    return S.audit_avatar_objects(t.storage_objects, t.staff_invites)

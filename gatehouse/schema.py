@@ -87,6 +87,18 @@ TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that other services fill: replies of the push service to sent batches, and
+# the listing of uploaded files.
+SERVICE_TABLES: dict[str, T.StructType] = {
+    "push_replies": _struct(
+        ("reply_id", S), ("call_id", S), ("batch_no", T.LongType()), ("error", S), ("payload", S),
+    ),
+    "storage_objects": _struct(
+        ("id", S), ("bucket_id", S), ("name", S), ("writer_id", S), ("size_bytes", T.LongType()),
+        ("mime_type", S), ("created_at", TS),
+    ),
+}
+
 # Tables derived by jobs (not part of the stored input).
 DERIVED_TABLES: dict[str, T.StructType] = {
     "push_tokens": _struct(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gatehouse.schema import DERIVED_TABLES, PARTITIONS, TABLES
+from gatehouse.schema import DERIVED_TABLES, PARTITIONS, SERVICE_TABLES, TABLES
 
 
 def table_path(location: str, name: str) -> str:
@@ -19,9 +19,7 @@ def table_path(location: str, name: str) -> str:
 
 def schema_of(name: str) -> T.StructType:
     """The declared schema of a stored or derived table."""
-    if name in TABLES:
-        return TABLES[name]
-    return DERIVED_TABLES[name]
+    return (TABLES | SERVICE_TABLES | DERIVED_TABLES)[name]
 
 
 def _comparable(dt: T.DataType) -> str:

@@ -294,3 +294,58 @@ def test_accounts_blocked_through_a_long_chain_stay(spark):
     outcomes, _ = E.erase_accounts(calls, tables)
     got = {r.profile_id: r.outcome for r in outcomes.collect()}
     assert got == dict.fromkeys(people, "blocked") | {"free": "erased"}
+
+
+def test_names_come_from_strict_json_strings(spark):
+    from gatehouse.operators.ingest import json_string
+    # Documents made up for this test; most are malformed on purpose.
+    docs = {'{"full_name":"Bob"}': "Bob", '{"full_name":"12"}': "12", '{"full_name":"Bob"} junk': None,
+            "{'full_name':'Bob'}": None, '{"full_name":5}': None, '{"full_name":"B"}] x': None,
+            '{"full_name":"B"}} x': None, '{"full_name":"B"}, 1': None, '{"full_name":"B"': None, "": None, "[1]": None}
+    df = spark.createDataFrame([(d,) for d in docs], "d string")
+    assert {r.d: r.n for r in df.select("d", json_string(df.d, "full_name").alias("n")).collect()} == docs
+
+
+def test_overlapping_and_repeated_report_requests_list_each_log_once(spark):
+    log = {"estate_id": "e", "security_id": "g", "method": "qr"}
+    logs = _df(spark, "visitor_logs", [
+        {**log, "id": str(day), "visitor_name": f"V{day}", "checked_in_at": dt.datetime(2025, 3, day)} for day in (1, 2, 3)])
+    estates = _df(spark, "estates", [{"id": "e", "name": "E"}])
+    admins = _df(spark, "profiles", [{"id": "a", "role": "admin", "estate_id": "e"}])
+    day = lambda d: dt.date(2025, 3, d)
+    calls = _df(spark, "api_calls", [
+        {"call_id": c, "kind": "visitor_report", "caller_id": "a", "estate_id": "e", "start_date": day(x), "end_date": day(y)}
+        for c, x, y in (("1", 1, 2), ("2", 2, 3), ("3", 2, 3))])
+    docs = R.report_documents(calls, admins, estates, logs)
+    got = {}
+    for r in R.report_document_lines(docs, logs).orderBy("file_name", "line_no").collect():
+        got.setdefault(r.file_name, []).append((r.line_no, r.text.split("\t")[0]))
+    names = [[(0, "E"), (2, "Visitor"), *enumerate(v, 3)] for v in (["V2", "V1"], ["V3", "V2"])]
+    assert [[x for x in lines if x[0] != 1] for _, lines in sorted(got.items())] == names
+
+
+def test_clearing_an_estate_is_denied_to_its_admin(spark):
+    from gatehouse.operators.access import authorize_changes
+    image = lambda **values: tuple(values.get(f.name) for f in CHANGE_IMAGE.fields)
+    people = _df(spark, "profiles", [{"id": "a", "role": "admin", "estate_id": "e"}, {"id": "s", "role": "super_admin"}])
+    old, new = image(estate_id="e", role="resident"), image(role="resident")
+    rows = [(1, "profiles", "update", "p", "a", T0, old, new), (2, "profiles", "update", "p", "s", T0, old, new),
+            (3, "profiles", "update", "p", "a", T0, old, old), (4, "profiles", "update", "p", "s", T0, old, None)]
+    got = authorize_changes(spark.createDataFrame(rows, TABLES["row_changes"]), people)
+    assert {r.seq: r.allowed for r in got.collect()} == {1: False, 2: True, 3: True, 4: False}
+
+
+def test_uploaded_files_are_checked_against_the_rules(spark):
+    from gatehouse.operators.storage import audit_avatar_objects
+    from gatehouse.schema import SERVICE_TABLES
+    day = lambda d: dt.datetime(2025, 3, d)
+    files = [("own", "avatars", "p/a.png", "p", 10, "image/png", day(2)), ("own", "avatars", "p/a.png", "p", 10, "image/png", day(2)),
+             ("bare", "avatars", "a.png", "p", 10, "image/png", day(2)), ("unknown", "avatars", "p/a.png", "p", None, "image/png", day(2)),
+             ("large", "avatars", "p/a.png", "p", 5_242_881, None, day(2)), ("other", "files", "p/a.png", "p", 10, "image/png", day(2)),
+             ("guest", "avatars", "pending/C1/a.png", None, 10, "image/png", day(2)), ("late", "avatars", "pending/C1/a.png", None, 10, "image/png", day(5)),
+             ("case", "avatars", "pending/c1/a.png", None, 10, "image/png", day(2)), ("text", "avatars", "p/a.txt", "p", 10, "text/plain", day(2))]
+    invites = _df(spark, "staff_invites", [{"code": "C1", "created_at": day(1), "expires_at": day(8), "reviewed_at": day(4)}])
+    got = audit_avatar_objects(spark.createDataFrame(files, SERVICE_TABLES["storage_objects"]), invites).collect()
+    assert sorted((r.id, r.allowed, r.rule) for r in got) == [
+        ("bare", False, "folder"), ("case", False, "folder"), ("guest", True, None), ("large", False, "size"),
+        ("late", False, "folder"), ("other", False, "bucket"), ("own", True, None), ("text", False, "type"), ("unknown", None, None)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -12,7 +13,7 @@ from gatehouse.operators import notifications as N
 from gatehouse.operators import quality as Q
 from gatehouse.plans import (alerts, erasure, ingest, notifications, quality, reports, sweeps,
                              workflows)
-from gatehouse.schema import DOMAIN_TABLES
+from gatehouse.schema import DOMAIN_TABLES, REQUIRED
 from gatehouse.sources.tables import load_table
 
 
@@ -162,10 +163,14 @@ def test_day_folders_prune_the_report(spark, scratch_dir):
     assert_same(reports.visitor_report(spark, laid_out), loc, reports.VISITOR_REPORT_SQL)
 
 
-def test_client_change_summary_matches_written_snapshots(spark, scratch_dir):
-    loc = data_dir("odd")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_client_changes_leave_required_columns_filled(spark, scratch_dir, folder):
+    loc = data_dir(folder)
     summary = {r.table_name: (r.changes, r.permitted, r.rows_after)
                for r in ingest.client_change_apply(spark, loc, output=scratch_dir).collect()}
     for name, (changes, permitted, rows_after) in summary.items():
         assert spark.read.parquet(f"{scratch_dir}/{name}.parquet").count() == rows_after
         assert 0 <= permitted <= changes
+        empty = lambda df: df.select([F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED[name]]).first()
+        before, after = empty(load_table(spark, loc, name)), empty(spark.read.parquet(f"{scratch_dir}/{name}.parquet"))
+        assert all(a <= b for a, b in zip(after, before)), (name, before, after)
