@@ -69,10 +69,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-# Bytes of input per shuffle partition aimed for when sizing shuffles, and the
-# most partitions a job asks for (adaptive execution merges small ones again).
+# Bytes of input per shuffle partition aimed for when sizing shuffles (adaptive
+# execution merges small ones again).
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 50_000
 _sized: set[tuple[int, str]] = set()
 
 
@@ -92,8 +91,7 @@ def size_shuffles(spark: SparkSession, location: str) -> int:
     """Raise ``spark.sql.shuffle.partitions`` to fit the estate tables under ``location``.
 
     About one shuffle partition per ``TARGET_PARTITION_BYTES`` of input, never
-    fewer than the session already uses and at most ``MAX_SHUFFLE_PARTITIONS``;
-    adaptive execution coalesces the partitions a smaller shuffle does not need.
+    fewer than the session already uses; adaptive execution coalesces the partitions a smaller shuffle does not need.
     Measured once per session and location.
     """
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -103,7 +101,7 @@ def size_shuffles(spark: SparkSession, location: str) -> int:
     _sized.add(key)
     from gatehouse.schema import TABLES
     paths = [f"{location.rstrip('/')}/{name}.parquet" for name in TABLES]
-    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes(spark, paths) // TARGET_PARTITION_BYTES))
+    wanted = -(-input_bytes(spark, paths) // TARGET_PARTITION_BYTES)
     if wanted > current:
         spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
         return wanted
