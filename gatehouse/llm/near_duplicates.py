@@ -123,8 +123,9 @@ def branches(nodes: DataFrame, similarity: float) -> DataFrame:
 def leaves(sets: DataFrame, similarity: float, trees: int) -> DataFrame:
     """Nodes (``node``, ``doc_id``, ``members``) that hold several documents and branch no further.
 
-    Nodes with the same documents as another one are left out. A node that is
-    large at the last level holds near copies, which no token can part.
+    Of those with the same documents one is kept. Nodes that branch on all stay, since
+    each may end without a child and only independent trees make up for that. A node
+    that is large at the last level holds near copies, which no token can part.
     """
     spark, found = sets.sparkSession, None
     roots = spark.range(1, trees + 1).select(F.xxhash64("id").alias("node"))
@@ -134,7 +135,9 @@ def leaves(sets: DataFrame, similarity: float, trees: int) -> DataFrame:
         rows = materialize(branches(level, similarity), "nodes")
         sizes = rows.groupBy("node").agg(F.count("*").alias("members"),
                                          F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who")).where("members > 1")
-        sizes = sizes.groupBy("members", "who").agg(F.min("node").alias("node")).drop("who")
+        leaf = F.lit(depth == LEVELS - 1) | (F.col("members") <= NODE)
+        sizes = sizes.groupBy("members", "who", F.when(~leaf, F.col("node")).alias("apart")).agg(
+            F.min("node").alias("node")).drop("who", "apart")
         kept = materialize(rows.join(sizes, "node"), "nodes")
         done = kept if depth == LEVELS - 1 else kept.where(F.col("members") <= NODE)
         found = done if found is None else found.unionByName(done)
