@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm import (compression_model, contamination, licenses, near_duplicates, packing,
-                           quality, repeated_lines, shards, toxicity, warc)
+from gatehouse.llm import (collocations, compression_model, contamination, licenses, near_duplicates,
+                           neighbours, packing, quality, repeated_lines, shards, toxicity, vector_codes, warc)
 from gatehouse.plans.runtime import materialize, scratch_location
 
 
@@ -77,3 +77,20 @@ def page_archives(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
     """Classes of documents that share 80 % of their four-word shingles."""
     return near_duplicates.find_near_duplicates(table(spark, location, "documents"), size=4)
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.find_collocations(table(spark, location, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with its error and that of its label."""
+    coded, books = vector_codes.compress(table(spark, location, "embeddings"))
+    return vector_codes.with_label_error(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    return neighbours.nearest_neighbours(table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
