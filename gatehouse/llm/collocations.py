@@ -32,8 +32,8 @@ from gatehouse.plans.runtime import materialize
 EVERY = 8
 #: Bytes of text that a task parses at once, about.
 BLOCK_BYTES = 6 << 20
-#: Bits of the checksums that mark frequent phrases: a bitmap of 16 MB.
-MARK_BITS = 27
+#: Largest place in the bitmap that marks frequent phrases; it takes 16 MB.
+MARKS = (1 << 27) - 1
 
 #: No UTF-8 text holds these bytes. One ends a piece, the other a chunk that runs on.
 PIECE, CHUNK = b"\xff", b"\xfe"
@@ -102,40 +102,41 @@ def occurrences(chunks: list[bytes], n: np.ndarray, size: int, frequent: np.ndar
     """
     codes, known = coded((b" " + CHUNK + b" ").join([*chunks, b"", b""]).split())
     word, ahead = codes > 1, lambda x, k: np.append(x[k:], np.zeros(k, x.dtype))
-    weight = n[np.minimum(np.cumsum(codes == 0) - (codes == 0), len(n) - 1)]
     # The two words before a chunk's end belong to the next chunk.
-    shared = (ahead(codes, 1) == 0) | ahead(word, 1) & (ahead(codes, 2) == 0)
-    phrase, names, here = codes, known, word
+    here = word & (ahead(codes, 1) != 0) & ~(ahead(word, 1) & (ahead(codes, 2) == 0))
     for k in range(1, size):
-        ok = marked(names, frequent) if k == size - 1 else np.ones(len(names), bool)
-        here = here & ahead(word, k)
-        if k == size - 1:
-            # Both shorter phrases within: that from here on, and that from the next word on.
-            here = here & ok[phrase] & ok[ahead(phrase, 1)]
-        at = np.flatnonzero(here)
-        pairs, found = np.unique(phrase[at] * len(known) + codes[at + k], return_inverse=True)
+        here &= ahead(word, k)
+    if size > 1:
+        # The two phrases of one word less: that from here on, and that from the next word on.
+        sums = np.fromiter(map(zlib.crc32, known), np.int64, len(known))[codes]
+        place = sums & MARKS
+        for k in range(1, size - 1):
+            place = joined(place, ahead(sums, k))
+        ok = frequent[place >> 3] >> (place & 7) & 1 == 1
+        here &= ok & ahead(ok, 1)
+    at = np.flatnonzero(here)
+    phrases, names = codes[at], known
+    for k in range(1, size):
+        pairs, phrases = np.unique(phrases * len(known) + codes[at + k], return_inverse=True)
         names = [names[a] + b" " + known[b] for a, b in zip(*(x.tolist() for x in np.divmod(pairs, len(known))))]
-        phrase = np.zeros(len(codes), np.int64)
-        phrase[at] = found
-    at = np.flatnonzero(here & ~shared)
     totals = np.zeros(len(names), np.int64)
-    np.add.at(totals, phrase[at], weight[at])
+    np.add.at(totals, phrases, n[np.cumsum(codes == 0)[at]])
     seen = np.flatnonzero(totals)
     return [names[i] for i in seen.tolist()], totals[seen]
 
 
-def marked(names: list[bytes], bitmap: np.ndarray) -> np.ndarray:
-    """Whether the bitmap has the checksum of each name."""
-    place = np.fromiter(map(zlib.crc32, names), np.int64, len(names)) & (1 << MARK_BITS) - 1
-    return bitmap[place >> 3] >> (place & 7) & 1 == 1
+def joined(place, word):
+    """The place in the bitmap of a phrase and one more word, from the place of the one and the checksum of the other."""
+    return (place * 31 + word) & MARKS
 
 
 def bitmap_of(phrases: DataFrame) -> np.ndarray:
-    """Checksums of ``phrase`` as a bitmap of ``MARK_BITS``; Spark joins the bits, in rows of 4 KB."""
-    place = F.crc32("phrase").bitwiseAND(F.lit((1 << MARK_BITS) - 1))
+    """The places of ``phrase`` as a bitmap; Spark joins the bits, in rows of 4 KB."""
+    sums = F.transform(F.split(F.col("phrase").cast("string"), " "), lambda w: F.crc32(w.cast("binary")))
+    place = F.aggregate(sums, F.lit(0).cast("bigint"), lambda p, w: (p * 31 + w).bitwiseAND(F.lit(MARKS)))
     rows = phrases.select(place.alias("p")).groupBy(F.shiftright("p", 15).alias("row")).agg(
         F.bitmap_construct_agg(F.col("p").bitwiseAND(F.lit(0x7FFF))).alias("bits"))
-    out = np.zeros((1 << MARK_BITS - 15, 4096), np.uint8)
+    out = np.zeros(((MARKS + 1) >> 15, 4096), np.uint8)
     for r in rows.toLocalIterator():
         out[r.row] = np.frombuffer(r.bits, np.uint8)
     return out.reshape(-1)
