@@ -11,7 +11,7 @@ from gatehouse.functions.ranking import previous_in_group
 from gatehouse.operators import gate as G
 from gatehouse.operators import workflows as W
 from gatehouse.plans.common import Tables
-from gatehouse.plans.runtime import output_folder
+from gatehouse.plans.runtime import materialize, output_folder
 from gatehouse.sources.calls import calls_of_kind
 
 # Validity instant of the standing invite lookup: the end of the business period.
@@ -30,9 +30,8 @@ def join_request_decisions(spark: SparkSession, location: str,
     profiles and the decision change rows are written."""
     t = Tables(spark, location)
     calls = calls_of_kind(t.api_calls, "approve_join_request", "reject_join_request")
-    d = W.join_request_decisions(calls, t.estate_join_requests, t.profiles)
+    d = materialize(W.join_request_decisions(calls, t.estate_join_requests, t.profiles), "decisions")
     output = output_folder(spark, output, "join-request-decisions")
-    d = d.persist()
     reqs, profs, changes = W.apply_join_decisions(d, t.estate_join_requests, t.profiles)
     _write(reqs, output, "estate_join_requests")
     _write(profs, output, "profiles")
@@ -63,14 +62,16 @@ def invite_profile_save(spark: SparkSession, location: str,
 
 
 def invite_acceptance(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Invites accepted at login by email; in ``output`` the profiles and invites are written."""
+    """Invites accepted at login by email; in ``output`` the profiles, the invites and a
+    change row per accepted invite (for the inviter's notice) are written."""
     t = Tables(spark, location)
-    acc = W.accept_invites(calls_of_kind(t.api_calls, "accept_staff_invite"), t.staff_invites)
+    acc = materialize(W.accept_invites(calls_of_kind(t.api_calls, "accept_staff_invite"),
+                                       t.staff_invites), "acceptances")
     output = output_folder(spark, output, "invite-acceptance")
-    acc = acc.persist()
-    profs, invs = W.apply_acceptances(acc, t.staff_invites, t.profiles)
+    profs, invs, changes = W.apply_acceptances(acc, t.staff_invites, t.profiles)
     _write(profs, output, "profiles")
     _write(invs, output, "staff_invites")
+    _write(changes, output, "row_changes")
     return acc.select("call_id", "accepted", F.col("invite_role").alias("role"), "invite_id")
 
 
@@ -92,30 +93,23 @@ def latest_live_invite(spark: SparkSession, location: str,
                                  F.lit(as_of).cast("timestamp_ntz").cast("timestamp"))
 
 
-def staff_invite_workflow(spark: SparkSession, location: str) -> DataFrame:
-    """The invite lifecycle over all its calls, one outcome row per call.
+def staff_invite_workflow(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The invite lifecycle over all its calls in order, one outcome row per call.
 
-    Code checks and detail saves run against the input invites; acceptances and
-    revocations are decided on the same snapshot. ``outcome`` is ``valid`` /
-    ``invalid``, ``saved`` / ``not_found``, ``accepted`` / ``not_accepted`` or the
-    revocation outcome; ``invite_id`` names the invite acted on.
+    ``outcome`` is ``valid`` / ``invalid``, ``saved`` / ``not_found``, ``accepted`` /
+    ``not_accepted`` or the revocation outcome; ``invite_id`` names the invite acted on.
+    In ``output`` the invites, the profiles and the invites' change rows are written.
     """
     t = Tables(spark, location)
-    calls = t.api_calls
-    inv = t.staff_invites
-    v = W.match_live_invites(calls_of_kind(calls, "validate_staff_invite_code"), inv).select(
-        "call_id", "kind", F.when(F.col("invite_id").isNotNull(), "valid")
-        .otherwise("invalid").alias("outcome"), "invite_id")
-    s = W.match_live_invites(calls_of_kind(calls, "save_staff_invite_profile"), inv).select(
-        "call_id", "kind", F.when(F.col("invite_id").isNotNull(), "saved")
-        .otherwise("not_found").alias("outcome"), "invite_id")
-    a = W.accept_invites(calls_of_kind(calls, "accept_staff_invite"), inv).select(
-        "call_id", "kind", F.when(F.col("accepted"), "accepted").otherwise("not_accepted")
-        .alias("outcome"), "invite_id")
-    r = W.invite_revocations(calls_of_kind(calls, "revoke_staff_invite"), inv, t.profiles).select(
-        "call_id", "kind", "outcome",
-        F.when(F.col("outcome") == "revoked", F.col("target_id")).alias("invite_id"))
-    return v.unionByName(s).unionByName(a).unionByName(r)
+    calls = materialize(calls_of_kind(
+        t.api_calls, "validate_staff_invite_code", "save_staff_invite_profile",
+        "accept_staff_invite", "revoke_staff_invite"), "invite-calls")
+    outcomes, invites, profiles, changes = W.invite_lifecycle(calls, t.staff_invites, t.profiles)
+    output = output_folder(spark, output, "staff-invite-workflow")
+    _write(invites, output, "staff_invites")
+    _write(profiles, output, "profiles")
+    _write(changes, output, "row_changes")
+    return outcomes
 
 
 def household_scan_recording(spark: SparkSession, location: str,
@@ -123,10 +117,9 @@ def household_scan_recording(spark: SparkSession, location: str,
     """One outcome per card scan and the card's latest scan time; in ``output`` the
     cards and one change row per ok scan are written."""
     t = Tables(spark, location)
-    d = W.record_household_scans(calls_of_kind(t.api_calls, "record_household_member_scan"),
-                                 t.household_members, t.profiles)
+    d = materialize(W.record_household_scans(
+        calls_of_kind(t.api_calls, "record_household_member_scan"), t.household_members, t.profiles), "scans")
     output = output_folder(spark, output, "household-scan-recording")
-    d = d.persist()
     stamped = d.where(F.col("outcome") == "ok").groupBy(F.col("target_id").alias("id")) \
         .agg(F.max("last_scanned_at").alias("new_scan"))
     m = t.household_members
@@ -164,10 +157,9 @@ def scheduled_visit_checkin(spark: SparkSession, location: str,
     """One outcome per check-in call; in ``output`` the visits and the new manual
     gate logs are written."""
     t = Tables(spark, location)
-    d = W.check_in_visits(calls_of_kind(t.api_calls, "check_in_scheduled_visit"),
-                          t.scheduled_visits, t.profiles)
+    d = materialize(W.check_in_visits(calls_of_kind(t.api_calls, "check_in_scheduled_visit"),
+                                      t.scheduled_visits, t.profiles), "check-ins")
     output = output_folder(spark, output, "scheduled-visit-checkin")
-    d = d.persist()
     visits, logs = W.apply_check_ins(d, t.scheduled_visits, t.visitor_logs)
     _write(visits, output, "scheduled_visits")
     _write(logs, output, "visitor_logs")
