@@ -8,10 +8,13 @@ far, read back as a batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gatehouse.operators import alerts as A
@@ -182,15 +185,18 @@ def stream_alert_outbox(spark: SparkSession, location: str, work: str | None = N
     """Push batches for emergency-alert calls as they arrive.
 
     Each micro-batch resolves its new alerts against the stored profiles and
-    the token registrations up to each alert, and writes their batches under
-    its batch id; a replayed alert is dropped by the de-duplication state.
+    the token registrations up to each alert, stored or delivered to ``source`` by
+    then, and writes their batches under its batch id; a replayed alert is dropped by
+    the de-duplication state.
     """
     run = RunFolders(spark, "alert-outbox", work)
+    places = {location, source or location}
 
     def handle(alerts: DataFrame, batch_id: int) -> None:
         profiles = load_table(spark, location, "profiles")
-        calls = load_table(spark, location, "api_calls")
-        tokens = A.upsert_push_tokens(calls_of_kind(calls, "register_push_token"))
+        calls = [load_table(spark, place, "api_calls").where(F.col("kind") == "register_push_token")
+                 for place in sorted(places)]
+        tokens = A.upsert_push_tokens(calls_of_kind(reduce(DataFrame.unionByName, calls), "register_push_token"))
         resolved = A.resolve_alerts(alerts, profiles)
         batches = A.push_batches(A.alert_recipients(resolved, tokens, profiles)).persist()
         write_batch(batches, run.output("batches"), batch_id)
@@ -334,66 +340,55 @@ def stream_gate_admission(spark: SparkSession, location: str, work: str | None =
 
 
 _DECIDED_STATE = "decided boolean"
-_DECISION_OUT = "call_id string, target_id string, outcome string"
+_DECISION_OUT = ("call_id string, target_id string, caller_id string, event_at timestamp, "
+                 "request_estate string, applicant_id string, outcome string")
 
 
 def _decide_in_arrival_order(key, pdfs, state):
-    """One join request: calls in arrival order; the first valid one decides it."""
-    decided = bool(state.get[0]) if state.exists else False
-    frames = [p for p in pdfs]
-    if not frames:
-        return
-    pdf = pd.concat(frames).sort_values(["arrival_time", "arrival_file", "arrival_row"])
-    out = []
-    for c in pdf.itertuples(index=False):
-        if c.forbidden:
-            o = "forbidden"
-        elif c.not_pending or decided:
-            o = "not_pending"
-        elif c.wrong:
-            o = "wrong_estate"
-        else:
-            o = c.decision
-            decided = True
-        out.append((c.call_id, key[0], o))
-    state.update((decided,))
-    yield pd.DataFrame(out, columns=["call_id", "target_id", "outcome"])
+    """Calls on one pending join request: the first valid one to arrive decides it."""
+    calls = pd.concat(list(pdfs)).sort_values(["arrival_time", "arrival_file", "arrival_row"])
+    valid = calls["outcome"] != "wrong_estate"
+    late = state.exists | (valid.cumsum() > valid)
+    if state.exists or valid.any():
+        state.update((True,))
+    yield calls.assign(outcome=calls["outcome"].mask(late, "not_pending"))[
+        [c.split()[0] for c in _DECISION_OUT.split(", ")]]
 
 
 def stream_join_decisions(spark: SparkSession, location: str, work: str | None = None,
                           source: str | None = None,
                           max_files: int | None = None) -> DataFrame:
-    """Approve / reject calls applied as they arrive; whether a request is already
+    """Approve / reject calls applied as they arrive. Whether a request is already
     decided is kept in the streaming state, keyed by request. Each micro-batch
-    writes its outcomes and one change row per approved request."""
+    writes its outcomes and one change row per approved request.
+
+    Calls whose caller may not decide, or whose target is missing or no longer
+    pending, need no state and go past it.
+    """
     run = RunFolders(spark, "join-decisions", work)
-    profiles = load_table(spark, location, "profiles")
-    requests = load_table(spark, location, "estate_join_requests")
-    targets = requests.select(F.col("id").alias("target_id"),
-                              F.col("status").alias("target_status"),
-                              F.col("estate_id").alias("request_estate"))
+    targets = load_table(spark, location, "estate_join_requests").select(
+        F.col("id").alias("target_id"), F.col("status").alias("target_status"),
+        F.col("estate_id").alias("request_estate"), F.col("profile_id").alias("applicant_id"))
     calls = _distinct_calls(read_stream(spark, source or location, "api_calls", max_files),
                             "approve_join_request", "reject_join_request")
-    flagged = (with_caller(calls, profiles).join(targets, "target_id", "left")
-               .select("call_id", F.coalesce("target_id", F.lit("")).alias("target_id"),
-                       (~F.coalesce(F.col("caller_role").isin("admin", "super_admin"),
-                                    F.lit(False))).alias("forbidden"),
-                       (~F.coalesce(F.col("target_status") == "pending", F.lit(False)))
-                       .alias("not_pending"),
-                       ((F.col("caller_role") == "admin")
-                        & ~F.coalesce(F.col("caller_estate_id") == F.col("request_estate"),
-                                      F.lit(False))).alias("wrong"),
-                       F.when(F.col("kind") == "approve_join_request", "approved")
-                       .otherwise("rejected").alias("decision"), *ARRIVAL))
-    decided = flagged.groupBy("target_id").applyInPandasWithState(
+    entitled = F.coalesce(F.col("caller_role").isin("admin", "super_admin"), F.lit(False))
+    pending = F.coalesce(F.col("target_status") == "pending", F.lit(False))
+    wrong = (F.col("caller_role") == "admin") & ~F.coalesce(
+        F.col("caller_estate_id") == F.col("request_estate"), F.lit(False))
+    judged = (with_caller(calls, load_table(spark, location, "profiles")).join(targets, "target_id", "left")
+              .withColumn("outcome", F.when(~entitled, "forbidden").when(~pending, "not_pending")
+                          .when(wrong, "wrong_estate")
+                          .when(F.col("kind") == "approve_join_request", "approved").otherwise("rejected")))
+    columns = [c.split()[0] for c in _DECISION_OUT.split(", ")]
+    contested = judged.where(entitled & pending).select(*columns, *ARRIVAL)
+    decided = contested.groupBy("target_id").applyInPandasWithState(
         _decide_in_arrival_order, _DECISION_OUT, _DECIDED_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+        GroupStateTimeout.NoTimeout).unionByName(judged.where(~(entitled & pending)).select(columns))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch, run.output("outcomes"), batch_id)
-        write_batch(join_decision_changes(spark, location, batch), run.output("changes"),
-                    batch_id)
+        write_batch(join_decision_changes(batch), run.output("changes"), batch_id)
         batch.unpersist()
 
     q = (decided.writeStream.outputMode("append").foreachBatch(save)
@@ -402,80 +397,71 @@ def stream_join_decisions(spark: SparkSession, location: str, work: str | None =
     return read_output(spark, run.output("outcomes"), _DECISION_OUT).select("call_id", "outcome")
 
 
-def join_decision_changes(spark: SparkSession, location: str, outcomes: DataFrame) -> DataFrame:
+def join_decision_changes(outcomes: DataFrame) -> DataFrame:
     """Change rows of the requests a decision stream approved, for the approval notices."""
-    requests = load_table(spark, location, "estate_join_requests")
-    calls = load_table(spark, location, "api_calls").select("call_id", "caller_id", "event_at",
-                                                             "target_id").dropDuplicates(["call_id"])
-    won = outcomes.where(F.col("outcome") == "approved").select("call_id").join(calls, "call_id")
-    return won.join(requests.select(F.col("id").alias("target_id"), "profile_id", "estate_id"),
-                    "target_id").select(
+    request = {"owner_id": F.col("applicant_id"), "estate_id": F.col("request_estate")}
+    return outcomes.where(F.col("outcome") == "approved").select(
         "call_id", F.lit("estate_join_requests").alias("source_table"),
         F.lit("update").alias("op"), F.col("target_id").alias("row_id"), "caller_id", "event_at",
-        W.image(owner_id=F.col("profile_id"), status=F.lit("pending"),
-                estate_id=F.col("estate_id")).alias("before"),
-        W.image(owner_id=F.col("profile_id"), status=F.lit("approved"),
-                estate_id=F.col("estate_id")).alias("after"))
+        W.image(status=F.lit("pending"), **request).alias("before"),
+        W.image(status=F.lit("approved"), **request).alias("after"))
 
 
 # --------------------------------------------------------------- lapse timers
 
-_LAPSE_STATE = ("ids array<string>, deadlines array<timestamp>, estates array<string>, "
-                "owners array<string>, statuses array<string>")
+# Deadlines are microseconds since 1970, so that no time zone is involved in Python.
+_LAPSE_STATE = "deadline long, estate_id string, owner_id string, status string"
 _LAPSE_OUT = ("table_name string, id string, estate_id string, owner_id string, "
               "old_status string, new_status string, deadline timestamp")
-_LAPSE_COLUMNS = [c.split()[0] for c in _LAPSE_OUT.split(", ")]
 # New status of a lapsed row, per table.
 LAPSED_STATUS = {"visitor_passes": "expired", "scheduled_visits": "expired",
                  "household_members": "pending_review"}
-# Timer groups per table: rows are spread over this many groups by a hash of their id.
-LAPSE_TIMER_GROUPS = 256
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+class LapseTimer(StatefulProcessor):
+    """The deadline of one row of one table, as a timer of its own.
 
+    A newer version of the row moves its timer, or clears it if its status can't
+    lapse any more. A deadline that event time has passed already lapses at once.
+    """
 
-def _lapse_timers(key, pdfs, state):
-    """One timer group of one table: hold the deadline of every lapsable row and
-    emit a lapse once the watermark passes it.
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.row = handle.getValueState("row", _LAPSE_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        newest = max(rows, key=lambda r: (r.event_micros, r.arrival_micros, r.arrival_file, r.arrival_row))
+        if self.row.exists():
+            self.handle.deleteTimer(self._due(self.row.get()[0]))
+            self.row.clear()
+        if newest.deadline is None:
+            return
+        held = (newest.deadline, newest.estate_id, newest.owner_id, newest.status)
+        if self._due(newest.deadline) <= timerValues.getCurrentWatermarkInMs():
+            yield self._lapse(key, held)
+        else:
+            self.row.update(held)
+            self.handle.registerTimer(self._due(newest.deadline))
 
-    New rows replace a row's timer; a row whose status no longer lapses clears
-    it; a deadline already behind the watermark fires at once. The group's
-    event-time timeout is its earliest open deadline.
-    """
-    table = key[0]
-    timers: dict[str, tuple] = {}
-    if state.exists:
-        ids, deadlines, estates, owners, statuses = state.get
-        timers = {i: (d, e, o, s) for i, d, e, o, s in zip(ids, deadlines, estates, owners,
-                                                            statuses)}
-    if not state.hasTimedOut:
-        frames = [p for p in pdfs]
-        if frames:
-            rows = pd.concat(frames).sort_values(["event_time", "arrival_time", "arrival_file",
-                                                  "arrival_row"])
-            for _, r in rows.iterrows():
-                if pd.isna(r["deadline"]):
-                    timers.pop(r["id"], None)
-                else:
-                    timers[r["id"]] = (r["deadline"], r["estate_id"], r["owner_id"], r["status"])
-    watermark = state.getCurrentWatermarkMs()
-    due = sorted(i for i, t in timers.items() if watermark > 0 and _ms(t[0]) < watermark)
-    fired = [(table, i, timers[i][1], timers[i][2], timers[i][3], LAPSED_STATUS[table],
-              timers[i][0]) for i in due]
-    for i in due:
-        del timers[i]
-    if timers:
-        order = sorted(timers)
-        state.update(([i for i in order], [timers[i][0] for i in order],
-                      [timers[i][1] for i in order], [timers[i][2] for i in order],
-                      [timers[i][3] for i in order]))
-        state.setTimeoutTimestamp(min(_ms(t[0]) for t in timers.values()) + 1)
-    elif state.exists:
-        state.remove()
-    if fired:
-        yield pd.DataFrame(fired, columns=_LAPSE_COLUMNS)
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        if self.row.exists():
+            yield self._lapse(key, self.row.get())
+            self.row.clear()
+
+    def close(self) -> None:
+        pass
+
+    @staticmethod
+    def _due(deadline: int) -> int:
+        """The first millisecond after the deadline's own."""
+        return deadline // 1000 + 1
+
+    @staticmethod
+    def _lapse(key, held) -> Row:
+        return Row(table_name=key[0], id=key[1], estate_id=held[1], owner_id=held[2],
+                   old_status=held[3], new_status=LAPSED_STATUS[key[0]], deadline=held[0])
 
 
 def _lapsable(spark, src, max_files=None):
@@ -505,13 +491,21 @@ def _lapsable(spark, src, max_files=None):
 def _lapse_events(spark: SparkSession, location: str, run: RunFolders, source: str | None,
                   delay: str, max_files: int | None = None) -> DataFrame:
     rows = (_lapsable(spark, source or location, max_files).withWatermark("event_time", delay)
-            .withColumn("timer_group", F.pmod(F.xxhash64("id"), F.lit(LAPSE_TIMER_GROUPS))))
-    lapses = rows.groupBy("table_name", "timer_group").applyInPandasWithState(
-        _lapse_timers, _LAPSE_OUT, _LAPSE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    q = (lapses.writeStream.format("parquet").option("path", run.output())
-         .option("checkpointLocation", run.checkpoint()).outputMode("append")
-         .trigger(availableNow=True).start())
-    run_available(q)
+            .withColumns({"deadline": F.unix_micros("deadline"), "event_micros": F.unix_micros("event_time"),
+                          "arrival_micros": F.unix_micros("arrival_time")}).drop("arrival_time"))
+    lapses = rows.groupBy("table_name", "id").transformWithState(
+        LapseTimer(), _LAPSE_OUT.replace("timestamp", "long"), "Append", "EventTime")
+    # Keyed timers live in RocksDB, whose state is on disk and not in the executors' memory.
+    provider = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        q = (lapses.withColumn("deadline", F.timestamp_micros("deadline"))
+             .writeStream.format("parquet").option("path", run.output())
+             .option("checkpointLocation", run.checkpoint()).outputMode("append")
+             .trigger(availableNow=True).start())
+        run_available(q)
+    finally:
+        spark.conf.set(STATE_STORE, provider)
     return read_output(spark, run.output(), _LAPSE_OUT)
 
 

@@ -7,16 +7,19 @@ from its checkpoint once the rest have arrived.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
 from gatehouse.plans import alerts, notifications, workflows
+from gatehouse.schema import TABLES
 from gatehouse.streaming import jobs as S
 
 PARTS = 4
@@ -224,3 +227,27 @@ def test_final_hours_are_written_once_with_their_counts(spark, scratch_dir):
     keys = [(r.estate_id, r.window_start) for r in final]
     assert final and len(keys) == len(set(keys))
     assert all(current[(r.estate_id, r.window_start)] == r.check_ins for r in final)
+
+
+def test_a_moved_deadline_moves_its_timer(spark, scratch_dir):
+    """Made-up passes: one is extended, one used, one withdrawn before event time reaches their deadlines."""
+    day = lambda n: dt.datetime(2025, 3, n, tzinfo=dt.timezone.utc)
+    schema = TABLES["visitor_passes"]
+    row = lambda id_, created, until, status="pending": {"id": id_, "estate_id": "e", "resident_id": "r", "status": status,
+                                                        "created_at": day(created), "valid_until": day(until)}
+    batches = [[row("kept", 1, 5), row("moved", 1, 5), row("used", 1, 5), row("far", 1, 28)],
+               [row("moved", 2, 12), row("used", 2, 5, "used")],
+               [row("new", 9, 30)], [row("newer", 16, 30), row("late", 16, 3)], [row("last", 17, 30)]]
+    live = os.path.join(scratch_dir, "live")
+    for name in ("scheduled_visits", "household_members"):
+        spark.createDataFrame([], TABLES[name]).write.parquet(f"{live}/{name}.parquet")
+    os.makedirs(f"{live}/visitor_passes.parquet")
+    seen = []
+    for i, rows in enumerate(batches):
+        table = pa.Table.from_pylist([{f.name: r.get(f.name) for f in schema.fields} for r in rows],
+                                     pa.schema([(f.name, pa.timestamp("us", "UTC") if "timestamp" in f.dataType.simpleString() else pa.string())
+                                                for f in schema.fields]))
+        pq.write_table(table, f"{live}/visitor_passes.parquet/{i}.parquet")
+        got = S.stream_expiries(spark, live, work=os.path.join(scratch_dir, "work")).collect()
+        seen.append(sorted((r.id, r.lapsed_at.day) for r in got))
+    assert seen == [[], [], [("kept", 5)], [("kept", 5), ("late", 3), ("moved", 12)], [("kept", 5), ("late", 3), ("moved", 12)]]
