@@ -212,3 +212,33 @@ def estate_activity_weekly(logs: DataFrame, issues: DataFrame, announcements: Da
     return parts.groupBy("estate_id", "week").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("long").alias(k)
           for k in kinds])
+
+
+def resident_digest(profiles: DataFrame, passes: DataFrame, logs: DataFrame, announcements: DataFrame,
+                    issues: DataFrame, visits: DataFrame, cards: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """What each approved resident's weekly digest says at ``as_of``.
+
+    Entries on their passes and the estate's announcements of the week before, open
+    issues of any age, pending visits of the week ahead and household cards to review.
+    Every count is aggregated before its join.
+    """
+    week = dt.timedelta(days=7)
+    within = lambda column, start, end: (F.col(column) >= ts_lit(start)) & (F.col(column) < ts_lit(end))
+    count = lambda rows, key, name: rows.groupBy(F.col(key).alias("of")).agg(F.count(F.lit(1)).alias(name))
+    entries = distinct_logs(logs.where(within("checked_in_at", as_of - week, as_of)), "pass_id").groupBy("pass_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    by_resident = [
+        passes.select(F.col("id").alias("pass_id"), "resident_id").join(entries, "pass_id")
+        .groupBy(F.col("resident_id").alias("of")).agg(F.sum("n").alias("entries")),
+        count(issues.where(F.col("status").isin("open", "in_progress")), "resident_id", "open_issues"),
+        count(visits.where((F.col("status") == "pending") & within("scheduled_for", as_of, as_of + week)),
+              "resident_id", "visits_ahead"),
+        count(cards.where(F.col("status") == "pending_review"), "resident_id", "cards_to_review")]
+    out = profiles.where((F.col("role") == "resident") & F.col("approved") & F.col("estate_id").isNotNull()).select(
+        F.col("id").alias("profile_id"), "estate_id")
+    news = count(announcements.where(within("created_at", as_of - week, as_of)), "estate_id", "announcements")
+    out = out.join(news, F.col("estate_id") == F.col("of"), "left").drop("of")
+    for part in by_resident:
+        out = out.join(part, F.col("profile_id") == F.col("of"), "left").drop("of")
+    return out.select("profile_id", "estate_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (
+        "entries", "announcements", "open_issues", "visits_ahead", "cards_to_review")])

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.functions.ranking import group_rank, previous_in_group
 from gatehouse.operators.access import authorize_changes
 from gatehouse.schema import REQUIRED
 
@@ -111,3 +112,29 @@ def merge_changes(name: str, table: DataFrame, last: DataFrame) -> DataFrame:
     complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in required])
     return (merged.where(~deleted).select(*cols, "is_stored")
             .where(F.col("is_stored").isNotNull() | complete).drop("is_stored"))
+
+
+def status_history(changes: DataFrame) -> DataFrame:
+    """Every unbroken stretch of one status of each changed row, from the change feed.
+
+    A stretch begins with the change that set the status, or before the first change
+    (``valid_from`` null), and ends with the one that set another or none. Neighbouring
+    changes are compared by their positions in the feed, so the changes of a busy row
+    are never gathered in one task. Stretches without a status are left out.
+    """
+    row = ["source_table", "row_id"]
+    c = changes.select("seq", *row, "op", "event_at", F.col("before.status").alias("old"),
+                       F.col("after.status").alias("new")).dropDuplicates(["seq"])
+    start = c.groupBy(*row).agg(F.min("seq").alias("seq"), F.min_by(F.struct("old"), "seq").alias("first"))
+    steps = (start.select(*row, "seq", F.lit(0).alias("step"), F.col("first.old").alias("status"),
+                          F.lit(None).cast("timestamp").alias("event_at"))
+             .unionByName(c.select(*row, "seq", F.lit(1).alias("step"), "event_at",
+                                   F.when(F.col("op") != "delete", F.col("new")).alias("status"))))
+    # A struct is there for every earlier step, even one without a status.
+    before = previous_in_group(steps.withColumn("held", F.struct("status")), row, [F.col("seq"), F.col("step")],
+                               "held", "previous")
+    turns = before.where(F.col("previous").isNull() | ~F.col("previous.status").eqNullSafe(F.col("status")))
+    closed = previous_in_group(turns.select(*row, "seq", "step", "status", "event_at"), row,
+                               [F.desc("seq"), F.desc("step")], "event_at", "valid_to")
+    return group_rank(closed.where(F.col("status").isNotNull()), row, [F.col("seq"), F.col("step")], "stretch").select(
+        *row, "stretch", "status", F.col("event_at").alias("valid_from"), "valid_to")

@@ -82,3 +82,26 @@ def join_request_queue(requests: DataFrame, profiles: DataFrame) -> DataFrame:
                  F.coalesce("full_name", F.lit("Unnamed")).alias("applicant_name"),
                  "unit_no", "created_at"))
     return group_rank(q, ["estate_id"], [F.col("created_at"), F.col("request_id")], "position")
+
+
+def audit_gate_passes(logs: DataFrame, passes: DataFrame) -> DataFrame:
+    """Gate entries that their pass did not cover, one row per log and broken rule.
+
+    ``unknown_pass`` if no pass has that id, else each of ``wrong_estate``, ``too_early``,
+    ``too_late`` and ``reused`` that holds. A pass admits once: its first use is the log
+    with the earliest check-in (ties: smallest id), a minimum that combines before the
+    shuffle however often a pass was used.
+    """
+    columns = ["id", "estate_id", "pass_id", "security_id", "checked_in_at"]
+    used = logs.where(F.col("pass_id").isNotNull()).select(*columns).distinct()
+    first = used.groupBy("pass_id").agg(F.min(F.struct("checked_in_at", "id")).alias("first_use"))
+    known = passes.select(F.col("id").alias("pass_id"), F.col("estate_id").alias("pass_estate"),
+                          "valid_from", "valid_until").join(first, "pass_id", "right")
+    rules = {"unknown_pass": F.col("pass_estate").isNull(),
+             "wrong_estate": F.col("pass_estate") != F.col("estate_id"),
+             "too_early": F.col("checked_in_at") < F.col("valid_from"),
+             "too_late": F.col("checked_in_at") > F.col("valid_until"),
+             "reused": F.col("pass_estate").isNotNull() & (F.struct("checked_in_at", "id") > F.col("first_use"))}
+    broken = F.array_compact(F.array(*[F.when(holds, F.lit(rule)) for rule, holds in rules.items()]))
+    return used.join(known, "pass_id").select(
+        F.col("id").alias("log_id"), F.explode(broken).alias("rule"), "estate_id", "pass_id", "security_id")

@@ -126,6 +126,16 @@ def report_subtitle(start: Column, end: Column) -> Column:
                     F.lit(" – "), F.date_format(end, "dd MMM yyyy"))
 
 
+def requested_days(requests: DataFrame) -> DataFrame:
+    """Every estate and day that some request covers, once."""
+    return requests.select("estate_id", F.explode(F.sequence("start_date", "end_date")).alias("day")).distinct()
+
+
+def requested_logs(requests: DataFrame, logs: DataFrame) -> DataFrame:
+    """The logs that some request covers, before their copies are removed."""
+    return logs.withColumn("day", F.to_date("checked_in_at")).join(requested_days(requests), ["estate_id", "day"])
+
+
 def daily_check_ins(logs: DataFrame) -> DataFrame:
     """Distinct log ids per estate and UTC check-in day.
 
@@ -147,7 +157,7 @@ def report_documents(requests: DataFrame, profiles: DataFrame, estates: DataFram
     checked = validate_report_requests(requests, profiles, estates)
     ok = checked.where(F.col("outcome") == "ok").select("call_id", "estate_id",
                                                           "start_date", "end_date")
-    per_day = daily_check_ins(logs)
+    per_day = daily_check_ins(requested_logs(ok, logs))
     counts = (
         ok.join(per_day, (ok.estate_id == per_day.estate_id)
                 & (per_day.day >= ok.start_date) & (per_day.day <= ok.end_date), "left")
@@ -182,9 +192,8 @@ def report_document_lines(documents: DataFrame, logs: DataFrame) -> DataFrame:
     # paired only with the logs it prints, never with all logs of its estate.
     days = docs.select("file_name", "estate_id",
                        F.explode(F.sequence("start_date", "end_date")).alias("day"))
-    printed_logs = (logs.select("id", "estate_id", "visitor_name", "vehicle_plate", "method",
-                                "checked_in_at", "checked_out_at")
-                    .distinct().withColumn("day", F.to_date("checked_in_at")))
+    printed_logs = requested_logs(docs, logs).select(
+        "id", "estate_id", "day", "visitor_name", "vehicle_plate", "method", "checked_in_at", "checked_out_at").distinct()
     rows = days.join(printed_logs, ["estate_id", "day"]).drop("day")
     rows = group_rank(rows, ["file_name"], [F.col("checked_in_at").desc(), F.col("id")], "rank")
     body = rows.select("file_name", (F.col("rank") + 2).alias("line_no"),
@@ -201,15 +210,3 @@ def report_document_lines(documents: DataFrame, logs: DataFrame) -> DataFrame:
     empty = docs.where(F.col("line_count") == 0).select(
         "file_name", F.lit(3).cast("long").alias("line_no"), F.lit(EMPTY_PERIOD).alias("text"))
     return head.unionByName(body).unionByName(empty)
-
-
-def write_report_documents(lines: DataFrame, output: str) -> None:
-    """Write each document as text under ``output/file_name=<name>/``, lines in order.
-
-    Range partitioning on (file_name, line_no) keeps every part file ordered and
-    lets a long document span several parts.
-    """
-    (lines.repartitionByRange("file_name", "line_no")
-     .sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "text")
-     .write.mode("errorifexists").partitionBy("file_name").text(output))

@@ -12,6 +12,8 @@ from gatehouse.plans.common import Tables
 # The dashboard instant of the standing dashboard jobs.
 DASHBOARD_AS_OF = dt.datetime(2025, 6, 15, 12, 0, 0)
 TOP_VISITORS = 5
+# The instant at which the standing digest job looks back and ahead by a week.
+DIGEST_AS_OF = dt.datetime(2025, 10, 1)
 
 
 def estate_stats(spark: SparkSession, location: str,
@@ -22,6 +24,13 @@ def estate_stats(spark: SparkSession, location: str,
                           as_of)
 
 
+def resident_digest(spark: SparkSession, location: str, as_of: dt.datetime = DIGEST_AS_OF) -> DataFrame:
+    """The counts of every approved resident's weekly digest at ``as_of``."""
+    t = Tables(spark, location)
+    return A.resident_digest(t.profiles, t.visitor_passes, t.visitor_logs, t.announcements, t.issues,
+                             t.scheduled_visits, t.household_members, as_of)
+
+
 def on_site_visitors(spark: SparkSession, location: str,
                      as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
     """Visitors on site at ``as_of`` per estate."""
@@ -176,3 +185,22 @@ select estate_id, week, count(*) filter (where k = 'c') as check_ins,
   count(*) filter (where k = 'r') as join_requests
 from e group by all
 """
+
+
+RESIDENT_DIGEST_SQL = """
+with t as (select timestamptz '2025-10-01 00:00:00+00' as now, interval 7 days as week),
+e as (select resident_id, count(distinct l.id) as n from visitor_logs l
+      join visitor_passes p on p.id = l.pass_id, t
+      where checked_in_at >= now - week and checked_in_at < now group by resident_id),
+a as (select estate_id, count(*) as n from announcements, t
+      where created_at >= now - week and created_at < now group by estate_id),
+i as (select resident_id, count(*) as n from issues where status in ('open', 'in_progress') group by resident_id),
+v as (select resident_id, count(*) as n from scheduled_visits, t
+      where status = 'pending' and scheduled_for >= now and scheduled_for < now + week group by resident_id),
+c as (select resident_id, count(*) as n from household_members where status = 'pending_review' group by resident_id)
+select p.id as profile_id, p.estate_id, coalesce(e.n, 0) as entries, coalesce(a.n, 0) as announcements,
+  coalesce(i.n, 0) as open_issues, coalesce(v.n, 0) as visits_ahead, coalesce(c.n, 0) as cards_to_review
+from profiles p left join e on e.resident_id = p.id left join a on a.estate_id = p.estate_id
+left join i on i.resident_id = p.id left join v on v.resident_id = p.id left join c on c.resident_id = p.id
+where p.role = 'resident' and p.approved and p.estate_id is not null
+"""

@@ -57,6 +57,11 @@ def latest_change_state(spark: SparkSession, location: str) -> DataFrame:
     return I.latest_change_state(Tables(spark, location).row_changes)
 
 
+def status_history(spark: SparkSession, location: str) -> DataFrame:
+    """Which status every changed row had when, for looking up past states."""
+    return C.status_history(Tables(spark, location).row_changes)
+
+
 def signup_profiles(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Starting profiles of new accounts; in ``output`` the profiles table with them appended."""
     t = Tables(spark, location)
@@ -138,6 +143,23 @@ select source_table, row_id, last_seq, last.op as last_op,
 from l
 """
 
+STATUS_HISTORY_SQL = """
+with c as (select distinct on (seq) * from row_changes),
+s as (select source_table, row_id, seq, 1 as step, event_at,
+        case when op <> 'delete' then "after".status end as status from c
+      union all
+      select source_table, row_id, min(seq), 0, null, arg_min({'s': "before".status}, seq).s
+      from c group by source_table, row_id),
+p as (select *, lag(status) over w as previous, row_number() over w as place from s
+      window w as (partition by source_table, row_id order by seq, step)),
+t as (select *, lead(event_at) over (partition by source_table, row_id order by seq, step) as valid_to
+      from p where place = 1 or previous is distinct from status)
+select source_table, row_id,
+  row_number() over (partition by source_table, row_id order by seq, step) as stretch,
+  status, event_at as valid_from, valid_to
+from t where status is not null
+"""
+
 SIGNUP_PROFILES_SQL = """
 with s as (select distinct on (call_id) * from api_calls where kind = 'signup'
            and target_id is not null),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse.operators import gate as G
 from gatehouse.operators import quality as Q
 from gatehouse.plans.common import Tables
 from gatehouse.plans.runtime import output_folder
@@ -45,6 +46,12 @@ def integrity_audit(spark: SparkSession, location: str, output: str | None = Non
     return violations
 
 
+def gate_pass_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Gate entries whose visitor pass is unknown, of another estate, out of its time or used before."""
+    t = Tables(spark, location)
+    return G.audit_gate_passes(t.visitor_logs, t.visitor_passes)
+
+
 def _domain_sql() -> str:
     from gatehouse.schema import DOMAINS
     parts = []
@@ -92,3 +99,17 @@ select distinct table_name, row_id, rule from (
   union all select table_name, row_id, rule from ({UNIQUENESS_CHECK_SQL})
   union all select table_name, row_id, rule from ({FOREIGN_KEY_CHECK_SQL}))
 """
+
+
+GATE_PASS_AUDIT_SQL = """
+with l as (select distinct on (id) * from visitor_logs where pass_id is not null),
+j as (select l.*, p.id as known, p.estate_id as pass_estate, p.valid_from, p.valid_until,
+        row_number() over (partition by l.pass_id order by l.checked_in_at, l.id) as use
+      from l left join visitor_passes p on p.id = l.pass_id),
+r as (select *, unnest(case when known is null then ['unknown_pass'] else [
+        case when pass_estate <> estate_id then 'wrong_estate' end,
+        case when checked_in_at < valid_from then 'too_early' end,
+        case when checked_in_at > valid_until then 'too_late' end,
+        case when use > 1 then 'reused' end] end) as rule from j)
+select id as log_id, rule, estate_id, pass_id, security_id from r where rule is not null
+"""

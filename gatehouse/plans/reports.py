@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.operators import reports as R
 from gatehouse.plans.common import Tables
-from gatehouse.plans.runtime import output_folder
+from gatehouse.plans.runtime import materialize, output_folder
 from gatehouse.sources.calls import calls_of_kind
+from gatehouse.sources.documents import write_documents
 
 # The standing report period of the report jobs.
 REPORT_START = dt.date(2025, 3, 1)
@@ -43,14 +44,13 @@ def visitor_report_documents(spark: SparkSession, location: str,
                              output: str | None = None) -> DataFrame:
     """Serve every report request: outcome, document name, title, subtitle, line count.
 
-    In ``output``, each ``ok`` document is also written as text there.
+    In ``output``, each ``ok`` document is also written as a text file of that name.
     """
     t = Tables(spark, location)
     reqs = calls_of_kind(t.api_calls, "visitor_report")
-    docs = R.report_documents(reqs, t.profiles, t.estates, t.visitor_logs)
-    output = output_folder(spark, output, "visitor-report-documents")
-    docs = docs.persist()
-    R.write_report_documents(R.report_document_lines(docs, t.visitor_logs), output)
+    docs = materialize(R.report_documents(reqs, t.profiles, t.estates, t.visitor_logs), "documents")
+    write_documents(R.report_document_lines(docs, t.visitor_logs),
+                    output_folder(spark, output, "visitor-report-documents"))
     return docs.select("call_id", "outcome", "file_name", "title", "subtitle", "line_count")
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from gatehouse.operators import alerts as A
+from gatehouse.operators import changes as C
 from gatehouse.operators import erasure as E
 from gatehouse.operators import notifications as N
 from gatehouse.operators import reports as R
 from gatehouse.operators import sweeps as S
 from gatehouse.operators import workflows as W
+from gatehouse.operators.gate import audit_gate_passes
 from gatehouse.schema import CHANGE_IMAGE, DOMAIN_TABLES, TABLES
 
 T0 = dt.datetime(2025, 3, 1)
@@ -349,3 +351,27 @@ def test_uploaded_files_are_checked_against_the_rules(spark):
     assert sorted((r.id, r.allowed, r.rule) for r in got) == [
         ("bare", False, "folder"), ("case", False, "folder"), ("guest", True, None), ("large", False, "size"),
         ("late", False, "folder"), ("other", False, "bucket"), ("own", True, None), ("text", False, "type"), ("unknown", None, None)]
+
+
+def test_status_history_follows_changes_in_order(spark):
+    change = lambda seq, op, before, after, day, row="r": (seq, "issues", op, row, None, T0 + dt.timedelta(days=day),
+                                                           before and {"status": before[0]}, after and {"status": after[0]})
+    rows = [change(5, "update", ["open"], ["done"], 9), change(2, "update", ["open"], ["open"], 1), change(3, "update", ["open"], [None], 3),
+            change(4, "update", [None], ["open"], 2), change(6, "delete", ["done"], None, 7), change(7, "insert", None, ["open"], 8),
+            change(5, "update", ["open"], ["done"], 9), change(1, "insert", None, [None], 0, "none"), change(8, "insert", None, ["new"], 4, "one")]
+    changes = spark.createDataFrame(rows, TABLES["row_changes"])
+    got = {(r.row_id, r.stretch): (r.status, r.valid_from and (r.valid_from - T0).days, r.valid_to and (r.valid_to - T0).days)
+           for r in C.status_history(changes).collect()}
+    assert got == {("r", 1): ("open", None, 3), ("r", 2): ("open", 2, 9), ("r", 3): ("done", 9, 7), ("r", 4): ("open", 8, None),
+                   ("one", 1): ("new", 4, None)}
+
+
+def test_a_pass_admits_its_first_entry_only(spark):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    log = lambda id_, at, pass_id="p", estate="e": {"id": id_, "estate_id": estate, "pass_id": pass_id, "security_id": "g",
+                                                    "visitor_name": "V", "method": "qr", "checked_in_at": day(at)}
+    logs = _df(spark, "visitor_logs", [log("b", 1), log("a", 1), log("a", 1), log("c", 3, estate="f"), log("d", 0, "q"), log("x", 1, "?"), log("w", 1, None)])
+    passes = _df(spark, "visitor_passes", [{"id": "p", "estate_id": "e", "valid_from": day(1), "valid_until": day(2)},
+                                           {"id": "q", "estate_id": "e", "valid_from": day(1), "valid_until": day(2)}])
+    assert sorted((r.log_id, r.rule) for r in audit_gate_passes(logs, passes).collect()) == [
+        ("b", "reused"), ("c", "reused"), ("c", "too_late"), ("c", "wrong_estate"), ("d", "too_early"), ("x", "unknown_pass")]

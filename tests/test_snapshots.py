@@ -14,6 +14,7 @@ from gatehouse.operators import quality as Q
 from gatehouse.plans import (alerts, erasure, ingest, notifications, quality, reports, sweeps,
                              workflows)
 from gatehouse.schema import DOMAIN_TABLES, REQUIRED
+from gatehouse.sources.documents import write_documents
 from gatehouse.sources.tables import load_table
 
 
@@ -57,11 +58,10 @@ def test_report_documents_are_written_with_header(spark, scratch_dir):
     docs = reports.visitor_report_documents(spark, loc, output=scratch_dir).collect()
     ok = [d for d in docs if d.outcome == "ok"]
     assert ok
-    written = sorted(p for p in os.listdir(scratch_dir) if p.startswith("file_name="))
-    assert len(written) == len({d.file_name for d in ok})
+    assert set(os.listdir(scratch_dir)) == {d.file_name for d in ok}
     for d in ok:
-        lines = spark.read.text(os.path.join(scratch_dir, f"file_name={d.file_name}")).collect()
-        text = [r.value for r in lines]
+        with open(os.path.join(scratch_dir, d.file_name), encoding="utf-8", newline="") as file:
+            text = file.read().removesuffix("\n").split("\n")
         assert text[0] == d.title and text[1] == d.subtitle
         assert text[2] == "\t".join(reports.R.HEADER)
         if d.line_count == 0:
@@ -70,6 +70,16 @@ def test_report_documents_are_written_with_header(spark, scratch_dir):
             assert len(text) == 3 + d.line_count
 
 
+def test_a_failed_write_leaves_no_document(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "documents")
+    lines = spark.createDataFrame([("a", 0, "one"), ("a", 1, "two"), ("b", 0, None)], "file_name string, line_no int, text string")
+    with pytest.raises(Exception, match="encode"):
+        write_documents(lines, folder)
+    assert not {"a", "b"} & set(os.listdir(folder))
+    with pytest.raises(FileExistsError):
+        write_documents(lines, folder)
+
+
 def test_outbox_messages_carry_push_constants(spark, scratch_dir):
     loc = data_dir("sf0.01")
     scratch_dir = os.path.join(scratch_dir, "outbox")
