@@ -146,41 +146,61 @@ def leaves(sets: DataFrame, similarity: float, trees: int) -> DataFrame:
 
 
 def in_blocks(nodes: DataFrame) -> DataFrame:
-    """``nodes`` with a ``block``; large nodes have several, and each of them their first ``NODE`` documents."""
-    blocks = F.ceil(F.col("members") / 1000).cast("int")
+    """``nodes`` with a ``block`` and whether a document is a ``head`` that the others of its block meet.
+
+    Small nodes are one block of heads. Large ones have several blocks, each with the
+    node's first ``NODE`` documents as heads.
+    """
+    large, blocks = F.col("members") > NODE, F.ceil(F.col("members") / 1000).cast("int")
     order = Window.partitionBy("node").orderBy(F.xxhash64("doc_id"), "doc_id")
-    heads = (nodes.where(F.col("members") > NODE).withColumn("place", F.row_number().over(order)).where(F.col("place") <= NODE)
-             .drop("place").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    dealt = nodes.withColumn("block", F.when(F.col("members") > NODE, F.pmod(F.xxhash64("doc_id", "node"), blocks)).otherwise(0).cast("int"))
-    return dealt.union(heads.select(dealt.columns)).distinct()
+    heads = (nodes.where(large).withColumn("place", F.row_number().over(order)).where(F.col("place") <= NODE)
+             .drop("place").withColumns({"block": F.explode(F.sequence(F.lit(0), blocks - 1)), "head": F.lit(True)}))
+    block = F.when(large, F.pmod(F.xxhash64("doc_id", "node"), blocks)).otherwise(0).cast("int")
+    return nodes.withColumns({"block": block, "head": ~large}).union(heads)
+
+
+def apart(nodes: DataFrame) -> DataFrame:
+    """``nodes`` in blocks whose heads are all documents outside their node's largest class.
+
+    Every document of a node meets about ``NODE`` heads in each of its blocks, and a
+    block is dealt out in parts of about 1000 documents.
+    """
+    sizes = nodes.groupBy("node", "component_id").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("node").agg(F.max_by("component_id", F.struct("n", "component_id")).alias("main"),
+                                        (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    split = nodes.join(largest, "node").withColumns({
+        "blocks": F.ceil(F.col("others") / NODE), "parts": F.ceil(F.col("members") / 1000)})
+    to = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    of = lambda n: F.pmod(F.xxhash64("doc_id", F.lit(n)), F.col(n))
+    heads = split.where("component_id <> main").withColumns({"b": of("blocks"), "p": to("parts"), "head": F.lit(True)})
+    rest = split.withColumns({"b": to("blocks"), "p": of("parts"), "head": F.lit(False)})
+    return heads.union(rest).withColumn("block", F.struct("b", "p")).select(*nodes.columns, "block", "head")
 
 
 def compare(rows: DataFrame, least: float, best: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different classes whose sketches agree on a share of ``least``.
 
-    In ``rows`` (``node``, ``block``, ``doc_id``, ``component_id``, ``tokens``) each
-    document meets the first ``NODE`` ones of its block. The order is the same in all
+    In ``rows`` (``node``, ``block``, ``head``, ``doc_id``, ``component_id``, ``tokens``) each
+    document meets the heads of its block, the order of which is the same in all
     blocks. ``best`` keeps so many partners, the first of the most similar, so that the
     members of a large class choose the same few documents everywhere; 0 keeps all.
     """
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        head = None
+        held = None
         for b in batches:
-            b = b if head is None else pd.concat([head, b], ignore_index=True)
-            key, doc, comp = (b[c].to_numpy() for c in ("key", "doc_id", "component_id"))
+            b = b if held is None else pd.concat([held, b], ignore_index=True)
+            key, head, doc, comp = (b[c].to_numpy() for c in ("key", "head", "doc_id", "component_id"))
             tokens = np.frombuffer(b"".join(b["tokens"]), np.uint32).reshape(-1, TOKENS)
             begins = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(b) else np.empty(0, np.int64)
             start = np.repeat(begins, np.diff(np.append(begins, len(b))))
-            later, out = np.arange(0 if head is None else len(head), len(b)), []
-            for place in range(NODE):
-                later = later[start[later] + place < later]
-                if not len(later):
-                    break
+            later, place, out = np.arange(0 if held is None else len(held), len(b)), 0, []
+            while len(later := later[(start[later] + place < later) & head[np.minimum(start[later] + place, len(b) - 1)]]):
                 mine = later[comp[later] != comp[start[later] + place]]
                 other = start[mine] + place
                 same = (tokens[mine] == tokens[other]).mean(axis=1)
                 good = same >= least
                 out.append(np.stack([mine[good], other[good], same[good] * 10]).astype(np.int64))
+                place += 1
             found = np.concatenate(out, axis=1) if out else np.empty((3, 0), np.int64)
             if best:
                 found = found[:, np.lexsort((found[1], -found[2], found[0]))]
@@ -189,10 +209,10 @@ def compare(rows: DataFrame, least: float, best: int) -> DataFrame:
             a, c = doc[found[0]], doc[found[1]]
             yield pd.DataFrame({"a": np.minimum(a, c), "b": np.maximum(a, c)})
             if len(b):
-                head = b.iloc[begins[-1]:begins[-1] + NODE]
+                held = b[begins[-1]:][head[begins[-1]:]]
 
-    keyed = rows.select(F.xxhash64("node", "block").alias("key"), "doc_id", "component_id", "tokens")
-    ordered = keyed.repartition("key").sortWithinPartitions("key", F.xxhash64("doc_id"), "doc_id")
+    keyed = rows.select(F.xxhash64("node", "block").alias("key"), "head", "doc_id", "component_id", "tokens")
+    ordered = keyed.repartition("key").sortWithinPartitions("key", F.desc("head"), F.xxhash64("doc_id"), "doc_id")
     return ordered.mapInPandas(pairs, "a long, b long").where("a <> b").distinct()
 
 
@@ -205,21 +225,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "shingles": [shingle_set(t, size).tobytes() for t in b["text"]]})
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            good = []
-            for x, y in zip(b["x"], b["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield b.loc[good, ["a", "b"]]
+            for part in (b[i:i + 500] for i in range(0, len(b), 500)):
+                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [shingle_set(t, size).view(np.int64) for t in part["text"]]})
 
     found = materialize(_texts(docs).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                        .mapInPandas(sets, "doc_id long, shingles binary"), "shingles")
+                        .mapInPandas(sets, "doc_id long, shingles array<long>"), "shingles")
     x, y = (found.select(F.col("doc_id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").mapInPandas(check, "a long, b long")
+    # The sets of a pair may be long, so they are compared row by row and not in batches.
+    both = pairs.join(x, "a").join(y, "b").withColumn("both", F.size(F.array_intersect("x", "y")))
+    return both.where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -268,8 +282,8 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8
             classed = materialize(nodes.join(components(links), "doc_id", "left").withColumn(
                 "component_id", F.coalesce("component_id", "doc_id")), "classes")
             small, large = classed.where(F.col("members") <= NODE), classed.where(F.col("members") > NODE)
-            pairs = compare(small.withColumn("block", F.lit(0)), similarity - MARGIN, best).union(
-                compare_apart(large, similarity - MARGIN, best)).distinct().join(tried, ["a", "b"], "left_anti")
+            pairs = compare(in_blocks(small), similarity - MARGIN, best).union(
+                compare(apart(large), similarity - MARGIN, best)).distinct().join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
         found = materialize(confirmed(pairs, docs, size, similarity), "links")
         links, tried = (found, pairs) if links is None else (links.union(found), tried.union(pairs))
@@ -279,34 +293,3 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8
     return every.join(components(all_links), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-
-
-def compare_apart(rows: DataFrame, least: float, best: int) -> DataFrame:
-    """Pairs of large nodes that are still in different classes; ``best`` as in ``compare``, for each block.
-
-    The documents outside a node's largest class are gathered into blocks of about
-    ``NODE``, and every document of the node meets each block.
-    """
-    sizes = rows.groupBy("node", "component_id").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("node").agg(F.max_by("component_id", F.struct("n", "component_id")).alias("main"),
-                                        (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
-    split = rows.join(largest, "node")
-    blocks = (split.where("component_id <> main")
-              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("others") / NODE)))
-              .groupBy("node", "block").agg(F.collect_list(F.struct("doc_id", "component_id", "tokens")).alias("block_rows"))
-              .select("node", F.col("block_rows.doc_id").alias("docs"), F.col("block_rows.component_id").alias("comps"),
-                      F.concat(F.lit(b""), F.aggregate("block_rows", F.lit(b"").cast("binary"), lambda t, r: F.concat(t, r.tokens))).alias("sketches")))
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = [np.empty((2, 0), np.int64)]
-            for doc, comp, tokens, docs, comps, others in zip(*(b[c] for c in ("doc_id", "component_id", "tokens", "docs", "comps", "sketches"))):
-                same = (np.frombuffer(others, np.uint32).reshape(-1, TOKENS) == np.frombuffer(tokens, np.uint32)).mean(axis=1)
-                good = np.flatnonzero((same >= least) & (comps != comp))
-                near = docs[good[np.argsort(-same[good], kind="stable")][:best or None]]
-                out.append(np.stack([np.minimum(near, doc), np.maximum(near, doc)]))
-            a, c = np.concatenate(out, axis=1)
-            yield pd.DataFrame({"a": a, "b": c})
-
-    return split.select("node", "doc_id", "component_id", "tokens").join(blocks, "node").drop("node").mapInPandas(
-        pairs, "a long, b long").where("a <> b").distinct()
