@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.text import whole
+from gatehouse.plans.runtime import materialize
 
 #: Shortest payload for which a repeat is stored as a revisit.
 REVISIT_BYTES = 1000
@@ -157,9 +158,10 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), whole(F.col("url")).alias("url"),
                         whole(F.col("html")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    # Only payloads that occur more than once are looked up; the count combines before the shuffle.
-    repeated = (rows.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
-                .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Only payloads that occur more than once are looked up. Once their digests are stored, Spark
+    # knows their size and leaves the pages where they are while it is small.
+    repeated = materialize(rows.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
+                .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     rows = rows.join(repeated, "digest", "left").withColumn(
         "refers_to", F.when(F.col("kept") != F.col("page_id"), F.col("kept")))
 
@@ -195,7 +197,9 @@ def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
                     rows = [r if payloads else (*r[:-1], None) for r in parse(frame)]
                     yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return index.select("archive").distinct().mapInPandas(read, RECORDS)
+    archives = index.select("archive").distinct()
+    # A few names would end up in one task, so each archive gets a partition of its own.
+    return archives.repartition(max(1, archives.count())).mapInPandas(read, RECORDS)
 
 
 def read_record(archive: str, frame: int, frame_offset: int) -> tuple:
