@@ -139,7 +139,8 @@ class Packer:
 
         A pair that fills a sequence dominates, since whatever else would lie
         beside the longer piece can trade places with the shorter one. Where at
-        most one piece fits beside another, the longest that fits dominates.
+        most one piece fits beside another, the longest that fits dominates, and so it
+        does where two may fit if it is at least as long as any two of them together.
         """
         sizes = sorted(k for k, n in self.left.items() if n)
         for a in reversed(sizes):
@@ -152,16 +153,30 @@ class Packer:
             while self.left[a]:
                 rest = [k for k in sizes if self.left[k] - (k == a) > 0]
                 room = self.capacity - a
-                if rest and rest[0] * 2 <= room and self.left[rest[0]] - (rest[0] == a) > 1 \
-                        or len(rest) > 1 and rest[0] + rest[1] <= room:
-                    return  # two may fit beside it, and beside every shorter piece
+                shortest = [k for k in rest[:3] for _ in range(min(3, self.left[k] - (k == a)))][:3]
+                if len(shortest) == 3 and sum(shortest) <= room:
+                    return  # three may fit beside it, and beside every shorter piece
                 fits = [k for k in rest if k <= room]
+                if sum(shortest[:2]) <= room and len(shortest) > 1 and fits[-1] < self.best_pair(fits, a, room):
+                    break
                 if not fits:
                     self.fix(self.left[a] if a not in rest or 2 * a > self.capacity else 1, a)
                 else:
                     b = fits[-1]
                     self.fix(max(1, self.left[a] // 2) if a == b else min(self.left[a], self.left[b]), a, b)
 
+    def best_pair(self, lengths: list[int], a: int, room: int) -> int:
+        """The most that two pieces of the sorted ``lengths`` fill of the ``room`` beside one of length ``a``."""
+        low, high, best = 0, len(lengths) - 1, 0
+        while low < high or low == high and self.left[lengths[low]] - (lengths[low] == a) > 1:
+            both = lengths[low] + lengths[high]
+            if both <= room:
+                best, low = max(best, both), low + 1
+            else:
+                high -= 1
+        # Two pieces of one length may be passed over above.
+        return max([best, *(2 * k for k in lengths if 2 * k <= room and self.left[k] - (k == a) > 1)])
+
     def best_fit(self) -> None:
         """Longest first, each piece where it leaves the least room."""
         open_: list[tuple[int, int, int]] = []  # room, first sequence, sequences
