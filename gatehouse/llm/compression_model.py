@@ -1,26 +1,29 @@
 """Language-model scores by prediction with partial matching (PPM).
 
-The model is a trie of byte contexts: how often each byte followed the up to
-``ORDER`` bytes before it in its word, in texts of the same language. A byte that the longest known context has
-not seen costs an escape to the next shorter one, where the symbols of the longer
-context are excluded; the last resort is an even choice among the bytes left.
-A text is coded as its words, each closed by an end symbol, and the white space
-or end of text behind each word. Its score is the sum of all log10 probabilities,
-with that of its language.
-
-Contexts stop at the start of a word, so a word costs the same in all texts of a
-language and is coded once for them. Documents are dealt into blocks, and a block
-looks up each of its distinct words once; the vocabulary stays distributed.
+The model counts how often each byte followed the up to ``ORDER`` bytes before it,
+across words, in texts of the same language. A byte that the longest known context
+has not seen costs an escape to the next shorter one, where the symbols of the
+longer context are excluded; the last resort is an even choice among the bytes
+left. A text's score is the sum of the log10 probabilities of its bytes, its end
+and its language.
+
+All contexts are kept. Documents are dealt into blocks, and a block lists each of
+its distinct contexts with the byte behind it once, so the table of contexts
+grows far slower than the text. It stays distributed: every part of it holds all
+contexts with the same last two bytes, which is enough to price what follows them,
+and each block then fetches the prices of its own contexts. Words, which the base
+score needs, are counted in the same table.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.text import whole
@@ -28,87 +31,89 @@ from gatehouse.plans.runtime import materialize
 
 #: Longest context in bytes.
 ORDER = 5
-#: A trie entry must make up this share of the coded bytes. The shares of one order
-#: sum to 1, so at most 2.5 million entries of each order are sent to the tasks.
-LEAST_SHARE = 4e-7
-#: Bytes of text in a block, about.
-BLOCK_BYTES = 24 << 20
+#: Bytes of text in a block, about, and symbols of it handled at once.
+BLOCK_BYTES, SLICE = 24 << 20, 4 << 20
+#: Contexts in a part of the table, about.
+PART_ROWS = 500_000
 
-#: What follows a word. No UTF-8 text holds the byte that stands for its end.
-SPACES, END = [bytes([b]) for b in (32, 9, 10, 11, 12, 13)], b"\xff"
+#: What stands before and behind a text. No UTF-8 text holds these bytes.
+START, END = b"\xfe", b"\xff"
 
 
-def occurrences(text: bytes) -> Counter:
-    """Words, empty words between neighbouring spaces, spaces and the end of a text."""
-    words = text.split()
-    spaces = {s: n for s in SPACES if (n := text.count(s))}
-    found = Counter(words)
-    found.update(spaces | {END: 1, b"": sum(spaces.values()) + 1 - len(words)})
-    return found
-
-
-def low(count: int) -> np.uint64:
+def low(count: int) -> int:
     """Mask of a key's last ``count`` bytes and of the language above ``ORDER`` + 1 bytes."""
-    return np.uint64((1 << 8 * count) - 1 | 0x7FFF << 8 * (ORDER + 1))
+    return (1 << 8 * count) - 1 | 0x7FFF << 8 * (ORDER + 1)
 
 
-def grams(words: list[bytes], languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each coded symbol, and its word's number.
+def symbols(texts: list[bytes], languages: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A key for each coded symbol, and its text's number, for one slice after another.
 
     The key holds the language, the bytes before the symbol and the symbol itself.
     """
-    pad = b" " * ORDER
-    data = np.frombuffer(b"".join(pad + w + b" " for w in words), np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    key = np.zeros(len(data), np.uint64)
-    for back in range(ORDER + 1):
-        key[ORDER:] |= data[ORDER - back:len(data) - back] << np.uint64(8 * back)
-    of = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(of)) + ORDER * (of + 1)
-    return key[at] | languages.astype(np.uint64)[of] << np.uint64(8 * (ORDER + 1)), of
-
-
-class Trie:
-    """Counts of symbols by context, for orders 0 to ``ORDER``."""
+    data = np.frombuffer(b"".join(START * ORDER + t + END for t in texts), np.uint8)
+    stops = np.cumsum([ORDER + len(t) + 1 for t in texts])
+    tongues = languages.astype(np.int64) << 8 * (ORDER + 1)
+    for at in range(ORDER, len(data), SLICE):
+        part = data[at - ORDER:at + SLICE].astype(np.int64)
+        key = part[ORDER:].copy()
+        for back in range(1, ORDER + 1):
+            key |= part[ORDER - back:len(part) - back] << 8 * back
+        coded = np.flatnonzero(part[ORDER:] != START[0])
+        of = np.searchsorted(stops, coded + at, "right")
+        yield key[coded] | tongues[of], of
+
+
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """A 63-bit checksum for each word, as a negative number to tell it from contexts."""
+    sums = b"".join(blake2b(w, digest_size=8).digest() for w in words)
+    return np.frombuffer(sums, np.int64) | np.int64(-1 << 63)
+
+
+class Model:
+    """Probabilities of symbols behind their contexts.
+
+    ``keys`` were counted ``n`` times. Contexts of less than two bytes are counted
+    from ``short``, the keys and counts of all single bytes and what followed them.
+    """
 
-    def __init__(self, table: pd.DataFrame):
+    def __init__(self, keys: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray]):
         self.orders = []
         for k in range(ORDER + 1):
-            part = table[table["k"] == k].sort_values("key")
-            keys, n, whole = (part[c].to_numpy(t) for c, t in (("key", np.uint64), ("n", float), ("total", float)))
-            contexts, start = np.unique(keys >> np.uint64(8), return_index=True)
-            seen = np.diff(np.append(start, len(keys))).astype(float)
-            # An escape counts once for each symbol, and as often as symbols left out of the trie occurred.
-            listed = np.add.reduceat(n, start) if len(n) else n
-            escapes = seen + whole[start] - listed
+            longest, times = (keys, n) if k > 1 else short
+            listed, at = np.unique(longest & low(k + 1), return_inverse=True)
+            # Half an occurrence of each symbol goes to the escape; all is counted in halves.
+            weight = 2 * np.bincount(at, times, len(listed)) - 1
+            contexts, first = np.unique(listed >> 8, return_index=True)
+            seen = np.diff(np.append(first, len(listed))).astype(float)
+            total = np.add.reduceat(weight, first) if len(first) else weight
             # What the shorter context holds besides the symbols seen here.
             rest, new = np.zeros(len(contexts)), 256 - seen
-            if k and len(keys):
-                lower = self.orders[-1]
-                below = lower[1][np.searchsorted(lower[0], keys & low(k))]
-                parent = np.searchsorted(lower[2], contexts & (low(k) >> np.uint64(8)))
-                rest = lower[3][parent] - np.add.reduceat(below, start)
-                new = lower[4][parent] - seen
-            self.orders.append((keys, n, contexts, listed, escapes, rest, new))
+            if k and len(listed):
+                shorter, weights, parents, totals, others = self.orders[-1][:5]
+                below = weights[np.searchsorted(shorter, listed & low(k))]
+                parent = np.searchsorted(parents, contexts & low(k) >> 8)
+                rest = totals[parent] - np.add.reduceat(below, first)
+                new = others[parent] - seen
+            self.orders.append((listed, weight, contexts, total, seen, rest, new))
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log10 probability of each symbol behind its context."""
+        """Log10 probability of each key's symbol behind its context."""
         out, left = np.zeros(len(keys)), np.arange(len(keys))
         escaped = np.zeros(len(keys), bool)
         total, new = np.zeros(len(keys)), np.full(len(keys), 256.0)
         for k in range(ORDER, -1, -1):
-            symbols, n, contexts, totals, seen, rest, rest_new = self.orders[k]
-            if not len(symbols) or not len(left):
+            listed, weight, contexts, totals, seen, rest, rest_new = self.orders[k]
+            if not len(listed) or not len(left):
                 continue
             key = keys[left] & low(k + 1)
-            at = np.minimum(np.searchsorted(contexts, key >> np.uint64(8)), len(contexts) - 1)
-            known = contexts[at] == key >> np.uint64(8)
+            at = np.minimum(np.searchsorted(contexts, key >> 8), len(contexts) - 1)
+            known = contexts[at] == key >> 8
             t = np.where(escaped[left], total[left], totals[at])
             d = np.where(escaped[left], new[left], seen[at])
-            s = np.minimum(np.searchsorted(symbols, key), len(symbols) - 1)
-            hit = symbols[s] == key
+            s = np.minimum(np.searchsorted(listed, key), len(listed) - 1)
+            hit = listed[s] == key
+            out[left[hit]] += np.log10(weight[s[hit]] / (t[hit] + d[hit]))
             miss = known & ~hit
-            out[left[hit]] += np.log10(n[s[hit]] / (t[hit] + d[hit]))
             costs = miss & (d > 0)
             out[left[costs]] += np.log10(d[costs] / (t[costs] + d[costs]))
             escaped[left[miss]], total[left[miss]], new[left[miss]] = True, rest[at[miss]], rest_new[at[miss]]
@@ -117,24 +122,20 @@ class Trie:
         return out
 
 
-def train(lexicon: DataFrame) -> Trie:
-    """The trie of a lexicon (``language``, ``word``, ``n``), counted by Spark."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            key, of = grams(list(b["word"]), b["language"].to_numpy())
-            keys, at = np.unique(key, return_inverse=True)
-            n = np.bincount(at, b["n"].to_numpy(float)[of], len(keys))
-            yield pd.DataFrame({"key": keys.astype(np.int64), "n": n.astype(np.int64)})
-
-    longest = lexicon.where("n > 0").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    longest = materialize(longest, "contexts")
-    total = longest.agg(F.sum("n")).first()[0] or 0
-    orders = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND(F.lit(int(low(k + 1)))).alias("key"))
-                                 for k in range(ORDER + 1)]))
-    context = Window.partitionBy("k", F.shiftright("key", 8))  # at most 256 rows
-    table = (longest.select(orders.alias("g"), "n").groupBy("g.k", "g.key").agg(F.sum("n").alias("n"))
-             .withColumn("total", F.sum("n").over(context)).where(F.col("n") >= LEAST_SHARE * total))
-    return Trie(table.toPandas())
+def list_keys(block: pd.DataFrame) -> pd.DataFrame:
+    """The distinct words and contexts of a block, and how often its training rows hold each."""
+    texts, learn = [t.lower() for t in block["text"]], block["learn"].to_numpy()
+    counts = []
+    for keys, of in symbols(texts, block["language"].to_numpy()):
+        at, distinct = pd.factorize(keys)
+        counts.append(pd.Series(np.bincount(at, learn[of], len(distinct)), distinct))
+    learned, others = Counter(), set()
+    for text, use in zip(texts, learn):
+        (learned if use else others).update([*text.split(), END])
+    words = list(others.union(learned))
+    counts.append(pd.Series([float(learned[w]) for w in words], word_keys(words)))
+    n = pd.concat(counts).groupby(level=0).sum()
+    return pd.DataFrame({"block": block["block"].iloc[0], "key": n.index, "n": n.to_numpy().astype(np.int64)})
 
 
 def score(docs: DataFrame, learn: Column, text: str = "text", language: str = "lang") -> DataFrame:
@@ -144,71 +145,50 @@ def score(docs: DataFrame, learn: Column, text: str = "text", language: str = "l
     tokens (words and one end), how many of them the training rows hold, the
     training rows' tokens, and ``base_score``, the text's log10 probability under
     word frequencies with one added to each. Null counts as the empty text, which
-    is one end, and as a language of its own. Without training rows all bytes are
-    equally likely, and without documents there are no rows.
+    is one end, and as a language of its own. Repeated rows are scored and learned
+    from each time. Without training rows all bytes are equally likely, and without
+    documents there are no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.pmod(F.xxhash64(language), F.lit(0x7FFF)).cast("int").alias("language"),
                        whole(F.col(text)).cast("binary").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-
-    def block_words(block: pd.DataFrame) -> pd.DataFrame:
-        learned, others = Counter(), set()
-        for text, use in zip(block["text"], block["learn"]):
-            found = occurrences(text.lower())
-            learned.update(found) if use else others.update(found)
-        words = sorted(others.union(learned))
-        return pd.DataFrame({"language": block["language"].iloc[0], "block": block["block"].iloc[0],
-                             "at": np.arange(len(words)), "word": words, "n": [learned[w] for w in words]})
-
-    used = materialize(blocks.groupBy("language", "block").applyInPandas(
-        block_words, "language int, block int, at int, word binary, n long"), "words")
-    by_word = Window.partitionBy("word")  # a row for each language
-    lexicon = materialize(used.groupBy("language", "word").agg(F.sum("n").alias("n")).withColumns({
-        "total": F.sum("n").over(by_word), "first": F.min("language").over(by_word) == F.col("language")}), "lexicon")
-    space = F.col("word").isin([F.lit(s) for s in SPACES])
-    ends = F.col("word") == F.lit(END)
-    # Seven symbols for each language.
-    closing = {(r.language, bytes(r.word)): r.n for r in lexicon.where(space | ends).collect()}
-    closings, texts = Counter(), sum(n for (_, w), n in closing.items() if w == END)
-    for (of, _), n in closing.items():
-        closings[of] += n
-    tokens, distinct = lexicon.where(~space & (F.col("word") != F.lit(b"")) & (F.col("total") > 0)).agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if("first")).first()
-    trie = docs.sparkSession.sparkContext.broadcast(train(lexicon.where(~space & ~ends)))
-
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            words, languages = list(b["word"]), b["language"].to_numpy()
-            key, of = grams(words, languages)
-            cost = np.bincount(of, trie.value.log10(key), len(words))
-            for i, w in enumerate(words):
-                if w == END or w in SPACES:
-                    cost[i] = np.log10((closing.get((languages[i], w), 0) + 1) / (closings[languages[i]] + len(SPACES) + 1))
-            yield b[["language", "word", "total"]].assign(cost=cost)
-
-    values = used.select("language", "block", "at", "word").join(
-        lexicon.mapInPandas(code, "language int, word binary, total long, cost double"), ["language", "word"]).drop("word")
-
-    def block_scores(block: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        lowered = [t.lower() for t in block["text"]]
-        words = sorted(set().union(*map(occurrences, lowered)))
-        place = {w: i for i, w in enumerate(words)}
-        values = values.sort_values("at")
-        n, cost = values["total"].to_numpy(), values["cost"].to_numpy()
-        base = np.log10((n + 1) / (tokens + distinct + 1))
-        prior = np.log10((closing.get((block["language"].iloc[0], END), 0) + 1) / (texts + len(closings) + 1))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
+    used = materialize(blocks.groupBy("block").applyInPandas(list_keys, "block int, key long, n long"), "contexts-by-block")
+    counts = materialize(used.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
+    words, contexts = counts.where("key < 0"), counts.where("key >= 0")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+
+    # At most 65,536 rows for each language.
+    pairs = contexts.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(low(2))).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    short = pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(float)
+    ends = pairs[pairs["key"] % 256 == END[0]]
+    texts = ends["n"].groupby(ends["key"] // 256 ** (ORDER + 1)).sum().to_dict()
+    known = docs.sparkSession.sparkContext.broadcast(short)
+
+    def price(part: pd.DataFrame) -> pd.DataFrame:
+        keys, n = part["key"].to_numpy(), part["n"].to_numpy(float)
+        return pd.DataFrame({"key": keys, "value": Model(keys[n > 0], n[n > 0], known.value).log10(keys)})
+
+    ending = F.shiftright(F.col("key").bitwiseAND(F.lit(low(3))), 8)
+    part = F.pmod(F.xxhash64(ending), F.lit(contexts.count() // PART_ROWS + 1))
+    prices = contexts.groupBy(part.alias("part")).applyInPandas(price, "key long, value double")
+    values = used.select("block", "key").join(prices.union(words.select("key", F.col("n").cast("double"))), "key")
+
+    def score_block(block: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        place, value = pd.Index(values["key"]), values["value"].to_numpy()
+        lowered, languages = [t.lower() for t in block["text"]], block["language"].to_numpy()
+        total = np.log10([(texts.get(x, 0) + 1) / (sum(texts.values()) + len(texts) + 1) for x in languages])
+        for keys, of in symbols(lowered, languages):
+            total += np.bincount(of, value[place.get_indexer(keys)], len(lowered))
+        words = list({END}.union(*(t.split() for t in lowered)))
+        count = dict(zip(words, value[place.get_indexer(word_keys(words))]))
         out = []
         for text in lowered:
-            found = text.split() + [END]
-            at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
-            spaces = {s: k for s in SPACES if (k := text.count(s))}
-            empty = sum(spaces.values()) + 2 - len(found)
-            rest = sum(k * cost[place[s]] for s, k in spaces.items()) + empty * cost[place[b""]]
-            out.append((len(found), int((n[at] > 0).sum()), tokens, base[at].sum(), prior + cost[at].sum() + rest))
-        scores = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
-        return pd.concat([block[["doc_id", "learn"]].reset_index(drop=True), scores], axis=1)
-
-    return blocks.groupBy("language", "block").cogroup(values.groupBy("language", "block")).applyInPandas(
-        block_scores, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            n = np.array([count[w] for w in (*text.split(), END)])
+            out.append((len(n), int((n > 0).sum()), tokens, np.log10((n + 1) / (tokens + distinct + 1)).sum()))
+        scores = pd.DataFrame(out, columns=["n_tokens", "n_known", "train_tokens", "base_score"])
+        return pd.concat([block[["doc_id", "learn"]].reset_index(drop=True), scores.assign(score=total)], axis=1)
+
+    return blocks.groupBy("block").cogroup(values.groupBy("block")).applyInPandas(
+        score_block, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
