@@ -3,9 +3,11 @@
 A window is a run of as many word shingles as some item has. Only windows that
 share enough shingles with the benchmark to be similar to an item are looked at.
 Their SimHash fingerprints are searched by blocks of bits: fingerprints within
-``RADIUS`` differing bits agree on at least one of ``RADIUS`` + 1 blocks, so an
-equi-join on blocks misses none of them. Shingles, weighted by how often they
-occur, then give the exact similarity.
+``RADIUS`` differing bits differ in at most ``RADIUS // 10`` bits of one of ten
+blocks, so a lookup of each block and its near values misses none of them. Similar
+lists of shingles also share one of their first few in sorted order, which is part
+of the lookup and keeps unrelated texts apart. Shingles, weighted by how often
+they occur, then give the exact similarity.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ RADIUS = 19
 #: Benchmark shingles up to this number are sent to all tasks (16 bytes each); more are joined by a shuffle.
 SENT_SHINGLES = 2_000_000
 
-BLOCKS = [sum(1 << b for b in range(k, 64, RADIUS + 1)) for k in range(RADIUS + 1)]
+#: Bits of each block. Ten blocks and 19 bits leave one differing bit in the nearest block.
+BLOCKS = [range(k, 64, 10) for k in range(10)]
 
 
 def signed(bits: int) -> int:
@@ -38,10 +41,11 @@ def fingerprint(hashes: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), lambda x, b: x.bitwiseOR(bit(b)))
 
 
-def blocks(mark: Column) -> Column:
-    """The parts of a fingerprint, each with its number."""
-    return F.array(*[F.struct(F.lit(k).alias("block"), mark.bitwiseAND(F.lit(signed(m))).alias("bits"))
-                     for k, m in enumerate(BLOCKS)])
+def blocks(mark: Column, near: bool) -> Column:
+    """The parts of a fingerprint, each with its number; with ``near`` also all parts that differ in one bit."""
+    return F.array(*[F.struct(F.lit(k).alias("block"), mark.bitwiseAND(F.lit(signed(sum(1 << b for b in bits))))
+                              .bitwiseXOR(F.lit(signed(flip))).alias("bits"))
+                     for k, bits in enumerate(BLOCKS) for flip in [0, *(1 << b for b in bits if near)]])
 
 
 def common(a: Column, b: Column) -> Column:
@@ -69,7 +73,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     # Places where a document has a shingle of the benchmark.
     hits = (docs.where("doc_id is not null").select("doc_id", F.posexplode(shingles(terms(F.col("text")), SIZE)).alias("at", "h"))
             .join(known, "h").groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "h"))).alias("hits")))
-    least = lambda m: F.ceil(m * similarity).cast("int")
+    # Lists of m shingles that are similar enough have so many in common.
+    least = lambda m: F.ceil(2 * m * similarity / (1 + similarity) - 1e-9).cast("int")
     enough = lambda m: F.filter(F.sequence(F.lit(0), F.size("hits") - 1), lambda i:
                                 F.coalesce(F.get("hits", i + least(m) - 1).at < F.get("hits", i).at + m, F.lit(False)))
     window = lambda m, i: F.struct(m.alias("m"), F.get("hits", i).at.alias("at"), F.transform(
@@ -80,10 +85,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
 
     # Leaked passages repeat, so each distinct window is searched once.
     distinct = windows.groupBy("m", "content").agg(F.first("held").alias("held")).withColumn("mark", fingerprint(F.col("held")))
-    split = lambda x: x.withColumn("b", F.explode(blocks(F.col("mark")))).select("*", "b.*").drop("b")
     distinct = materialize(distinct, "fingerprints")
-    near = (split(distinct.select("m", "content", "mark")).join(split(items.select("m", "item_id", "mark")).withColumnRenamed("mark", "other"),
-                                                                 ["m", "block", "bits"])
+    # The smallest shingle that both lists have is followed by all others they share.
+    first = lambda held: F.array_distinct(F.slice(F.array_sort(held), 1, F.greatest(F.size(held) - least(F.col("m")) + 1, F.lit(0))))
+    split = lambda x, held, near: (x.withColumn("h", F.explode(first(F.col(held)))).drop(held)
+                                   .withColumn("b", F.explode(blocks(F.col("mark"), near))).select("*", "b.*").drop("b"))
+    near = (split(distinct, "held", False).join(split(items, "item", True).withColumnRenamed("mark", "other"), ["m", "h", "block", "bits"])
             .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("other"))) <= RADIUS).select("m", "content", "item_id").distinct())
     both = near.join(distinct.select("m", "content", "held"), ["m", "content"]).join(items.select("item_id", "item"), "item_id")
     shared = both.withColumn("n", common(F.col("held"), F.col("item")))
