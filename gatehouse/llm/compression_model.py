@@ -27,12 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.text import whole
-from gatehouse.plans.runtime import materialize
+from gatehouse.plans.runtime import scratch_location
 
 #: Longest context in bytes.
 ORDER = 5
 #: Bytes of text in a block, about, and symbols of it handled at once.
-BLOCK_BYTES, SLICE = 24 << 20, 4 << 20
+BLOCK_BYTES, SLICE = 16 << 20, 1 << 20
 #: Contexts in a part of the table, about.
 PART_ROWS = 500_000
 
@@ -122,18 +122,29 @@ class Model:
         return out
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back. Sorted keys take half the space with this codec."""
+    path = scratch_location(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def count_words(texts: list[bytes], learn: np.ndarray) -> pd.Series:
+    """How often the training rows hold each word, by its key."""
+    learned, others = Counter(), set()
+    for text, use in zip(texts, learn):
+        (learned if use else others).update([*text.split(), END])
+    words = list(others.union(learned))
+    return pd.Series(np.fromiter(map(learned.__getitem__, words), float, len(words)), word_keys(words))
+
+
 def list_keys(block: pd.DataFrame) -> pd.DataFrame:
     """The distinct words and contexts of a block, and how often its training rows hold each."""
     texts, learn = [t.lower() for t in block["text"]], block["learn"].to_numpy()
-    counts = []
+    counts = [count_words(texts, learn)]
     for keys, of in symbols(texts, block["language"].to_numpy()):
         at, distinct = pd.factorize(keys)
         counts.append(pd.Series(np.bincount(at, learn[of], len(distinct)), distinct))
-    learned, others = Counter(), set()
-    for text, use in zip(texts, learn):
-        (learned if use else others).update([*text.split(), END])
-    words = list(others.union(learned))
-    counts.append(pd.Series([float(learned[w]) for w in words], word_keys(words)))
     n = pd.concat(counts).groupby(level=0).sum()
     return pd.DataFrame({"block": block["block"].iloc[0], "key": n.index, "n": n.to_numpy().astype(np.int64)})
 
@@ -154,8 +165,8 @@ def score(docs: DataFrame, learn: Column, text: str = "text", language: str = "l
                        whole(F.col(text)).cast("binary").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-    used = materialize(blocks.groupBy("block").applyInPandas(list_keys, "block int, key long, n long"), "contexts-by-block")
-    counts = materialize(used.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
+    used = store(blocks.groupBy("block").applyInPandas(list_keys, "block int, key long, n long"), "contexts-by-block")
+    counts = store(used.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
     words, contexts = counts.where("key < 0"), counts.where("key >= 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
@@ -172,11 +183,12 @@ def score(docs: DataFrame, learn: Column, text: str = "text", language: str = "l
 
     ending = F.shiftright(F.col("key").bitwiseAND(F.lit(low(3))), 8)
     part = F.pmod(F.xxhash64(ending), F.lit(contexts.count() // PART_ROWS + 1))
-    prices = contexts.groupBy(part.alias("part")).applyInPandas(price, "key long, value double")
-    values = used.select("block", "key").join(prices.union(words.select("key", F.col("n").cast("double"))), "key")
+    # Single precision is exact for counts up to 16 million and to seven digits beyond.
+    prices = contexts.groupBy(part.alias("part")).applyInPandas(price, "key long, value float")
+    values = used.select("block", "key").join(prices.union(words.select("key", F.col("n").cast("float"))), "key")
 
     def score_block(block: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        place, value = pd.Index(values["key"]), values["value"].to_numpy()
+        place, value = pd.Index(values["key"]), values["value"].to_numpy(float)
         lowered, languages = [t.lower() for t in block["text"]], block["language"].to_numpy()
         total = np.log10([(texts.get(x, 0) + 1) / (sum(texts.values()) + len(texts) + 1) for x in languages])
         for keys, of in symbols(lowered, languages):
