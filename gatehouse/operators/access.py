@@ -1,8 +1,8 @@
 """Entitlements: which rows each principal may read, and which writes it may make.
 
 Read rules are disjunctions (owner OR estate staff OR super admin). Each branch
-is planned as its own equi-join and the branches are unioned and de-duplicated,
-because a join condition with ``OR`` would plan as a nested-loop join. Super
+is planned as its own equi-join and leaves out what another branch grants, because
+a join condition with ``OR`` would plan as a nested-loop join. Super
 admins see every row of a table; that branch pairs them with the table.
 Callers whose role or estate is unknown match nothing.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.joins import pair_with_audience
+from gatehouse.functions.joins import bounded_broadcast, pair_with_audience
 
 
 def _by_role(viewers: DataFrame, roles: list[str]) -> DataFrame:
@@ -35,20 +35,34 @@ def entitled(viewers: DataFrame, rows: DataFrame, owner_col: str | None = None,
     ``viewers`` has ``(viewer_id, role, estate_id)``; ``estate_roles=['*']``
     means any role in the same estate.
     """
-    r = rows.select(F.col(key).alias("__row"), "estate_id",
-                    *([F.col(owner_col).alias("__owner")] if owner_col else []))
-    parts = []
-    if owner_col:
-        v = viewers.select("viewer_id")
-        parts.append(r.join(v, r["__owner"] == v["viewer_id"]).select("viewer_id", "__row"))
-    if estate_roles:
-        staff = viewers if estate_roles == ["*"] else _by_role(viewers, estate_roles)
-        staff = staff.where(F.col("estate_id").isNotNull()).select("viewer_id", "estate_id")
-        parts.append(r.join(staff, "estate_id").select("viewer_id", "__row"))
+    role, estate = F.col("role"), F.col("estate_id")
+    is_super = F.coalesce(role == "super_admin", F.lit(False)) if super_sees_all else F.lit(False)
+    is_staff = F.lit(True) if estate_roles == ["*"] else role.isin(estate_roles or [])
+    others = viewers.groupBy("viewer_id").agg(
+        F.max(is_super).alias("__super"),
+        F.collect_set(F.when(is_staff, estate)).alias("__estates")).where(~F.col("__super")).drop("__super")
+    staff = bounded_broadcast(others.select("viewer_id", F.explode("__estates").alias("estate_id")))
+    owners = bounded_broadcast(others.withColumnRenamed("viewer_id", "__owner")) if owner_col else None
+    # The pairs are far more than the rows, so rows are made distinct and not the pairs.
+    owner = F.col(owner_col) if owner_col else F.lit(None).cast("string")
+    r = rows.select(F.col(key).alias("__row"), "estate_id", owner.alias("__owner")).groupBy("__row").agg(
+        F.collect_set(F.struct("estate_id", "__owner")).alias("__places"))
+
+    def pairs(placed: DataFrame) -> DataFrame:
+        by_estate = placed.join(staff, "estate_id").select("viewer_id", "__row")
+        if owners is None:
+            return by_estate
+        own = placed.join(owners, "__owner").where(
+            ~F.coalesce(F.array_contains("__estates", F.col("estate_id")), F.lit(False)))
+        return by_estate.unionByName(own.select(F.col("__owner").alias("viewer_id"), "__row"))
+
+    # Only a row stored with several estates or owners can reach a viewer twice.
+    once = r.where(F.size("__places") == 1).select("__row", F.col("__places")[0].alias("p")).select("__row", "p.*")
+    parts = [pairs(once), pairs(r.where(F.size("__places") > 1).select("__row", F.inline("__places"))).distinct()]
     if super_sees_all:
-        supers = _by_role(viewers, ["super_admin"]).select("viewer_id")
+        supers = _by_role(viewers, ["super_admin"]).select("viewer_id").distinct()
         parts.append(pair_with_audience(r.select("__row"), supers).select("viewer_id", "__row"))
-    return _union_all(parts).distinct().withColumnRenamed("__row", key)
+    return _union_all(parts).withColumnRenamed("__row", key)
 
 
 def visible_estates(estates: DataFrame, viewers: DataFrame) -> DataFrame:
