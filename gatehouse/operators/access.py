@@ -98,9 +98,12 @@ def visible_visitor_logs(logs: DataFrame, passes: DataFrame, viewers: DataFrame)
     The pass owner is found by joining through the passes, so a log without a
     pass, or with a missing one, is visible to staff and super admins only.
     """
-    owned = logs.select("id", "estate_id", "pass_id").join(
+    entries = logs.select("id", "estate_id", "pass_id")
+    # Logs without a pass skip the join, where they would all meet in one task.
+    owned = entries.where(F.col("pass_id").isNotNull()).join(
         passes.select(F.col("id").alias("pass_id"), F.col("resident_id").alias("pass_owner")),
-        "pass_id", "left")
+        "pass_id", "left").unionByName(entries.where(F.col("pass_id").isNull()).withColumn(
+            "pass_owner", F.lit(None).cast("string")))
     return entitled(viewers, owned, owner_col="pass_owner", estate_roles=["admin", "security"])
 
 
