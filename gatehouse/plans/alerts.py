@@ -45,6 +45,14 @@ def alert_recipients(spark: SparkSession, location: str) -> DataFrame:
     return recipients_of(t, resolved_alerts(t))
 
 
+def write_messages(batches: DataFrame, resolved: DataFrame, output: str) -> None:
+    """Write each batch's message list as JSON.
+
+    The messages of an alert differ in the device only, so the files are compressed.
+    """
+    A.push_messages(batches, resolved).write.mode("errorifexists").json(output, compression="gzip")
+
+
 def push_batches(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Each alert's recipient tokens in batches of at most 100.
 
@@ -54,7 +62,7 @@ def push_batches(spark: SparkSession, location: str, output: str | None = None)
     resolved = resolved_alerts(t)
     batches = A.push_batches(recipients_of(t, resolved))
     output = output_folder(spark, output, "push-batches")
-    A.push_messages(batches, resolved).write.mode("errorifexists").json(output)
+    write_messages(batches, resolved, output)
     return batches
 
 

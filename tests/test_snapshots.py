@@ -95,6 +95,18 @@ def test_outbox_messages_carry_push_constants(spark, scratch_dir):
         assert len(json.loads(r.messages)) <= 100
 
 
+def test_message_files_take_little_more_than_the_devices(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "messages")
+    batches = spark.range(50).selectExpr("'a' as call_id", "cast(id as int) as batch_no",
+                                         "transform(sequence(1, 100), i -> concat('device-', id * 100 + i)) as tokens")
+    resolved = spark.sql("select 'a' as call_id, 'Emergency' as push_title, repeat('Stay inside. ', 30) as body,"
+                         " map('category', 'other', 'kind', 'emergency_alert') as data")
+    alerts.write_messages(batches, resolved, folder)
+    sent = [m["to"] for r in spark.read.json(folder).collect() for m in json.loads(r.messages)]
+    assert sorted(sent) == sorted(f"device-{i}" for i in range(1, 5001))
+    assert sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder)) < 40 * len(sent)
+
+
 def test_join_decisions_write_requests_profiles_and_changes(spark, scratch_dir):
     loc = data_dir("sf0.01")
     out = {r.call_id: r.outcome
