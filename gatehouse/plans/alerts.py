@@ -85,8 +85,7 @@ def emergency_broadcast_outbox(spark: SparkSession, location: str,
     resolved = resolved_alerts(t)
     recipients = recipients_of(t, resolved)
     output = output_folder(spark, output, "emergency-broadcast-outbox")
-    A.push_messages(A.push_batches(recipients), resolved) \
-        .write.mode("errorifexists").json(output)
+    write_messages(A.push_batches(recipients), resolved, output)
     return A.broadcast_outbox(resolved, recipients)
 
 
