@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.functions.joins import bounded_broadcast
 from gatehouse.schema import DOMAINS, DOMAIN_TABLES, REFERENCES
 
 
@@ -59,32 +60,46 @@ def _unique_keys():
     return keys
 
 
-def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, rule, row_id, key_value)`` for rows sharing a unique key value.
-
-    Rows identical in every column count once (a row fingerprint tells copies
-    apart from distinct rows). Nulls never collide. Each table is read once: its
-    rows are exploded into one ``(rule, key_value)`` pair per key, the holders of
-    each value are counted (a partial aggregate, so a hot value is combined
-    map-side) and the shared values are joined back.
-    """
-    keys = _unique_keys()
+def _key_values(tables: dict[str, DataFrame], of_id: bool) -> DataFrame:
+    """``(table_name, row_id, fp, rule, key_value)`` of the ids, or of all other unique keys."""
     parts = []
     for name, df in tables.items():
+        rules = [k for k in _unique_keys().get(name, []) if (k[0] == "id") == of_id]
+        if not rules:
+            continue
         pairs = F.array(*[F.struct(
             F.lit(rule).alias("rule"),
             (key if where is None else F.when(where, key)).cast("string").alias("key_value"))
-            for rule, key, where in keys.get(name, [])])
+            for rule, key, where in rules])
         parts.append(df.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
                                _fingerprint(df).alias("fp"), F.explode(pairs).alias("k"))
                      .select("table_name", "row_id", "fp", "k.rule", "k.key_value")
                      .where(F.col("key_value").isNotNull()))
-    rows = _union(parts).distinct()
+    return _union(parts)
+
+
+def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
+    """``(table_name, rule, row_id, key_value)`` for rows sharing a unique key value.
+
+    Rows identical in every column count once: a value is shared if the least and
+    the greatest fingerprint of its rows differ, so each row is shuffled once, already
+    combined with others of its value. Nulls never collide. A shared id names its
+    rows itself; only the few other keys are joined back to find theirs.
+    """
     group = ["table_name", "rule", "key_value"]
-    shared = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return (rows.join(shared.select(*group), group, "left_semi")
-            .select("table_name", "rule", "row_id", "key_value")
-            .dropDuplicates(["table_name", "rule", "row_id"]))
+    columns = ["table_name", "rule", "row_id", "key_value"]
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where(
+            "low <> high").select(*group)
+
+    ids = shared(_key_values(tables, of_id=True)).withColumn("row_id", F.col("key_value"))
+    if not any(len(_unique_keys().get(name, [])) > 1 for name in tables):
+        return ids.select(*columns)
+    others = _key_values(tables, of_id=False)
+    return ids.select(*columns).unionByName(
+        others.join(shared(others), group, "left_semi").select(*columns)
+        .dropDuplicates(["table_name", "rule", "row_id"]))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -121,10 +136,11 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def split_table(table: DataFrame, name: str, violations: DataFrame):
     """``(clean, quarantined)``: every row lands in exactly one; quarantined rows
-    carry the sorted list of rules they break."""
+    carry the sorted list of rules they break. The table's rows are shuffled only if
+    very many are flagged."""
     flagged = (violations.where(F.col("table_name") == name)
                .groupBy(F.col("row_id").alias("id"))
                .agg(F.sort_array(F.collect_set("rule")).alias("rules")))
-    marked = table.join(flagged, "id", "left")
+    marked = table.join(bounded_broadcast(flagged), "id", "left")
     return (marked.where(F.col("rules").isNull()).drop("rules"),
             marked.where(F.col("rules").isNotNull()))

@@ -54,3 +54,12 @@ def test_no_window_over_one_partition_of_data(spark, job):
     for line in plan.splitlines():
         if "Window [" in line and "__gh_part" not in line:
             assert "partitionBy" not in line or "SinglePartition" not in line
+
+
+def test_audits_shuffle_keys_and_not_rows(spark):
+    from gatehouse.operators import quality as Q
+    from gatehouse.sources.tables import load_table
+    logs = load_table(spark, data_dir("sf0.001"), "visitor_logs")
+    assert _plan(Q.check_unique({"visitor_logs": logs})).count("Exchange hashpartitioning") == 1
+    flagged = spark.createDataFrame([("visitor_logs", "made up", "id")], "table_name string, row_id string, rule string")
+    assert all("SortMergeJoin" not in _plan(part) for part in Q.split_table(logs, "visitor_logs", flagged))
